@@ -113,3 +113,23 @@ def ordered_position(df: DataFrame, keys: list[str], order_col: str, out: str =
 
 def last_non_null_before(value: Column, window) -> Column:
     return F.last(value, ignorenulls=True).over(before(window))
+
+
+def plan_global_chunks(df: DataFrame, order_col: str, target_rows: int | None = None,
+                       max_chunks: int = MAX_HOT_KEYS) -> Chunked:
+    """Split a scan over the whole table (no key) into ranges of ``order_col``.
+
+    Used for prefix scans in arrival order across all rows, such as the
+    running maximum event time behind a watermark. The number of chunks is
+    bounded by ``max_chunks``, so their summary is small enough for one task.
+    """
+    target = target_rows_for(df, target_rows)
+    total, lo, hi = df.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
+    total = int(total or 0)
+    n_chunks = min(max_chunks, max(1, -(-total // target)))
+    if n_chunks <= 1 or lo is None or hi == lo:
+        return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), False)
+    width = (hi - lo + 1) / n_chunks
+    chunk = F.least(F.lit(n_chunks - 1),
+                    F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))).cast("long")
+    return Chunked(df.withColumn(CHUNK, chunk), True)
