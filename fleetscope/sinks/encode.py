@@ -91,7 +91,7 @@ def parking_value() -> Column:
 
     Resolution is written in decimal seconds, times in epoch milliseconds.
     """
-    resolution_s = (F.col("resolution_ms").cast("decimal(20,9)") / F.lit(1000)).cast("decimal(20,9)")
+    resolution_s = (F.col("resolution_ms").cast("decimal(20,0)") / F.lit(1000)).cast("decimal(20,9)")
     slice_ = F.struct(
         F.col("vehicle_id").alias("id"),
         F.col("provider").alias("provider"),
@@ -120,7 +120,7 @@ def parking_records(updates: DataFrame, resolution_ms: int | None = None) -> Dat
 
 def instant_seconds(col: str) -> Column:
     """A time as decimal epoch seconds with nanosecond digits."""
-    return (epoch_ms(col).cast("decimal(20,9)") / F.lit(1000)).cast("decimal(20,9)")
+    return (epoch_ms(col).cast("decimal(20,0)") / F.lit(1000)).cast("decimal(20,9)")
 
 
 def availability_records(availability: DataFrame) -> DataFrame:
