@@ -330,3 +330,108 @@ def multi_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in counted[1:]:
         result = result.unionByName(part)
     return result
+
+
+# ---------------------------------------------------------------- streaming jobs
+# Each runs its streaming queries over the landed tables read as streams until
+# they have consumed what is there, then returns what they delivered.
+
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming running rental and return counts per provider, one row per event."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-running-counts")
+    streams.await_all(streams.running_counts(vehicle_event_stream(spark, data_dir), out, ckpt))
+    return streams.read_running_counts(spark, out)
+
+
+def stream_rentals_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals per provider and 5-minute window, updated as the stream arrives."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-rentals")
+    streams.window_counts(vehicle_event_stream(spark, data_dir), schemas.TRIP_START, "rentals",
+                          out, ckpt).awaitTermination()
+    return streams.read_window_counts(spark, out, "rentals")
+
+
+def stream_returns_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns per provider and 5-minute window, updated as the stream arrives."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-returns")
+    streams.window_counts(vehicle_event_stream(spark, data_dir), schemas.TRIP_END, "returns",
+                          out, ckpt).awaitTermination()
+    return streams.read_window_counts(spark, out, "returns")
+
+
+def stream_materialized_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named rentals table maintained from the event stream, latest row per key."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-materialized-rentals")
+    streams.materialize_window_counts(spark, vehicle_event_stream(spark, data_dir),
+                                      "rentals_by_provider", schemas.TRIP_START, "rentals", out, ckpt)
+    return spark.table("rentals_by_provider")
+
+
+def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land typed events decoded from the event topic stream; rejects go to quarantine."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import event_message_stream
+    out, ckpt = _stream_run(spark, "stream-ingest-events")
+    streams.ingest_events(event_message_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return streams.read_batches(spark, f"{out}/landed", streams.LANDED_SCHEMA).drop(
+        streams.BATCH_COLUMN)
+
+
+def stream_sql_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maintained hourly availability table over parking records read as a stream."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import parking_message_stream
+    out, ckpt = _stream_run(spark, "stream-sql-availability")
+    streams.sql_hourly_availability(spark, parking_message_stream(spark, data_dir),
+                                    "hourly_availability_current", out, ckpt)
+    return spark.table("hourly_availability_current")
+
+
+def stream_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming trip changelog behind a 30-second watermark."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-trips")
+    streams.await_all(streams.trips(vehicle_event_stream(spark, data_dir), out, ckpt))
+    return streams.read_trip_updates(spark, out)
+
+
+def stream_trip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error side output of the streaming trip job."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-trip-errors")
+    streams.await_all(streams.trips(vehicle_event_stream(spark, data_dir), out, ckpt))
+    return streams.read_trip_errors(spark, out)
+
+
+def stream_parking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming parking changelog with grid timers behind a 30-second watermark."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-parking")
+    streams.parking_updates(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return spark.read.schema(streams.PARKING_UPDATE_SCHEMA).parquet(out)
+
+
+def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming hourly availability, each hour emitted once the watermark passes it."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-availability")
+    streams.hourly_availability(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return spark.read.schema(streams.HOURLY_SCHEMA).parquet(out)

@@ -1,0 +1,311 @@
+"""Stateful processors for the streaming jobs (``transformWithStateInPandas``).
+
+Rows reach a processor unordered within a micro-batch, so the event-time
+processors buffer what they receive and release, in (event_time, seq) order,
+only the events at or before the watermark; a timer wakes the key up when the
+watermark moves. Replays (same seq) and events already released are skipped.
+Every piece of state lives in the checkpointed state store, so a restarted
+query resumes open trips and parked vehicles where it stopped.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
+                                                      StatefulProcessorHandle, TimerValues)
+
+from fleetscope import schemas
+
+
+def _num(x):
+    """A double from pandas/state, with NaN as None."""
+    if x is None:
+        return None
+    x = float(x)
+    return None if math.isnan(x) else x
+
+
+def _frame(rows: list[dict], columns: dict[str, str]) -> pd.DataFrame:
+    """A pandas frame with nullable dtypes, so missing values stay null in Spark."""
+    data = {}
+    for name, dtype in columns.items():
+        values = [r.get(name) for r in rows]
+        data[name] = pd.Series(values, dtype=dtype) if dtype != "object" else pd.Series(
+            values, dtype="object")
+    return pd.DataFrame(data)
+
+
+def _reset_timer(handle: StatefulProcessorHandle, when_ms: int | None) -> None:
+    for old in list(handle.listTimers()):
+        handle.deleteTimer(old)
+    if when_ms is not None:
+        handle.registerTimer(int(when_ms))
+
+
+# ---------------------------------------------------------------- running counts
+
+COUNT_OUTPUT = "seq long, kind string, provider string, running_count long"
+
+
+class RunningCountProcessor(StatefulProcessor):
+    """Running count per (kind, provider) in seq order; no watermark, late rows kept.
+
+    State: the count so far and the last counted seq. Input arrives in seq
+    order across micro-batches, so a row whose seq is not above the last
+    counted one is a replay and is skipped.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("counter", "count long, last_seq long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        kind, provider = key
+        batch = pd.concat(list(rows), ignore_index=True)
+        count, last_seq = self.state.get() if self.state.exists() else (0, None)
+        seqs = sorted(set(int(s) for s in batch["seq"]))
+        if last_seq is not None:
+            seqs = [s for s in seqs if s > last_seq]
+        if not seqs:
+            return
+        counts = list(range(count + 1, count + 1 + len(seqs)))
+        self.state.update((counts[-1], seqs[-1]))
+        yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "kind": kind,
+                            "provider": provider, "running_count": pd.Series(counts, dtype="int64")})
+
+    def close(self) -> None:
+        pass
+
+
+# ---------------------------------------------------------------- trips
+
+EVENT_BUFFER = ("seq long, t long, event_type string, provider string, "
+                "lat double, lon double, has_loc boolean")
+
+TRIP_OUTPUT_COLUMNS = {
+    "kind": "object", "vehicle_id": "object", "seq": "Int64", "t": "Int64",
+    "trip_no": "Int64", "start_t": "Int64", "start_lat": "Float64", "start_lon": "Float64",
+    "start_has_loc": "boolean", "end_t": "Int64", "end_lat": "Float64", "end_lon": "Float64",
+    "end_has_loc": "boolean", "ongoing": "boolean", "wp_t": "object", "wp_lat": "object",
+    "wp_lon": "object", "wp_has_loc": "object", "error_code": "object",
+}
+TRIP_OUTPUT = ", ".join(
+    f"{name} {spark_type}" for name, spark_type in [
+        ("kind", "string"), ("vehicle_id", "string"), ("seq", "long"), ("t", "long"),
+        ("trip_no", "long"), ("start_t", "long"), ("start_lat", "double"),
+        ("start_lon", "double"), ("start_has_loc", "boolean"), ("end_t", "long"),
+        ("end_lat", "double"), ("end_lon", "double"), ("end_has_loc", "boolean"),
+        ("ongoing", "boolean"), ("wp_t", "array<long>"), ("wp_lat", "array<double>"),
+        ("wp_lon", "array<double>"), ("wp_has_loc", "array<boolean>"), ("error_code", "string")])
+
+
+def _buffer_rows(rows: Iterator[pd.DataFrame]) -> list[tuple]:
+    out = []
+    for pdf in rows:
+        provider = pdf["provider"] if "provider" in pdf else [None] * len(pdf)
+        for seq, t, etype, prov, lat, lon, has_loc in zip(
+                pdf["seq"], pdf["t"], pdf["event_type"], provider, pdf["lat"], pdf["lon"],
+                pdf["has_loc"]):
+            out.append((int(seq), int(t), etype, prov, _num(lat), _num(lon), bool(has_loc)))
+    return out
+
+
+class TripProcessor(StatefulProcessor):
+    """The trip state machine per vehicle, released behind the event-time watermark.
+
+    Emits ``update`` rows (the whole trip after each accepted event) and
+    ``error`` rows (DUPLICATE_START, ORPHAN_END) in one output, told apart by
+    ``kind``.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", EVENT_BUFFER)
+        self.trip = handle.getValueState(
+            "trip", "in_trip boolean, trip_no long, start_t long, start_lat double, "
+                    "start_lon double, start_has_loc boolean, done_t long, done_seq long")
+        self.waypoints = handle.getListState("waypoints", "t long, lat double, lon double, "
+                                                          "has_loc boolean")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues):
+        incoming = _buffer_rows(rows)
+        if incoming:
+            self.buffer.appendList(incoming)
+        yield from self._release(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo):
+        yield from self._release(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def _release(self, vehicle_id: str, watermark: int):
+        pending = list(self.buffer.get()) if self.buffer.exists() else []
+        ready = sorted((e for e in pending if e[1] <= watermark), key=lambda e: (e[1], e[0]))
+        waiting = [e for e in pending if e[1] > watermark]
+        if ready:
+            state = self.trip.get() if self.trip.exists() else (False, 0, None, None, None, None,
+                                                                 None, None)
+            in_trip, trip_no, st, slat, slon, sloc, done_t, done_seq = state
+            wps = [tuple(w) for w in self.waypoints.get()] if self.waypoints.exists() else []
+            out = []
+            seen = set()
+            for seq, t, etype, _prov, lat, lon, has_loc in ready:
+                if seq in seen or (done_t is not None and (t, seq) <= (done_t, done_seq)):
+                    continue
+                seen.add(seq)
+                done_t, done_seq = t, seq
+                base = {"vehicle_id": vehicle_id, "seq": seq, "t": t}
+                if etype == schemas.TRIP_START:
+                    if in_trip:
+                        out.append({**base, "kind": "error", "error_code": schemas.DUPLICATE_START})
+                        continue
+                    in_trip, trip_no = True, trip_no + 1
+                    st, slat, slon, sloc = t, lat, lon, has_loc
+                    wps = []
+                    out.append(self._update(base, trip_no, st, slat, slon, sloc, wps, None))
+                elif etype == schemas.TRIP_END:
+                    if not in_trip:
+                        out.append({**base, "kind": "error", "error_code": schemas.ORPHAN_END})
+                        continue
+                    out.append(self._update(base, trip_no, st, slat, slon, sloc, wps,
+                                            (t, lat, lon, has_loc)))
+                    in_trip, wps = False, []
+                elif etype == schemas.LOCATED and in_trip:
+                    wps.append((t, lat, lon, has_loc))
+                    out.append(self._update(base, trip_no, st, slat, slon, sloc, wps, None))
+            self.trip.update((in_trip, trip_no, st, slat, slon, sloc, done_t, done_seq))
+            self.waypoints.clear()
+            if wps:
+                self.waypoints.put(wps)
+            if out:
+                yield _frame(out, TRIP_OUTPUT_COLUMNS)
+        if waiting:
+            self.buffer.put(waiting)
+        else:
+            self.buffer.clear()
+        _reset_timer(self.handle, min(e[1] for e in waiting) if waiting else None)
+
+    @staticmethod
+    def _update(base, trip_no, st, slat, slon, sloc, wps, end):
+        row = {**base, "kind": "update", "trip_no": trip_no, "start_t": st, "start_lat": slat,
+               "start_lon": slon, "start_has_loc": sloc, "ongoing": end is None,
+               "wp_t": [w[0] for w in wps], "wp_lat": [w[1] for w in wps],
+               "wp_lon": [w[2] for w in wps], "wp_has_loc": [w[3] for w in wps]}
+        if end is not None:
+            row.update({"end_t": end[0], "end_lat": end[1], "end_lon": end[2],
+                        "end_has_loc": end[3]})
+        return row
+
+    def close(self) -> None:
+        pass
+
+
+# ---------------------------------------------------------------- parking
+
+PARKING_OUTPUT_COLUMNS = {
+    "vehicle_id": "object", "opened_by_seq": "Int64", "slice_no": "Int64", "row_kind": "object",
+    "record_time": "datetime64[ns]", "provider": "object", "start_t": "Int64", "end_t": "Int64",
+    "sched_t": "Int64", "duration_ms": "Int64", "lat": "Float64", "lon": "Float64",
+    "has_loc": "boolean",
+}
+PARKING_OUTPUT = ("vehicle_id string, opened_by_seq long, slice_no long, row_kind string, "
+                  "record_time timestamp, provider string, start_t long, end_t long, "
+                  "sched_t long, duration_ms long, lat double, lon double, has_loc boolean")
+
+
+class ParkingProcessor(StatefulProcessor):
+    """Parking slices per vehicle on the epoch-aligned grid, released behind the watermark.
+
+    Events and grid boundaries up to the watermark are applied in time order
+    (an event exactly on a boundary comes first). Every boundary passed while
+    the vehicle is parked closes the current slice and opens the next, so a
+    silent parked vehicle keeps producing slices; all boundaries up to the
+    watermark are emitted in one call, then one timer is set for the next one.
+    """
+
+    def __init__(self, resolution_ms: int = schemas.PARKING_RESOLUTION_MS) -> None:
+        self.resolution = resolution_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", EVENT_BUFFER)
+        self.parking = handle.getValueState(
+            "parking", "parked boolean, opened_by_seq long, provider string, lat double, "
+                       "lon double, has_loc boolean, slice_no long, slice_start long, "
+                       "done_t long, done_seq long")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues):
+        incoming = [e for e in _buffer_rows(rows)
+                    if e[2] in (schemas.TRIP_START, schemas.TRIP_END)]
+        if incoming:
+            self.buffer.appendList(incoming)
+        yield from self._release(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo):
+        yield from self._release(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def _boundary(self, start_ms: int) -> int:
+        return (start_ms // self.resolution + 1) * self.resolution
+
+    def _release(self, vehicle_id: str, watermark: int):
+        pending = list(self.buffer.get()) if self.buffer.exists() else []
+        ready = sorted((e for e in pending if e[1] <= watermark), key=lambda e: (e[1], e[0]))
+        waiting = [e for e in pending if e[1] > watermark]
+        state = self.parking.get() if self.parking.exists() else (
+            False, None, None, None, None, None, None, None, None, None)
+        parked, by_seq, prov, lat, lon, has_loc, slice_no, start, done_t, done_seq = state
+        out = []
+
+        def row(kind, record, end):
+            return {"vehicle_id": vehicle_id, "opened_by_seq": by_seq, "slice_no": slice_no,
+                    "row_kind": kind, "record_time": pd.Timestamp(record, unit="ms"),
+                    "provider": prov, "start_t": start, "end_t": end,
+                    "sched_t": self._boundary(start),
+                    "duration_ms": 0 if end is None else end - start,
+                    "lat": lat, "lon": lon, "has_loc": has_loc}
+
+        seen = set()
+        i = 0
+        while True:
+            event = ready[i] if i < len(ready) else None
+            boundary = self._boundary(start) if parked else None
+            if boundary is not None and boundary <= watermark and (event is None
+                                                                   or boundary < event[1]):
+                out.append(row("closed", boundary, boundary))
+                slice_no, start = slice_no + 1, boundary
+                out.append(row("open", start, None))
+                continue
+            if event is None:
+                break
+            i += 1
+            seq, t, etype, eprov, elat, elon, eloc = event
+            if seq in seen or (done_t is not None and (t, seq) <= (done_t, done_seq)):
+                continue
+            seen.add(seq)
+            done_t, done_seq = t, seq
+            if etype == schemas.TRIP_START:
+                if parked:
+                    out.append(row("closed", t, t))
+                    parked = False
+            else:
+                parked, by_seq, prov, lat, lon, has_loc = True, seq, eprov, elat, elon, eloc
+                slice_no, start = 0, t
+                out.append(row("open", t, None))
+        self.parking.update((parked, by_seq, prov, lat, lon, has_loc, slice_no, start,
+                             done_t, done_seq))
+        if out:
+            yield _frame(out, PARKING_OUTPUT_COLUMNS)
+        if waiting:
+            self.buffer.put(waiting)
+        else:
+            self.buffer.clear()
+        wake = [e[1] for e in waiting]
+        if parked:
+            wake.append(self._boundary(start))
+        _reset_timer(self.handle, min(wake) if wake else None)
+
+    def close(self) -> None:
+        pass
