@@ -55,6 +55,7 @@ def register_parkings(messages: DataFrame, name: str = PARKING_VIEW) -> DataFram
 
 def replace_table(spark: SparkSession, name: str, query: str, location: str) -> DataFrame:
     """Drop ``name`` if it exists and re-create it from ``query`` at ``location``."""
+    spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' AS {query}")
     return spark.table(name)
