@@ -53,10 +53,15 @@ def register_parkings(messages: DataFrame, name: str = PARKING_VIEW) -> DataFram
     return relation
 
 
-def replace_table(spark: SparkSession, name: str, query: str, location: str) -> DataFrame:
-    """Drop ``name`` if it exists and re-create it from ``query`` at ``location``."""
+def drop_relation(spark: SparkSession, name: str) -> None:
+    """Drop the named table or view, whichever exists."""
     spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def replace_table(spark: SparkSession, name: str, query: str, location: str) -> DataFrame:
+    """Drop ``name`` if it exists and re-create it from ``query`` at ``location``."""
+    drop_relation(spark, name)
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' AS {query}")
     return spark.table(name)
 

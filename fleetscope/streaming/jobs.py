@@ -155,7 +155,8 @@ def materialize_window_counts(spark: SparkSession, events: DataFrame, name: str,
     (provider, window). A redeploy passes a new ``table_dir`` and checkpoint,
     so the table starts again from the stream.
     """
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
+    from fleetscope.plans.sql_jobs import drop_relation
+    drop_relation(spark, name)
     query = window_counts(events, event_type, count_col, table_dir, checkpoint, trigger=trigger)
     if (trigger or AVAILABLE_NOW).get("availableNow"):
         query.awaitTermination()
@@ -326,8 +327,8 @@ def sql_hourly_availability(spark: SparkSession, messages: DataFrame, name: str,
     the same SQL as the batch script, run in update mode. The named view shows
     only the latest row per (provider, hour).
     """
-    from fleetscope.plans.sql_jobs import PARKING_VIEW, sql_text
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
+    from fleetscope.plans.sql_jobs import PARKING_VIEW, drop_relation, sql_text
+    drop_relation(spark, name)
     decode_parkings(messages).withWatermark("record_time", grace).createOrReplaceTempView(
         PARKING_VIEW)
     agg = spark.sql(sql_text("hourly_availability"))
