@@ -155,19 +155,27 @@ def parking_updates(events: DataFrame, resolution_ms: int = R_DEFAULT,
 
 
 def availability_from_notes(notes: DataFrame, time_col: str, amount_col: str,
-                            size: str = "1 hour") -> DataFrame:
+                            window_ms: int = schemas.HOUR_MS) -> DataFrame:
     """Sum ``amount_col`` per provider and epoch-aligned window of ``time_col``.
 
     Null providers are left out. Columns: provider, window_start, window_end,
     parked_ms, availability (parked_ms over the window length, uncapped).
+    A batch groups on the window's index (a long); a stream groups on
+    ``window()`` so that the watermark can finalise and evict each window.
     """
-    grouped = (notes.filter(F.col("provider").isNotNull())
-               .groupBy("provider", F.window(time_col, size).alias("w"))
-               .agg(F.sum(amount_col).cast("long").alias("parked_ms")))
-    window_ms = epoch_ms("w.end") - epoch_ms("w.start")
-    return grouped.select(
-        "provider", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "parked_ms", (F.col("parked_ms").cast("double") / window_ms).alias("availability"))
+    notes = notes.filter(F.col("provider").isNotNull())
+    if notes.isStreaming:
+        grouped = (notes.groupBy("provider", F.window(time_col, f"{window_ms // 1000} seconds").alias("w"))
+                   .agg(F.sum(amount_col).cast("long").alias("parked_ms")))
+        bounds = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
+    else:
+        index = grid_index(epoch_ms(time_col), window_ms)
+        grouped = (notes.groupBy("provider", index.alias("_w"))
+                   .agg(F.sum(amount_col).cast("long").alias("parked_ms")))
+        bounds = [from_epoch_ms(F.col("_w") * window_ms).alias("window_start"),
+                  from_epoch_ms((F.col("_w") + 1) * window_ms).alias("window_end")]
+    return grouped.select("provider", *bounds, "parked_ms",
+                          (F.col("parked_ms").cast("double") / F.lit(float(window_ms))).alias("availability"))
 
 
 def hourly_availability_from_slices(slices: DataFrame) -> DataFrame:

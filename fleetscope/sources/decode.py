@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
+from fleetscope.functions.columns import evaluate_once, spread
 from fleetscope.functions.time import from_epoch_ms
 
 # Rejection reasons for event records, in the order they are checked.
@@ -42,20 +43,45 @@ def _is_object(v: Column, path: str | None = None) -> Column:
     return F.coalesce(_json_type(v, path).startswith("OBJECT"), F.lit(False))
 
 
-def _number(v: Column, path: str, spark_type: str) -> Column:
-    """The number at ``path`` as ``spark_type``; null when missing or not a JSON number."""
-    return F.when(_json_type(v, path).rlike(_NUMBER_TYPES), F.try_variant_get(v, path, spark_type))
+def _is_number(type_col: str) -> Column:
+    return F.coalesce(F.col(type_col).rlike(_NUMBER_TYPES), F.lit(False))
 
 
 def _string(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def _location(v: Column, path: str) -> Column:
-    """A location object as struct<latitude, longitude>; null unless the value is an object."""
-    return F.when(_is_object(v, path), F.struct(
-        _number(v, f"{path}.latitude", "double").alias("latitude"),
-        _number(v, f"{path}.longitude", "double").alias("longitude")))
+def _object_payload() -> Column:
+    """The payload text is a JSON object: it parses, and its first token opens an object."""
+    return F.col("_v").isNotNull() & F.col("payload").rlike(r"^\s*\{")
+
+
+def _typed_fields(parsed: DataFrame, prefix: str, fields: dict[str, str]) -> DataFrame:
+    """Add the JSON type (``_t_<name>``) and value (``_x_<name>``) of each field, once each.
+
+    Later projections read these columns instead of re-evaluating the variant
+    lookups, which keeps the per-record cost to one lookup per field.
+    """
+    v = F.col("_v")
+    cols = []
+    for name, spark_type in fields.items():
+        path = f"{prefix}.{name}"
+        cols.append(_json_type(v, path).alias(f"_t_{name}"))
+        cols.append(F.try_variant_get(v, path, spark_type).alias(f"_x_{name}"))
+    return parsed.select("*", *cols)
+
+
+def _location_from(prefix: str) -> Column:
+    """struct<latitude, longitude> from typed columns; null unless the value was an object."""
+    lat = F.when(_is_number(f"_t_{prefix}latitude"), F.col(f"_x_{prefix}latitude"))
+    lon = F.when(_is_number(f"_t_{prefix}longitude"), F.col(f"_x_{prefix}longitude"))
+    is_obj = F.coalesce(F.col(f"_t_{prefix}location").startswith("OBJECT"), F.lit(False))
+    return F.when(is_obj, F.struct(lat.alias("latitude"), lon.alias("longitude")))
+
+
+EVENT_FIELDS = {"id": "string", "eventTime": "bigint", "provider": "string", "type": "string",
+                "newState": "string", "location": "variant"}
+LOCATION_FIELDS = {"latitude": "double", "longitude": "double"}
 
 
 def event_records(messages: DataFrame) -> DataFrame:
@@ -65,34 +91,38 @@ def event_records(messages: DataFrame) -> DataFrame:
     the event columns vehicle_id, event_time, provider, location, event_type,
     new_state (meaningful when reason is null).
     """
-    v = F.try_parse_json(F.col("payload"))
-    parsed = messages.select("topic_partition", "record_offset", "record_time", "payload",
-                             v.alias("_v"))
-    v = F.col("_v")
-    vid = _string(v, "$.id")
-    id_ok = (_json_type(v, "$.id") == "STRING") & (vid != "")
-    time_ok = F.coalesce(_json_type(v, "$.eventTime").rlike(_WHOLE_NUMBER_TYPES), F.lit(False))
-    etype = _string(v, "$.type")
-    type_ok = (_json_type(v, "$.type") == "STRING") & etype.isin(*schemas.EVENT_TYPES)
-    state = _string(v, "$.newState")
-    state_type = _json_type(v, "$.newState")
-    state_ok = (state_type.isNull() | (state_type == "VOID")
-                | ((state_type == "STRING") & state.isin(*schemas.VEHICLE_STATES)))
+    parsed = spread(messages).select("topic_partition", "record_offset", "record_time", "payload",
+                                     F.try_parse_json(F.col("payload")).alias("_v"))
+    typed = _typed_fields(parsed, "$", EVENT_FIELDS)
+    typed = typed.select("*", *[
+        c.alias(f"_{a}") for a, c in (
+            ("t_latitude", _json_type(F.col("_v"), "$.location.latitude")),
+            ("x_latitude", F.try_variant_get(F.col("_v"), "$.location.latitude", "double")),
+            ("t_longitude", _json_type(F.col("_v"), "$.location.longitude")),
+            ("x_longitude", F.try_variant_get(F.col("_v"), "$.location.longitude", "double")),
+            ("is_obj", _object_payload()))])
+    typed = evaluate_once(typed.drop("_v"))
+    id_ok = (F.col("_t_id") == "STRING") & (F.col("_x_id") != "")
+    time_ok = F.col("_t_eventTime").rlike(_WHOLE_NUMBER_TYPES)
+    type_ok = (F.col("_t_type") == "STRING") & F.col("_x_type").isin(*schemas.EVENT_TYPES)
+    state_ok = (F.col("_t_newState").isNull() | (F.col("_t_newState") == "VOID")
+                | ((F.col("_t_newState") == "STRING")
+                   & F.col("_x_newState").isin(*schemas.VEHICLE_STATES)))
     reason = (F.when(F.col("payload").isNull(), F.lit(NULL_PAYLOAD))
-              .when(~_is_object(v), F.lit(NOT_JSON))
+              .when(~F.col("_is_obj"), F.lit(NOT_JSON))
               .when(~F.coalesce(id_ok, F.lit(False)), F.lit(MISSING_ID))
-              .when(~time_ok, F.lit(BAD_EVENT_TIME))
+              .when(~F.coalesce(time_ok, F.lit(False)), F.lit(BAD_EVENT_TIME))
               .when(~F.coalesce(type_ok, F.lit(False)), F.lit(BAD_TYPE))
               .when(~F.coalesce(state_ok, F.lit(False)), F.lit(BAD_STATE)))
-    return parsed.select(
+    return typed.select(
         "topic_partition", "record_offset", "record_time", "payload",
         reason.alias("reason"),
-        vid.alias("vehicle_id"),
-        from_epoch_ms(F.try_variant_get(v, "$.eventTime", "bigint")).alias("event_time"),
-        _string(v, "$.provider").alias("provider"),
-        _location(v, "$.location").alias("location"),
-        etype.alias("event_type"),
-        state.alias("new_state"),
+        F.col("_x_id").alias("vehicle_id"),
+        from_epoch_ms(F.col("_x_eventTime")).alias("event_time"),
+        F.col("_x_provider").alias("provider"),
+        _location_from("").alias("location"),
+        F.col("_x_type").alias("event_type"),
+        F.col("_x_newState").alias("new_state"),
     )
 
 
@@ -116,6 +146,11 @@ def quarantine_events(messages: DataFrame) -> DataFrame:
         "topic_partition", "record_offset", "reason", "payload")
 
 
+PARKING_FIELDS = {"provider": "string", "location": "variant", "start": "bigint",
+                  "end": "bigint", "resolution": "decimal(20,9)", "scheduledEnd": "bigint",
+                  "parkingDurationMillis": "bigint", "availability": "double"}
+
+
 def decode_parkings(messages: DataFrame) -> DataFrame:
     """Published parking records as flat typed rows with their record time.
 
@@ -126,20 +161,30 @@ def decode_parkings(messages: DataFrame) -> DataFrame:
     location, start_time, end_time, resolution_ms, scheduled_end, duration_ms,
     availability.
     """
-    v = F.try_parse_json(F.col("payload"))
-    parsed = messages.select("topic_partition", "record_offset", "record_time", v.alias("_v"))
-    v = F.col("_v")
-    records = parsed.filter(_is_object(v) & _is_object(v, "$.f1"))
-    resolution_s = _number(v, "$.f1.resolution", "decimal(20,9)")
-    return records.select(
+    parsed = evaluate_once(spread(messages).select(
+        "topic_partition", "record_offset", "record_time", "payload",
+        F.try_parse_json(F.col("payload")).alias("_v")))
+    records = parsed.filter(_object_payload() & _is_object(F.col("_v"), "$.f1"))
+    typed = _typed_fields(records, "$.f1", PARKING_FIELDS)
+    typed = typed.select("*", *[
+        c.alias(f"_{a}") for a, c in (
+            ("t_latitude", _json_type(F.col("_v"), "$.f1.location.latitude")),
+            ("x_latitude", F.try_variant_get(F.col("_v"), "$.f1.location.latitude", "double")),
+            ("t_longitude", _json_type(F.col("_v"), "$.f1.location.longitude")),
+            ("x_longitude", F.try_variant_get(F.col("_v"), "$.f1.location.longitude", "double")))])
+
+    def number(name: str) -> Column:
+        return F.when(_is_number(f"_t_{name}"), F.col(f"_x_{name}"))
+
+    return typed.select(
         "topic_partition", "record_offset", "record_time",
-        _string(v, "$.f0").alias("vehicle_id"),
-        _string(v, "$.f1.provider").alias("provider"),
-        _location(v, "$.f1.location").alias("location"),
-        from_epoch_ms(_number(v, "$.f1.start", "bigint")).alias("start_time"),
-        from_epoch_ms(_number(v, "$.f1.end", "bigint")).alias("end_time"),
-        (resolution_s * 1000).cast("long").alias("resolution_ms"),
-        from_epoch_ms(_number(v, "$.f1.scheduledEnd", "bigint")).alias("scheduled_end"),
-        _number(v, "$.f1.parkingDurationMillis", "bigint").alias("duration_ms"),
-        _number(v, "$.f1.availability", "double").alias("availability"),
+        _string(F.col("_v"), "$.f0").alias("vehicle_id"),
+        F.col("_x_provider").alias("provider"),
+        _location_from("").alias("location"),
+        from_epoch_ms(number("start")).alias("start_time"),
+        from_epoch_ms(number("end")).alias("end_time"),
+        (number("resolution") * 1000).cast("long").alias("resolution_ms"),
+        from_epoch_ms(number("scheduledEnd")).alias("scheduled_end"),
+        number("parkingDurationMillis").alias("duration_ms"),
+        number("availability").alias("availability"),
     )
