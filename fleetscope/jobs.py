@@ -435,3 +435,28 @@ def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "stream-availability")
     streams.hourly_availability(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
     return spark.read.schema(streams.HOURLY_SCHEMA).parquet(out)
+
+
+def stream_processing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole processing job as streams, every output to JSON-lines topic folders.
+
+    Returns the hourly availability records it published, decoded: provider,
+    window_start, window_end, parked_ms, availability.
+    """
+    from fleetscope.plans.processing_stream import start_processing_streams
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-processing-job")
+    sinks = processing_job.file_outputs(out)
+    queries = start_processing_streams(spark, vehicle_event_stream(spark, data_dir), sinks, ckpt)
+    streams.await_all(list(queries.values()))
+    published = spark.read.text(sinks["availability"].path)
+    record = F.from_json("value", "provider string, totalAvailabilityMilliseconds long, "
+                                  "totalAvailabilityRatio double, startOfWindow decimal(20,9), "
+                                  "endOfWindow decimal(20,9)").alias("r")
+    return published.select(record).select(
+        F.col("r.provider").alias("provider"),
+        F.timestamp_millis((F.col("r.startOfWindow") * 1000).cast("long")).alias("window_start"),
+        F.timestamp_millis((F.col("r.endOfWindow") * 1000).cast("long")).alias("window_end"),
+        F.col("r.totalAvailabilityMilliseconds").alias("parked_ms"),
+        F.col("r.totalAvailabilityRatio").alias("availability"))

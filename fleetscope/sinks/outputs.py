@@ -19,6 +19,10 @@ class Sink:
     def write(self, df: DataFrame) -> None:
         raise NotImplementedError
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Deliver one micro-batch of a stream; a retry of the same batch replaces it."""
+        raise NotImplementedError
+
     def start(self, df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         raise NotImplementedError
 
@@ -46,6 +50,9 @@ class DiscardSink(Sink):
     def write(self, df: DataFrame) -> None:
         return None
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        return None
+
     def start(self, df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return _writer(df, trigger, checkpoint).format("noop").start()
 
@@ -66,6 +73,9 @@ class JsonLinesTopicSink(Sink):
     def write(self, df: DataFrame) -> None:
         df.select("value").write.mode("overwrite").text(self.path)
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.select("value").write.mode("overwrite").text(f"{self.path}/batch_id={batch_id}")
+
     def start(self, df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return _writer(df.select("value"), trigger, checkpoint).format("text").option(
             "path", self.path).outputMode("append").start()
@@ -98,6 +108,9 @@ class KafkaTopicSink(Sink):
     def write(self, df: DataFrame) -> None:
         self._options(self._records(df).write).save()
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        self.write(df)
+
     def start(self, df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return self._options(_writer(self._records(df), trigger, checkpoint)).start()
 
@@ -112,6 +125,9 @@ class TableSink(Sink):
     def write(self, df: DataFrame) -> None:
         df.write.mode("overwrite").format(self.fmt).save(self.path)
 
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
+
     def start(self, df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return _writer(df, trigger, checkpoint).format(self.fmt).option(
             "path", self.path).outputMode("append").start()

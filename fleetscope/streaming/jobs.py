@@ -62,7 +62,7 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
             .drop("_rank", BATCH_COLUMN))
 
 
-def _foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                    output_mode: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
@@ -70,7 +70,7 @@ def _foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
     return _trigger(writer.foreachBatch(fn), trigger).start()
 
 
-def _dead_letter(events: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def dead_letter_query(events: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     """Rows without an event time or type, kept as they came."""
     writer = (events.filter(~is_valid()).writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -103,8 +103,8 @@ def running_counts(events: DataFrame, out_dir: str, checkpoint: str,
             write_batch(batch.filter(F.col("kind") == name), f"{out_dir}/{name}", batch_id)
         batch.unpersist()
 
-    return [_dead_letter(events, f"{out_dir}/dead_letter", f"{checkpoint}/dead_letter", trigger),
-            _foreach_batch(out, deliver, f"{checkpoint}/counts", "append", trigger)]
+    return [dead_letter_query(events, f"{out_dir}/dead_letter", f"{checkpoint}/dead_letter", trigger),
+            foreach_batch(out, deliver, f"{checkpoint}/counts", "append", trigger)]
 
 
 def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def window_counts(events: DataFrame, event_type: str, count_col: str, table_dir:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
 
-    return _foreach_batch(agg, deliver, checkpoint, "update", trigger)
+    return foreach_batch(agg, deliver, checkpoint, "update", trigger)
 
 
 def read_window_counts(spark: SparkSession, table_dir: str, count_col: str) -> DataFrame:
@@ -206,7 +206,7 @@ def trip_errors_from_processor(out: DataFrame) -> DataFrame:
         message.alias("message"))
 
 
-def _processor_input(events: DataFrame, delay: str) -> DataFrame:
+def processor_input(events: DataFrame, delay: str) -> DataFrame:
     ship_library(events.sparkSession)
     return (events.filter(is_valid()).withWatermark("event_time", delay)
             .select("vehicle_id", "event_time", "seq", F.unix_millis("event_time").alias("t"),
@@ -223,7 +223,7 @@ def trips(events: DataFrame, out_dir: str, checkpoint: str, delay: str = "30 sec
     minus ``delay``) passes them. Writes ``<out_dir>/updates``,
     ``<out_dir>/errors`` and ``<out_dir>/dead_letter``.
     """
-    out = _processor_input(events, delay).groupBy("vehicle_id").transformWithStateInPandas(
+    out = processor_input(events, delay).groupBy("vehicle_id").transformWithStateInPandas(
         TripProcessor(), TRIP_OUTPUT, "Append", "EventTime")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -232,8 +232,8 @@ def trips(events: DataFrame, out_dir: str, checkpoint: str, delay: str = "30 sec
         write_batch(trip_errors_from_processor(batch), f"{out_dir}/errors", batch_id)
         batch.unpersist()
 
-    return [_dead_letter(events, f"{out_dir}/dead_letter", f"{checkpoint}/dead_letter", trigger),
-            _foreach_batch(out, deliver, f"{checkpoint}/trips", "append", trigger)]
+    return [dead_letter_query(events, f"{out_dir}/dead_letter", f"{checkpoint}/dead_letter", trigger),
+            foreach_batch(out, deliver, f"{checkpoint}/trips", "append", trigger)]
 
 
 def read_trip_updates(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -250,13 +250,13 @@ PARKING_UPDATE_SCHEMA = (
     "opened_by_seq long, slice_no long, row_kind string, record_time timestamp, "
     "vehicle_id string, provider string, start_time timestamp, end_time timestamp, "
     "duration_ms long, location struct<latitude:double,longitude:double>, "
-    "scheduled_end timestamp")
+    "scheduled_end timestamp, availability double")
 
 
 def parking_changelog(events: DataFrame, delay: str = "30 seconds",
                       resolution_ms: int = schemas.PARKING_RESOLUTION_MS) -> DataFrame:
     """The streaming parking changelog as a DataFrame timed by ``record_time``."""
-    out = _processor_input(events, delay).groupBy("vehicle_id").transformWithStateInPandas(
+    out = processor_input(events, delay).groupBy("vehicle_id").transformWithStateInPandas(
         ParkingProcessor(resolution_ms), PARKING_OUTPUT, "Append", "EventTime",
         eventTimeColumnName="record_time")
     return out.select(
@@ -265,7 +265,8 @@ def parking_changelog(events: DataFrame, delay: str = "30 seconds",
         F.timestamp_millis("end_t").alias("end_time"), "duration_ms",
         F.when(F.col("has_loc"), F.struct(F.col("lat").alias("latitude"),
                                           F.col("lon").alias("longitude"))).alias("location"),
-        F.timestamp_millis("sched_t").alias("scheduled_end"))
+        F.timestamp_millis("sched_t").alias("scheduled_end"),
+        (F.col("duration_ms") / F.lit(resolution_ms)).alias("availability"))
 
 
 def parking_updates(events: DataFrame, out_dir: str, checkpoint: str,
@@ -311,7 +312,7 @@ def ingest_events(messages: DataFrame, out_dir: str, checkpoint: str,
             f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    return _foreach_batch(decoded, deliver, checkpoint, "append", trigger)
+    return foreach_batch(decoded, deliver, checkpoint, "append", trigger)
 
 
 HOURLY_SCHEMA = ("provider string, window_start timestamp, window_end timestamp, parked_ms long, "
@@ -336,7 +337,7 @@ def sql_hourly_availability(spark: SparkSession, messages: DataFrame, name: str,
     def deliver(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
 
-    query = _foreach_batch(agg, deliver, checkpoint, "update", trigger)
+    query = foreach_batch(agg, deliver, checkpoint, "update", trigger)
     if (trigger or AVAILABLE_NOW).get("availableNow"):
         query.awaitTermination()
         latest_per_key(read_batches(spark, table_dir, HOURLY_SCHEMA),

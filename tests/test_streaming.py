@@ -115,3 +115,28 @@ def test_window_count_stream_equals_batch(spark, landed):
     streams.window_counts(_stream(spark, folder), schemas.TRIP_START, "rentals", out,
                           ckpt).awaitTermination()
     _same(streams.read_window_counts(spark, out, "rentals"), counts.rentals_by_window(ev))
+
+
+def test_streaming_processing_job_delivers_every_output(spark, small_dir):
+    from fleetscope.plans.processing_job import file_outputs
+    from fleetscope.plans.processing_stream import start_processing_streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    root = tempfile.mkdtemp(prefix="processing-")
+    sinks = file_outputs(f"{root}/out")
+    queries = start_processing_streams(spark, vehicle_event_stream(spark, small_dir), sinks,
+                                       f"{root}/checkpoint")
+    streams.await_all(list(queries.values()))
+    ev = vehicle_events(spark, small_dir)
+    watermark = ev.agg(F.max(F.unix_millis("event_time"))).first()[0] - 30000
+    released = ev.filter(F.unix_millis("event_time") <= watermark)
+    text = lambda label: spark.read.text(sinks[label].path).count()
+    assert text("rentals") == counts.running_counts(ev, schemas.TRIP_START).count()
+    assert text("returns") == counts.running_counts(ev, schemas.TRIP_END).count()
+    assert text("trips") == trips.trip_updates(released).count()
+    assert text("parkings") == parking.parking_updates(ev, horizon_ms=watermark).count()
+    assert spark.read.parquet(sinks["errors"].path).count() == trips.trip_errors(released).count()
+    hours = parking.hourly_availability(ev, horizon_ms=watermark).filter(
+        F.unix_millis("window_end") <= watermark).count()
+    assert text("availability") == hours
+    assert spark.read.parquet(sinks["dead_letter"].path).count() == ev.filter(
+        F.col("event_time").isNull() | F.col("event_type").isNull()).count()
