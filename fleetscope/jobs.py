@@ -460,3 +460,16 @@ def stream_processing_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.timestamp_millis((F.col("r.endOfWindow") * 1000).cast("long")).alias("window_end"),
         F.col("r.totalAvailabilityMilliseconds").alias("parked_ms"),
         F.col("r.totalAvailabilityRatio").alias("availability"))
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def trip_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished trips per provider and day with their durations."""
+    return summaries.trip_statistics(vehicle_events(spark, data_dir))
+
+
+def vehicle_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle the longest silence between two events."""
+    return summaries.vehicle_silences(vehicle_events(spark, data_dir))

@@ -65,3 +65,71 @@ def vehicle_activity_summary(events: DataFrame, horizon_ms: int | None = None) -
     return (activity.join(parked, on="vehicle_id", how="left")
             .select("vehicle_id", "events", "trips_opened", "trips_finished", "waypoints",
                     "errors", F.coalesce("parked_ms", F.lit(0).cast("long")).alias("parked_ms")))
+
+
+def trip_statistics_from(seq: DataFrame) -> DataFrame:
+    """Finished trips per provider and UTC day of their start, with duration figures.
+
+    The provider is that of the opening start. Columns: provider, day,
+    finished_trips, total_duration_ms, min_duration_ms, max_duration_ms,
+    mean_duration_ms, waypoints.
+    """
+    acc = seq.filter(F.col("accepted"))
+    per_trip = acc.groupBy("vehicle_id", "trip_no").agg(
+        F.max_by(F.struct("t_ms", "provider"), F.when(is_type(schemas.TRIP_START), F.col("seq")))
+        .alias("_start"),
+        F.max(F.when(is_type(schemas.TRIP_END), F.col("t_ms"))).alias("_end_ms"),
+        _count_if(is_type(schemas.LOCATED)).alias("_waypoints"))
+    finished = per_trip.filter(F.col("_end_ms").isNotNull() & F.col("_start.provider").isNotNull())
+    duration = F.col("_end_ms") - F.col("_start.t_ms")
+    return (finished
+            .groupBy(F.col("_start.provider").alias("provider"),
+                     F.to_date(F.timestamp_millis(F.col("_start.t_ms"))).alias("day"))
+            .agg(F.count(F.lit(1)).alias("finished_trips"),
+                 F.sum(duration).cast("long").alias("total_duration_ms"),
+                 F.min(duration).alias("min_duration_ms"),
+                 F.max(duration).alias("max_duration_ms"),
+                 F.avg(duration).alias("mean_duration_ms"),
+                 F.sum("_waypoints").cast("long").alias("waypoints")))
+
+
+def trip_statistics(events: DataFrame) -> DataFrame:
+    return trip_statistics_from(sequenced_events(events))
+
+
+def vehicle_silences(events: DataFrame, target_rows: int | None = None) -> DataFrame:
+    """Per vehicle, the longest time between two consecutive valid events.
+
+    A long silence points at a lost or broken tracker. Consecutive means in
+    (event_time, seq) order; the gap is found per chunk of the vehicle and
+    across chunk borders from each chunk's first and last time, so a chatty
+    tracker is not scanned by one task. Ties keep the earliest gap.
+    Columns: vehicle_id, events, longest_gap_ms, gap_start, gap_end.
+    """
+    from fleetscope.functions.time import epoch_ms, from_epoch_ms
+    from fleetscope.operators.chunks import (CHUNK, across_chunks, chunk_window, plan_chunks)
+    from fleetscope.operators.valid import drop_adjacent_replays, valid_events
+    rows = valid_events(events).select("seq", "vehicle_id", epoch_ms("event_time").alias("t_ms"))
+    chunked = plan_chunks(rows, ["vehicle_id"], "t_ms", target_rows)
+    wc = chunk_window(["vehicle_id"], ["t_ms", "seq"])
+    local = (drop_adjacent_replays(chunked.df, wc)
+             .withColumn("_prev_t", F.lag("t_ms").over(wc)))
+    gaps = local.filter(F.col("_prev_t").isNotNull()).select(
+        "vehicle_id", F.col("_prev_t").alias("_from"), F.col("t_ms").alias("_to"))
+    counts = local.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("events"))
+    if chunked.split:
+        bounds = local.groupBy("vehicle_id", CHUNK).agg(F.min("t_ms").alias("_first"),
+                                                         F.max("t_ms").alias("_last"))
+        border = bounds.withColumn("_prev_last", F.lag("_last").over(across_chunks(["vehicle_id"])))
+        gaps = gaps.unionByName(border.filter(F.col("_prev_last").isNotNull()).select(
+            "vehicle_id", F.col("_prev_last").alias("_from"), F.col("_first").alias("_to")))
+    longest = gaps.groupBy("vehicle_id").agg(
+        F.max_by(F.struct("_from", "_to"),
+                 F.struct((F.col("_to") - F.col("_from")).alias("g"), (-F.col("_from")).alias("e")))
+        .alias("_gap"))
+    return (counts.join(longest, on="vehicle_id", how="left")
+            .select("vehicle_id", "events",
+                    F.coalesce(F.col("_gap._to") - F.col("_gap._from"), F.lit(0).cast("long"))
+                    .alias("longest_gap_ms"),
+                    from_epoch_ms(F.col("_gap._from")).alias("gap_start"),
+                    from_epoch_ms(F.col("_gap._to")).alias("gap_end")))
