@@ -22,6 +22,12 @@ from fleetscope.sinks import encode, text
 from fleetscope.sources import decode
 from fleetscope.sources.tables import event_messages, parking_messages, vehicle_events
 
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Fresh output and checkpoint folders for one run of a streaming job."""
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
 # ---------------------------------------------------------------- counts
 
 
@@ -91,10 +97,28 @@ def parking_availability_sql_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def availability_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly availability from published parking records, with formatted bounds."""
+    """Hourly availability from published parking records, with formatted bounds (batch SQL)."""
     return sql_jobs.availability_feed(spark, parking_messages(spark, data_dir))
 
 
+def availability_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly availability pushed as parking records stream in; the latest value per key."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import parking_message_stream
+    out, ckpt = _stream_run(spark, "availability-feed")
+    streams.availability_feed(parking_message_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return streams.read_availability_feed(spark, out)
+
+
+def rentals_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals table changes pushed from the event stream until 11 rows were delivered."""
+    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "rentals-feed")
+    streams.run_rentals_feed(vehicle_event_stream(spark, data_dir), out, ckpt)
+    return streams.read_rentals_feed(spark, out)
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -337,11 +361,6 @@ def multi_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # they have consumed what is there, then returns what they delivered.
 
 
-def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, name)
-    return f"{root}/out", f"{root}/checkpoint"
-
-
 def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming running rental and return counts per provider, one row per event."""
     from fleetscope.streaming import jobs as streams

@@ -348,3 +348,93 @@ def sql_hourly_availability(spark: SparkSession, messages: DataFrame, name: str,
 def await_all(queries: list[StreamingQuery]) -> None:
     for query in queries:
         query.awaitTermination()
+
+
+# ---------------------------------------------------------------- change feeds
+
+FEED_PATTERN = "yyyy-MM-dd HH:mm:ss"
+RENTALS_FEED_SCHEMA = "provider string, rentals long, window_start string, window_end string"
+AVAILABILITY_FEED_SCHEMA = ("provider string, availability double, window_start string, "
+                            "window_end string")
+
+
+def _count_rows(spark: SparkSession, root: str, schema: str) -> int:
+    return read_batches(spark, root, schema).count()
+
+
+def rentals_feed(events: DataFrame, out_dir: str, checkpoint: str, limit: int = 11,
+                 size: str = "5 minutes", grace: str = "24 hours",
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Push changes of the rentals table with formatted bounds, up to ``limit`` rows.
+
+    Streaming aggregations cannot take a limit, so each micro-batch delivers
+    its changed rows, in window and provider order, only up to what is left of
+    ``limit``, and delivers nothing once it is reached. ``run_rentals_feed``
+    also stops the query then.
+    """
+    spark = events.sparkSession
+    counted = (events.filter(is_valid()).withWatermark("event_time", grace)
+               .dropDuplicatesWithinWatermark(["seq"])
+               .filter((F.col("event_type") == schemas.TRIP_START) & F.col("provider").isNotNull()))
+    changes = (counted.groupBy("provider", F.window("event_time", size).alias("w"))
+               .agg(F.count(F.lit(1)).alias("rentals")))
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        # Every micro-batch is consumed in full, so that the aggregation state
+        # commits, even when nothing of it is delivered.
+        batch.persist()
+        batch.count()
+        left = limit - _count_rows(spark, out_dir, RENTALS_FEED_SCHEMA)
+        if left <= 0:
+            batch.unpersist()
+            return
+        rows = (batch.orderBy(F.col("w.start"), F.col("provider")).limit(left)
+                .select("provider", "rentals",
+                        F.date_format("w.start", FEED_PATTERN).alias("window_start"),
+                        F.date_format("w.end", FEED_PATTERN).alias("window_end")))
+        write_batch(rows, out_dir, batch_id)
+        batch.unpersist()
+
+    return foreach_batch(changes, deliver, checkpoint, "update", trigger)
+
+
+def run_rentals_feed(events: DataFrame, out_dir: str, checkpoint: str, limit: int = 11,
+                     trigger: dict | None = None, poll_seconds: float = 1.0) -> StreamingQuery:
+    """Run the rentals feed until ``limit`` rows were delivered or the input is consumed."""
+    import time
+    spark = events.sparkSession
+    query = rentals_feed(events, out_dir, checkpoint, limit, trigger=trigger)
+    if (trigger or AVAILABLE_NOW).get("availableNow"):
+        query.awaitTermination()
+        return query
+    while query.isActive:
+        if _count_rows(spark, out_dir, RENTALS_FEED_SCHEMA) >= limit:
+            query.stop()
+            break
+        time.sleep(poll_seconds)
+    return query
+
+
+def read_rentals_feed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Delivered feed rows in delivery order (batch, then window and provider)."""
+    return read_batches(spark, out_dir, RENTALS_FEED_SCHEMA).orderBy(
+        BATCH_COLUMN, "window_start", "provider").drop(BATCH_COLUMN)
+
+
+def availability_feed(messages: DataFrame, out_dir: str, checkpoint: str,
+                      grace: str = "24 hours", trigger: dict | None = None) -> StreamingQuery:
+    """Push updated hourly availability rows, with formatted bounds, as parking records arrive."""
+    from fleetscope.operators.parking import availability_from_notes
+    records = (decode_parkings(messages).withWatermark("record_time", grace)
+               .withColumn("duration_ms", F.coalesce("duration_ms", F.lit(0).cast("long"))))
+    hourly = availability_from_notes(records, "record_time", "duration_ms")
+    pushed = hourly.select("provider", "availability",
+                           F.date_format("window_start", FEED_PATTERN).alias("window_start"),
+                           F.date_format("window_end", FEED_PATTERN).alias("window_end"))
+    return foreach_batch(pushed, lambda batch, batch_id: write_batch(batch, out_dir, batch_id),
+                         checkpoint, "update", trigger)
+
+
+def read_availability_feed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest pushed value per (provider, hour)."""
+    return latest_per_key(read_batches(spark, out_dir, AVAILABILITY_FEED_SCHEMA),
+                          ["provider", "window_start"])
