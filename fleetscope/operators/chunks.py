@@ -11,13 +11,19 @@ chunk, so for them the plan is the usual window.
 Hot keys are found with one aggregate over the key. A key is hot when it holds
 more than ``max(target_rows, total / max_hot_keys)`` rows, so there can be at
 most ``max_hot_keys`` of them, and only that bounded table is broadcast.
+
+Replays (rows repeating a ``seq``) are equal in every column, so chunking
+cannot split them. The same aggregate estimates the replays per key; when a
+key could hold more replayed rows than a chunk should, replays are removed
+first by ``dropDuplicates(["seq"])``, which combines copies map-side before its
+shuffle on ``seq``. Otherwise they are dropped later inside each chunk.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators.valid import drop_adjacent_replays
@@ -26,7 +32,14 @@ from fleetscope.operators.valid import drop_adjacent_replays
 DEFAULT_TARGET_ROWS = 4_000_000
 # Upper bound on the number of hot keys, hence on the broadcast table.
 MAX_HOT_KEYS = 10_000
+# Upper bound on the chunks of a scan over the whole table; their summary is
+# small enough for one task and one broadcast.
+MAX_GLOBAL_CHUNKS = 100_000
 TARGET_ROWS_CONF = "fleetscope.chunk.targetRows"
+# Replay detection: relative error of the distinct-seq estimate, and the share
+# of a key's rows that must look replayed before it counts (above the error).
+REPLAY_RSD = 0.02
+REPLAY_SHARE = 0.05
 
 CHUNK = "chunk"
 
@@ -58,9 +71,15 @@ def plan_chunks(df: DataFrame, keys: list[str], order_col: str,
         F.count(F.lit(1)).alias("_n"),
         F.min(order_col).alias("_lo"),
         F.max(order_col).alias("_hi"),
+        F.approx_count_distinct("seq", REPLAY_RSD).alias("_nd"),
     )
-    total, largest = stats.agg(F.sum("_n"), F.max("_n")).first()
+    replays = F.col("_n") - F.col("_nd")
+    total, largest, most_replays = stats.agg(
+        F.sum("_n"), F.max("_n"),
+        F.max(F.when(replays > F.col("_n") * REPLAY_SHARE, replays))).first()
     total = int(total or 0)
+    if most_replays is not None and most_replays > target:
+        df = df.dropDuplicates(["seq"])
     threshold = max(target, -(-total // max_hot_keys))
     if not largest or largest <= threshold:
         return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), False)
@@ -111,12 +130,8 @@ def ordered_position(df: DataFrame, keys: list[str], order_col: str, out: str =
             .drop("_rn", "_off", CHUNK))
 
 
-def last_non_null_before(value: Column, window) -> Column:
-    return F.last(value, ignorenulls=True).over(before(window))
-
-
 def plan_global_chunks(df: DataFrame, order_col: str, target_rows: int | None = None,
-                       max_chunks: int = MAX_HOT_KEYS) -> Chunked:
+                       max_chunks: int = MAX_GLOBAL_CHUNKS) -> Chunked:
     """Split a scan over the whole table (no key) into ranges of ``order_col``.
 
     Used for prefix scans in arrival order across all rows, such as the
@@ -124,8 +139,12 @@ def plan_global_chunks(df: DataFrame, order_col: str, target_rows: int | None =
     bounded by ``max_chunks``, so their summary is small enough for one task.
     """
     target = target_rows_for(df, target_rows)
-    total, lo, hi = df.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
+    total, lo, hi, distinct = df.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col),
+                                     F.approx_count_distinct("seq", REPLAY_RSD)).first()
     total = int(total or 0)
+    replays = total - int(distinct or 0)
+    if replays > max(target, total * REPLAY_SHARE):
+        df = df.dropDuplicates(["seq"])
     n_chunks = min(max_chunks, max(1, -(-total // target)))
     if n_chunks <= 1 or lo is None or hi == lo:
         return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), False)

@@ -87,7 +87,7 @@ def with_prior_max_time(events: DataFrame, target_rows: int | None = None) -> Da
              .withColumn("_lmax", F.max("t_ms").over(before(wc))))
     if not chunked.split:
         return local.withColumn("prior_max_ms", F.col("_lmax")).drop("_lmax", CHUNK)
-    # At most MAX_HOT_KEYS chunk rows: small enough for one ordered window.
+    # At most MAX_GLOBAL_CHUNKS chunk rows: small enough for one ordered window.
     summary = local.groupBy(CHUNK).agg(F.max("t_ms").alias("_cmax"))
     carry = summary.withColumn(
         "_carry", F.max("_cmax").over(before(Window.orderBy(CHUNK)))).drop("_cmax")
