@@ -81,7 +81,6 @@ def _location_from(prefix: str) -> Column:
 
 EVENT_FIELDS = {"id": "string", "eventTime": "bigint", "provider": "string", "type": "string",
                 "newState": "string", "location": "variant"}
-LOCATION_FIELDS = {"latitude": "double", "longitude": "double"}
 
 
 def event_records(messages: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Trip statistics and vehicle silences against plain Python over the same rows."""
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from fleetscope.operators import summaries
 from fleetscope.sources.tables import vehicle_events
