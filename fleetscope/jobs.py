@@ -162,9 +162,21 @@ def trip_waypoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trip_waypoints(vehicle_events(spark, data_dir))
 
 
+def _land_and_publish(spark: SparkSession, rows: DataFrame, name: str, label: str,
+                      encoder) -> DataFrame:
+    """Write ``rows`` once, publish their records to the label's topic folder, return them."""
+    from fleetscope.sinks.outputs import JsonLinesTopicSink
+    root = scratch_path(spark, name)
+    rows.write.parquet(f"{root}/rows")
+    landed = spark.read.parquet(f"{root}/rows")
+    JsonLinesTopicSink(f"{root}/topics/{encode.topic_name(label)}").write(encoder(landed))
+    return landed
+
+
 def trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip changelog: the whole trip after every accepted event."""
-    return trips.trip_updates(vehicle_events(spark, data_dir))
+    """The trip changelog: the whole trip after every accepted event, published to trips."""
+    return _land_and_publish(spark, trips.trip_updates(vehicle_events(spark, data_dir)),
+                             "trip-updates", "Trips", encode.trip_records)
 
 
 def trip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +213,9 @@ def parking_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parking changelog: a row when a slice opens and when it closes."""
-    return parking.parking_updates(vehicle_events(spark, data_dir))
+    """The parking changelog: a row when a slice opens and when it closes, published to parkings."""
+    return _land_and_publish(spark, parking.parking_updates(vehicle_events(spark, data_dir)),
+                             "parking-updates", "Parkings", encode.parking_records)
 
 
 def hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,19 @@ def test_availability_and_parking_lines(spark):
         "Parkings => (v,v of p is parking since Mon Jan 01 10:43:00 UTC 2024 at (8.6819631,50.1107767))",
         "Parkings => (v,v of p was parked from Mon Jan 01 10:43:00 UTC 2024 until Mon Jan 01 10:50:00 "
         "UTC 2024, availability = 0.7 at (8.6819631,50.1107767))"]
+
+
+def test_topic_records_use_lower_case_labels(spark, small_dir):
+    from fleetscope import jobs
+    topics = {r.topic for r in jobs.topic_records(spark, small_dir).select("topic").distinct().collect()}
+    assert topics == {"events", "rentals", "returns", "trips", "parkings", "availability"}
+    assert jobs.topic_records(spark, small_dir).filter(F.col("record_key").isNotNull()).count() == 0
+
+
+def test_text_export_writes_one_line_per_row(spark, tmp_path):
+    df = events(spark, [(1, "v1", "p", at(10, 1), schemas.TRIP_START, A),
+                        (2, "v1", "p", at(10, 2), schemas.TRIP_END, B)])
+    lines = text.event_lines(df)
+    text.write_lines(lines, str(tmp_path / "events"))
+    written = sorted(r.value for r in spark.read.text(str(tmp_path / "events")).collect())
+    assert written == sorted(r.line for r in lines.collect())
