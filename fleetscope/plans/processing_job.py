@@ -30,24 +30,47 @@ from fleetscope.operators import counts, parking, trips
 from fleetscope.operators.sequence import sequenced_events
 from fleetscope.operators.valid import distinct_seq, is_valid
 from fleetscope.session import scratch_path, use_utc
-from fleetscope.sinks import encode
-from fleetscope.sinks.outputs import DiscardSink, JsonLinesTopicSink, Sink, TableSink
+from fleetscope.sinks import encode, text
+from fleetscope.sinks.outputs import (DiscardSink, JsonLinesTopicSink, LabelledTextSink, Sink,
+                                      TableSink)
 
 OUTPUTS = ("events", "rentals", "returns", "trips", "errors", "parkings", "availability",
            "dead_letter")
 
 
-def file_outputs(root: str, labels=OUTPUTS) -> dict[str, Sink]:
-    """Topic outputs as JSON-lines folders and row outputs as Parquet tables under ``root``."""
+def file_outputs(root: str, labels=OUTPUTS, as_text: bool = False) -> dict[str, Sink]:
+    """Outputs as folders under ``root``: topic outputs as JSON-lines records (or
+    labelled text lines with ``as_text``), row outputs as Parquet tables."""
     sinks: dict[str, Sink] = {}
     for label in labels:
         if label in ("errors", "dead_letter"):
             sinks[label] = TableSink(f"{root}/{label}")
+        elif as_text:
+            sinks[label] = LabelledTextSink(f"{root}/text/{encode.topic_name(label)}")
         else:
             sinks[label] = JsonLinesTopicSink(f"{root}/topics/{encode.topic_name(label)}")
     return sinks
 
 
+def render(label: str, rows: DataFrame, sink: Sink) -> DataFrame:
+    """What ``sink`` takes for output ``label``: topic records, text lines or the rows."""
+    if sink.renders == "rows":
+        return rows
+    name = label.capitalize()
+    as_lines = sink.renders == "lines"
+    if label == "events":
+        return text.event_lines(rows) if as_lines else encode.event_records(rows)
+    if label in ("rentals", "returns"):
+        return text.count_lines(rows, name) if as_lines else encode.count_records(rows, name)
+    if label == "trips":
+        return text.trip_lines(rows) if as_lines else encode.trip_records(rows)
+    if label == "parkings":
+        return text.parking_lines(rows) if as_lines else encode.parking_records(rows)
+    if label == "availability":
+        return text.availability_lines(rows) if as_lines else encode.availability_records(rows)
+    return rows
+
+
 def _wanted(sinks: dict[str, Sink], label: str) -> bool:
     sink = sinks.get(label)
     return sink is not None and not isinstance(sink, DiscardSink) and not sink.done()
@@ -72,13 +95,13 @@ def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str,
     events = events.select(*schemas.EVENT_COLUMNS)
 
     if _wanted(sinks, "dead_letter"):
-        sinks["dead_letter"].write(events.filter(~is_valid()))
+        sinks["dead_letter"].write(render("dead_letter", events.filter(~is_valid()),
+                                          sinks["dead_letter"]))
     if _wanted(sinks, "events") and not events_from_topic:
-        sinks["events"].write(encode.event_records(distinct_seq(events)))
+        sinks["events"].write(render("events", distinct_seq(events), sinks["events"]))
     for label, event_type in (("rentals", schemas.TRIP_START), ("returns", schemas.TRIP_END)):
         if _wanted(sinks, label):
-            sinks[label].write(encode.count_records(counts.running_counts(events, event_type),
-                                                    label.capitalize()))
+            sinks[label].write(render(label, counts.running_counts(events, event_type), sinks[label]))
 
     if _wanted(sinks, "trips") or _wanted(sinks, "errors"):
         # The state machine feeds two outputs: land it once and read it twice.
@@ -88,9 +111,9 @@ def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str,
             seq_sink.write(sequenced_events(events))
         seq = spark.read.parquet(seq_path)
         if _wanted(sinks, "trips"):
-            sinks["trips"].write(encode.trip_records(trips.trip_updates_from(seq)))
+            sinks["trips"].write(render("trips", trips.trip_updates_from(seq), sinks["trips"]))
         if _wanted(sinks, "errors"):
-            sinks["errors"].write(trips.trip_errors_from(seq))
+            sinks["errors"].write(render("errors", trips.trip_errors_from(seq), sinks["errors"]))
 
     horizon = horizon_ms if horizon_ms is not None else parking.latest_event_ms(events)
     slices_path = f"{work_dir}/parking_slices"
@@ -99,7 +122,8 @@ def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str,
         slices_sink.write(parking.parking_slices(events, resolution_ms, horizon))
     slices = spark.read.parquet(slices_path)
     if _wanted(sinks, "parkings"):
-        sinks["parkings"].write(encode.parking_records(parking.updates_from_slices(slices)))
+        sinks["parkings"].write(render("parkings", parking.updates_from_slices(slices),
+                                       sinks["parkings"]))
 
     availability_path = f"{work_dir}/hourly_availability"
     availability_sink = TableSink(availability_path)
@@ -107,6 +131,6 @@ def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str,
         availability_sink.write(parking.hourly_availability_from_slices(slices))
     availability = spark.read.parquet(availability_path)
     if _wanted(sinks, "availability"):
-        sinks["availability"].write(encode.availability_records(availability))
+        sinks["availability"].write(render("availability", availability, sinks["availability"]))
     return availability.select("provider", "window_start", "window_end", "parked_ms",
                                F.col("availability").cast("double"))

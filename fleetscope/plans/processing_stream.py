@@ -19,8 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope import schemas
 from fleetscope.operators.valid import is_valid
-from fleetscope.plans.processing_job import OUTPUTS
-from fleetscope.sinks import encode
+from fleetscope.plans.processing_job import OUTPUTS, render
 from fleetscope.sinks.outputs import DiscardSink, Sink
 from fleetscope.streaming import jobs as streams
 from fleetscope.streaming.processors import (COUNT_OUTPUT, TRIP_OUTPUT, RunningCountProcessor,
@@ -52,13 +51,15 @@ def start_processing_streams(spark: SparkSession, events: DataFrame, sinks: dict
     def run(name: str, df: DataFrame, deliver, mode: str = "append") -> None:
         started[name] = streams.foreach_batch(df, deliver, f"{checkpoint}/{name}", mode, trigger)
 
+    def deliver_to(label: str):
+        return lambda batch, batch_id: sinks[label].write_batch(
+            render(label, batch, sinks[label]), batch_id)
+
     if _active(sinks, "dead_letter"):
-        run("dead_letter", events.filter(~is_valid()),
-            lambda batch, batch_id: sinks["dead_letter"].write_batch(batch, batch_id))
+        run("dead_letter", events.filter(~is_valid()), deliver_to("dead_letter"))
 
     if _active(sinks, "events") and not events_from_topic:
-        run("events", encode.event_records(events),
-            lambda batch, batch_id: sinks["events"].write_batch(batch, batch_id))
+        run("events", events, deliver_to("events"))
 
     if _active(sinks, "rentals") or _active(sinks, "returns"):
         kind = (F.when(F.col("event_type") == schemas.TRIP_START, F.lit("rentals"))
@@ -73,7 +74,7 @@ def start_processing_streams(spark: SparkSession, events: DataFrame, sinks: dict
             for label in ("rentals", "returns"):
                 if _active(sinks, label):
                     rows = batch.filter(F.col("kind") == label)
-                    sinks[label].write_batch(encode.count_records(rows, label.capitalize()), batch_id)
+                    sinks[label].write_batch(render(label, rows, sinks[label]), batch_id)
             batch.unpersist()
 
         run("counts", out, deliver_counts)
@@ -86,22 +87,20 @@ def start_processing_streams(spark: SparkSession, events: DataFrame, sinks: dict
             batch.persist()
             if _active(sinks, "trips"):
                 updates = streams.trip_updates_from_processor(batch)
-                sinks["trips"].write_batch(encode.trip_records(updates), batch_id)
+                sinks["trips"].write_batch(render("trips", updates, sinks["trips"]), batch_id)
             if _active(sinks, "errors"):
-                sinks["errors"].write_batch(streams.trip_errors_from_processor(batch), batch_id)
+                errors = streams.trip_errors_from_processor(batch)
+                sinks["errors"].write_batch(render("errors", errors, sinks["errors"]), batch_id)
             batch.unpersist()
 
         run("trips", out, deliver_trips)
 
     if _active(sinks, "parkings"):
-        changelog = streams.parking_changelog(events, delay)
-        run("parkings", changelog, lambda batch, batch_id: sinks["parkings"].write_batch(
-            encode.parking_records(batch), batch_id))
+        run("parkings", streams.parking_changelog(events, delay), deliver_to("parkings"))
 
     if _active(sinks, "availability"):
         from fleetscope.operators.parking import availability_from_notes
         hourly = availability_from_notes(streams.parking_changelog(events, delay), "record_time",
                                          "duration_ms")
-        run("availability", hourly, lambda batch, batch_id: sinks["availability"].write_batch(
-            encode.availability_records(batch), batch_id))
+        run("availability", hourly, deliver_to("availability"))
     return started

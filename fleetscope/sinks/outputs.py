@@ -14,7 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class Sink:
-    """Base class: write a batch DataFrame, or start a streaming query."""
+    """Base class: write a batch DataFrame, or start a streaming query.
+
+    ``renders`` tells a job what a sink takes: ``records`` (topic records with
+    a JSON ``value``), ``lines`` (labelled text in a ``line`` column) or
+    ``rows`` (the result rows as they are).
+    """
+
+    renders = "records"
 
     def write(self, df: DataFrame) -> None:
         raise NotImplementedError
@@ -115,12 +122,36 @@ class KafkaTopicSink(Sink):
         return self._options(_writer(self._records(df), trigger, checkpoint)).start()
 
 
+@dataclass
+class LabelledTextSink(Sink):
+    """Labelled text lines (``<Label> => <text>``) as text files, for places without a broker."""
+
+    path: str
+    renders = "lines"
+
+    def write(self, df: DataFrame) -> None:
+        df.select("line").write.mode("overwrite").text(self.path)
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.select("line").write.mode("overwrite").text(f"{self.path}/batch_id={batch_id}")
+
+    def start(self, df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        return _writer(df.select("line"), trigger, checkpoint).format("text").option(
+            "path", self.path).outputMode("append").start()
+
+    def done(self) -> bool:
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
+        return spark is not None and _has_success_marker(self.path, spark)
+
+
 @dataclass
 class TableSink(Sink):
     """Rows written as a table (Parquet by default) at ``path``."""
 
     path: str
     fmt: str = "parquet"
+    renders = "rows"
 
     def write(self, df: DataFrame) -> None:
         df.write.mode("overwrite").format(self.fmt).save(self.path)

@@ -91,3 +91,10 @@ def availability_lines(availability: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the ``line`` column as text files, one line per row, from the executors."""
     lines.select("line").write.mode(mode).text(path)
+
+
+def count_lines(counts: DataFrame, label: str) -> DataFrame:
+    """One ``<Label> => (provider,count)`` line per running count. Columns: seq, line."""
+    text = F.concat(F.lit("("), _text(F.col("provider")), F.lit(","),
+                    F.col("running_count").cast("string"), F.lit(")"))
+    return counts.select("seq", labelled(label, text).alias("line"))

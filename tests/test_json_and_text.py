@@ -132,3 +132,17 @@ def test_text_export_writes_one_line_per_row(spark, tmp_path):
     text.write_lines(lines, str(tmp_path / "events"))
     written = sorted(r.value for r in spark.read.text(str(tmp_path / "events")).collect())
     assert written == sorted(r.line for r in lines.collect())
+
+
+def test_processing_job_writes_labelled_text_without_a_broker(spark, tmp_path):
+    from fleetscope.plans.processing_job import file_outputs, run_processing_job
+    from tests.test_counts import pipeline_events
+    sinks = file_outputs(str(tmp_path / "out"), as_text=True)
+    run_processing_job(spark, pipeline_events(spark), sinks, work_dir=str(tmp_path / "work"))
+    rentals = sorted(r.value for r in spark.read.text(sinks["rentals"].path).collect())
+    assert rentals == [f"Rentals => (provider_1,{n})" for n in range(1, 6)]
+    trip_lines = spark.read.text(sinks["trips"].path).collect()
+    assert len(trip_lines) == 9 and all(r.value.startswith("Trips => (") for r in trip_lines)
+    avail = [r.value for r in spark.read.text(sinks["availability"].path).collect()]
+    assert avail == ["Availability => During 2024-01-01T10:00:00Z and 2024-01-01T11:00:00Z "
+                     "provider_1 provided 0.08333333333333333"]
