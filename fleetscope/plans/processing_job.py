@@ -18,10 +18,16 @@ Each output is written by its own Spark job into its own folder, committed
 atomically by Spark's file committer. A re-run with the same ``work_dir`` skips
 outputs already complete, so a job stopped half-way resumes without loss and
 ends with the same outputs as an uninterrupted run.
+
+The outputs form three independent chains (the event-level outputs, the trip
+state machine, and parking with availability); their Spark jobs are submitted
+from separate threads, so the cluster works on all of them at once.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,16 +100,20 @@ def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str,
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
     events = events.select(*schemas.EVENT_COLUMNS)
 
-    if _wanted(sinks, "dead_letter"):
-        sinks["dead_letter"].write(render("dead_letter", events.filter(~is_valid()),
-                                          sinks["dead_letter"]))
-    if _wanted(sinks, "events") and not events_from_topic:
-        sinks["events"].write(render("events", distinct_seq(events), sinks["events"]))
-    for label, event_type in (("rentals", schemas.TRIP_START), ("returns", schemas.TRIP_END)):
-        if _wanted(sinks, label):
-            sinks[label].write(render(label, counts.running_counts(events, event_type), sinks[label]))
-
-    if _wanted(sinks, "trips") or _wanted(sinks, "errors"):
+    def event_outputs() -> None:
+        if _wanted(sinks, "dead_letter"):
+            sinks["dead_letter"].write(render("dead_letter", events.filter(~is_valid()),
+                                              sinks["dead_letter"]))
+        if _wanted(sinks, "events") and not events_from_topic:
+            sinks["events"].write(render("events", distinct_seq(events), sinks["events"]))
+        for label, event_type in (("rentals", schemas.TRIP_START), ("returns", schemas.TRIP_END)):
+            if _wanted(sinks, label):
+                sinks[label].write(render(label, counts.running_counts(events, event_type),
+                                          sinks[label]))
+
+    def trip_outputs() -> None:
+        if not (_wanted(sinks, "trips") or _wanted(sinks, "errors")):
+            return
         # The state machine feeds two outputs: land it once and read it twice.
         seq_path = f"{work_dir}/sequenced_events"
         seq_sink = TableSink(seq_path)
@@ -115,22 +125,27 @@ def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str,
         if _wanted(sinks, "errors"):
             sinks["errors"].write(render("errors", trips.trip_errors_from(seq), sinks["errors"]))
 
-    horizon = horizon_ms if horizon_ms is not None else parking.latest_event_ms(events)
-    slices_path = f"{work_dir}/parking_slices"
-    slices_sink = TableSink(slices_path)
-    if not slices_sink.done():
-        slices_sink.write(parking.parking_slices(events, resolution_ms, horizon))
-    slices = spark.read.parquet(slices_path)
-    if _wanted(sinks, "parkings"):
-        sinks["parkings"].write(render("parkings", parking.updates_from_slices(slices),
-                                       sinks["parkings"]))
+    def parking_outputs() -> None:
+        horizon = horizon_ms if horizon_ms is not None else parking.latest_event_ms(events)
+        slices_path = f"{work_dir}/parking_slices"
+        slices_sink = TableSink(slices_path)
+        if not slices_sink.done():
+            slices_sink.write(parking.parking_slices(events, resolution_ms, horizon))
+        slices = spark.read.parquet(slices_path)
+        if _wanted(sinks, "parkings"):
+            sinks["parkings"].write(render("parkings", parking.updates_from_slices(slices),
+                                           sinks["parkings"]))
+        availability_sink = TableSink(availability_path)
+        if not availability_sink.done():
+            availability_sink.write(parking.hourly_availability_from_slices(slices))
+        if _wanted(sinks, "availability"):
+            sinks["availability"].write(render("availability", spark.read.parquet(availability_path),
+                                               sinks["availability"]))
 
     availability_path = f"{work_dir}/hourly_availability"
-    availability_sink = TableSink(availability_path)
-    if not availability_sink.done():
-        availability_sink.write(parking.hourly_availability_from_slices(slices))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for chain in [pool.submit(f) for f in (event_outputs, trip_outputs, parking_outputs)]:
+            chain.result()
     availability = spark.read.parquet(availability_path)
-    if _wanted(sinks, "availability"):
-        sinks["availability"].write(render("availability", availability, sinks["availability"]))
     return availability.select("provider", "window_start", "window_end", "parked_ms",
                                F.col("availability").cast("double"))
