@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what a query returns, used to test it.
+"""DuckDB statements of what a query returns, used to test it.
 
 Each statement lives in a ``.sql`` file beside the code of the query it checks
 and reads the tables as views named after them (``vehicle_events``,

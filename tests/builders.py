@@ -1,4 +1,4 @@
-"""Small event tables built in tests. Vehicles, providers and places are made up."""
+"""Small event tables built in tests; vehicle ids and providers are made up for the tests."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from fleetscope import schemas
 
-# Five test places (latitude, longitude).
+# Five fixed test places (latitude, longitude).
 A = (8.6819631, 50.1107767)
 B = (8.6849040, 50.1108864)
 C = (8.6833854, 50.1109276)

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL, order-insensitively."""
+"""Compare a Spark result with the DuckDB statement of what it should be, order-insensitively."""
 
 from __future__ import annotations
 

@@ -140,3 +140,17 @@ def test_streaming_processing_job_delivers_every_output(spark, small_dir):
     assert text("availability") == hours
     assert spark.read.parquet(sinks["dead_letter"].path).count() == ev.filter(
         F.col("event_time").isNull() | F.col("event_type").isNull()).count()
+
+
+def test_trip_and_count_streams_on_dirty_tables(spark, odd_dir):
+    from fleetscope.streaming.sources import vehicle_event_stream
+    ev = vehicle_events(spark, odd_dir)
+    watermark = ev.agg(F.max(F.unix_millis("event_time"))).first()[0] - 30000
+    released = ev.filter(F.unix_millis("event_time") <= watermark)
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    streams.await_all(streams.trips(vehicle_event_stream(spark, odd_dir), out, ckpt))
+    _same(streams.read_trip_updates(spark, out), trips.trip_updates(released))
+    _same(streams.read_trip_errors(spark, out), trips.trip_errors(released))
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    streams.await_all(streams.running_counts(vehicle_event_stream(spark, odd_dir), out, ckpt))
+    _same(streams.read_running_counts(spark, out), counts.running_counts_by_kind(ev, "arrival"))
