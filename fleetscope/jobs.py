@@ -505,3 +505,13 @@ def trip_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle the longest silence between two events."""
     return summaries.vehicle_silences(vehicle_events(spark, data_dir))
+
+
+def parking_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parked time and parkings per provider and location cell."""
+    return summaries.parking_hotspots(vehicle_events(spark, data_dir))
+
+
+def active_vehicles_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles with at least one event, and their events, per provider and hour."""
+    return summaries.active_vehicles_per_hour(vehicle_events(spark, data_dir))

@@ -133,3 +133,49 @@ def vehicle_silences(events: DataFrame, target_rows: int | None = None) -> DataF
                     .alias("longest_gap_ms"),
                     from_epoch_ms(F.col("_gap._from")).alias("gap_start"),
                     from_epoch_ms(F.col("_gap._to")).alias("gap_end")))
+
+
+# Size of a location cell for parking hot spots, in degrees (about 100 m north-south).
+CELL_DEGREES = 0.001
+
+
+def parking_hotspots_from(slices: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """Parked time per provider and location cell, from parking slices.
+
+    A cell is the floor of latitude and longitude to ``cell_degrees``; parkings
+    without a full location are left out. Columns: provider, cell_latitude,
+    cell_longitude, parkings (distinct opening ends), parked_ms (closed slices).
+    """
+    located = slices.filter(F.col("provider").isNotNull() & F.col("location.latitude").isNotNull()
+                            & F.col("location.longitude").isNotNull())
+    scale = round(1 / cell_degrees)
+    cell = lambda c: (F.floor(F.col(c) * F.lit(scale)) / F.lit(scale)).alias(f"cell_{c.split('.')[-1]}")
+    # Slices of one parking share its location, so counting slice 0 counts parkings.
+    return (located.groupBy("provider", cell("location.latitude"), cell("location.longitude"))
+            .agg(_count_if(F.col("slice_no") == 0).alias("parkings"),
+                 F.sum("duration_ms").cast("long").alias("parked_ms")))
+
+
+def parking_hotspots(events: DataFrame) -> DataFrame:
+    from fleetscope.operators.parking import parking_slices
+    return parking_hotspots_from(parking_slices(events))
+
+
+def active_vehicles_per_hour(events: DataFrame) -> DataFrame:
+    """Vehicles with at least one valid event, and their events, per provider and epoch hour.
+
+    Columns: provider, window_start, window_end, vehicles, events.
+    """
+    from fleetscope.functions.time import epoch_ms, from_epoch_ms, grid_index
+    from fleetscope.operators.valid import distinct_seq, valid_events
+    rows = distinct_seq(valid_events(events).filter(F.col("provider").isNotNull())
+                        .select("seq", "provider", "vehicle_id", "event_time"))
+    hour = grid_index(epoch_ms("event_time"), schemas.HOUR_MS).alias("_h")
+    # Count per (provider, hour, vehicle) first: a map-side-combined step, so a
+    # chatty vehicle adds one row per partition, not one per event.
+    per_vehicle = rows.groupBy("provider", hour, "vehicle_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_vehicle.groupBy("provider", "_h")
+            .agg(F.count(F.lit(1)).alias("vehicles"), F.sum("_n").cast("long").alias("events"))
+            .select("provider", from_epoch_ms(F.col("_h") * schemas.HOUR_MS).alias("window_start"),
+                    from_epoch_ms((F.col("_h") + 1) * schemas.HOUR_MS).alias("window_end"),
+                    "vehicles", "events"))

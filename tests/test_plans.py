@@ -12,6 +12,7 @@ BATCH_JOBS = [
     "new_state_mismatches", "trip_waypoints", "trip_updates", "trip_errors", "vehicle_states",
     "parking_updates", "hourly_availability", "hourly_availability_by_slice_start",
     "provider_daily_summary", "vehicle_activity_summary", "trip_statistics", "vehicle_silences",
+    "parking_hotspots", "active_vehicles_per_hour",
 ]
 
 
