@@ -24,7 +24,7 @@ from fleetscope.sinks.outputs import DiscardSink, Sink
 from fleetscope.streaming import jobs as streams
 from fleetscope.streaming.processors import (COUNT_OUTPUT, TRIP_OUTPUT, RunningCountProcessor,
                                              TripProcessor)
-from fleetscope.session import ship_library, use_utc
+from fleetscope.session import ship_library, use_rocksdb_state, use_utc
 
 
 def _active(sinks: dict[str, Sink], label: str) -> bool:
@@ -42,6 +42,7 @@ def start_processing_streams(spark: SparkSession, events: DataFrame, sinks: dict
     """
     use_utc(spark)
     ship_library(spark)
+    use_rocksdb_state(spark)
     unknown = set(sinks) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")

@@ -107,3 +107,17 @@ def ship_library(spark: SparkSession) -> None:
     paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     sc.environment["PYTHONPATH"] = os.pathsep.join(paths + [archive])
     spark.conf.set(SHIPPED_CONF, "true")
+
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store, which the stateful processors need for their state.
+
+    The provider is fixed per checkpoint when a query first starts; the jobs
+    here always start from new checkpoints, so switching the session is safe
+    for them.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)

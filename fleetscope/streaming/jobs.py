@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from fleetscope import schemas
 from fleetscope.operators.parking import availability_from_notes
 from fleetscope.operators.valid import is_valid
-from fleetscope.session import ship_library
+from fleetscope.session import ship_library, use_rocksdb_state
 from fleetscope.sources.decode import decode_parkings, event_records
 from fleetscope.streaming.processors import (COUNT_OUTPUT, PARKING_OUTPUT, TRIP_OUTPUT,
                                              ParkingProcessor, RunningCountProcessor,
@@ -92,6 +92,7 @@ def running_counts(events: DataFrame, out_dir: str, checkpoint: str,
     kind = (F.when(F.col("event_type") == schemas.TRIP_START, F.lit("rentals"))
             .when(F.col("event_type") == schemas.TRIP_END, F.lit("returns")))
     ship_library(events.sparkSession)
+    use_rocksdb_state(events.sparkSession)
     counted = (events.filter(is_valid() & F.col("provider").isNotNull())
                .select("seq", kind.alias("kind"), "provider").filter(F.col("kind").isNotNull()))
     out = counted.groupBy("kind", "provider").transformWithStateInPandas(
@@ -208,6 +209,7 @@ def trip_errors_from_processor(out: DataFrame) -> DataFrame:
 
 def processor_input(events: DataFrame, delay: str) -> DataFrame:
     ship_library(events.sparkSession)
+    use_rocksdb_state(events.sparkSession)
     return (events.filter(is_valid()).withWatermark("event_time", delay)
             .select("vehicle_id", "event_time", "seq", F.unix_millis("event_time").alias("t"),
                     "event_type", "provider", F.col("location.latitude").alias("lat"),
