@@ -28,12 +28,32 @@ from fleetscope.streaming.processors import (COUNT_OUTPUT, PARKING_OUTPUT, TRIP_
 
 AVAILABLE_NOW = {"availableNow": True}
 BATCH_COLUMN = "batch_id"
+STATE_PARTITIONS_CONF = "fleetscope.streaming.statePartitions"
 
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+def start(writer, spark: SparkSession, trigger: dict | None) -> StreamingQuery:
+    """Start a streaming query with as many state partitions as the cluster has cores.
+
+    A query fixes its shuffle (and state store) partition count in its
+    checkpoint when it first starts. Each partition opens a state store per
+    micro-batch, so the count follows the cluster's parallelism
+    (``fleetscope.streaming.statePartitions`` overrides it) rather than the
+    session's batch setting; the session setting is restored afterwards.
+    """
+    wanted = spark.conf.get(STATE_PARTITIONS_CONF, None) or str(
+        spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH_COLUMN}={batch_id}"
 
@@ -67,14 +87,14 @@ def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoin
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer.foreachBatch(fn), trigger).start()
+    return start(writer.foreachBatch(fn), df.sparkSession, trigger)
 
 
 def dead_letter_query(events: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     """Rows without an event time or type, kept as they came."""
     writer = (events.filter(~is_valid()).writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, trigger).start()
+    return start(writer, events.sparkSession, trigger)
 
 
 # ---------------------------------------------------------------- counts
@@ -277,7 +297,7 @@ def parking_updates(events: DataFrame, out_dir: str, checkpoint: str,
     writer = (parking_changelog(events, delay).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint)
               .outputMode("append"))
-    return _trigger(writer, trigger).start()
+    return start(writer, events.sparkSession, trigger)
 
 
 def hourly_availability(events: DataFrame, out_dir: str, checkpoint: str,
@@ -287,7 +307,7 @@ def hourly_availability(events: DataFrame, out_dir: str, checkpoint: str,
     hourly = availability_from_notes(notes, "record_time", "duration_ms")
     writer = (hourly.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, trigger).start()
+    return start(writer, events.sparkSession, trigger)
 
 
 # ---------------------------------------------------------------- topic ingestion and SQL
