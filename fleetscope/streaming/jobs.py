@@ -83,14 +83,20 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                   output_mode: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+                  output_mode: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+    """Start ``df`` with ``fn(batch, batch_id)`` called for every micro-batch.
+
+    ``fn`` must consume the whole batch (stateful upstream operators commit
+    their state only then) and should write idempotently by batch id.
+    """
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     return start(writer.foreachBatch(fn), df.sparkSession, trigger)
 
 
-def dead_letter_query(events: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def dead_letter_query(events: DataFrame, path: str, checkpoint: str,
+                      trigger: dict | None) -> StreamingQuery:
     """Rows without an event time or type, kept as they came."""
     writer = (events.filter(~is_valid()).writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
