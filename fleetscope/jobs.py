@@ -268,8 +268,9 @@ def encode_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_parking_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parking changelog as published parking records."""
-    return encode.parking_records(parking.parking_updates(vehicle_events(spark, data_dir)))
+    """The parking changelog as published parking records (unkeyed, so no key column)."""
+    records = encode.parking_records(parking.parking_updates(vehicle_events(spark, data_dir)))
+    return records.select("opened_by_seq", "slice_no", "row_kind", "topic", "value")
 
 
 def encode_availability_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,7 +458,9 @@ def stream_parking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "stream-parking")
     streams.parking_updates(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
-    return spark.read.schema(streams.PARKING_UPDATE_SCHEMA).parquet(out)
+    return spark.read.schema(streams.PARKING_UPDATE_SCHEMA).parquet(out).select(
+        "opened_by_seq", "slice_no", "row_kind", "record_time", "vehicle_id", "provider",
+        "start_time", "end_time", "duration_ms")
 
 
 def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
