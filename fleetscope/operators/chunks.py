@@ -10,7 +10,10 @@ chunk, so for them the plan is the usual window.
 
 Hot keys are found with one aggregate over the key. A key is hot when it holds
 more than ``max(target_rows, total / max_hot_keys)`` rows, so there can be at
-most ``max_hot_keys`` of them, and only that bounded table is broadcast.
+most ``max_hot_keys`` of them, and only that bounded table (with each key's
+approximate quantiles of the order column) is broadcast. Chunk borders follow
+those quantiles, so a burst of rows in a short stretch of a hot key is still
+spread over several chunks.
 
 Replays (rows repeating a ``seq``) are equal in every column, so chunking
 cannot split them. The same aggregate estimates the replays per key; when a
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators.valid import drop_adjacent_replays
@@ -32,6 +35,9 @@ from fleetscope.operators.valid import drop_adjacent_replays
 DEFAULT_TARGET_ROWS = 4_000_000
 # Upper bound on the number of hot keys, hence on the broadcast table.
 MAX_HOT_KEYS = 10_000
+# Quantile boundaries per hot key, and the accuracy of their estimate.
+QUANTILES = 64
+QUANTILE_ACCURACY = 10_000
 # Upper bound on the chunks of a scan over the whole table; their summary is
 # small enough for one task and one broadcast.
 MAX_GLOBAL_CHUNKS = 100_000
@@ -84,14 +90,36 @@ def plan_chunks(df: DataFrame, keys: list[str], order_col: str,
     if not largest or largest <= threshold:
         return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), False)
     # Each hot key holds more than total / max_hot_keys rows, so there are at
-    # most max_hot_keys rows here: a proven bound for the broadcast.
-    hot = stats.filter(F.col("_n") > F.lit(threshold)).select(
-        *keys, "_lo", "_hi", F.ceil(F.col("_n") / F.lit(target)).cast("long").alias("_nc"))
+    # most max_hot_keys rows here, each with QUANTILES - 1 boundaries: a proven
+    # bound for the broadcast.
+    hot = stats.filter(F.col("_n") > F.lit(threshold)).select(*keys, "_lo", "_hi", "_n")
+    grid = [i / QUANTILES for i in range(1, QUANTILES)]
+    bounds = (df.join(F.broadcast(hot.select(*keys)), on=keys, how="left_semi")
+              .groupBy(*keys).agg(F.percentile_approx(order_col, grid, QUANTILE_ACCURACY).alias("_b")))
+    per_bucket = F.ceil(F.col("_n") / F.lit(target * QUANTILES)).cast("long")
+    hot = hot.join(bounds, on=keys).select(*keys, "_lo", "_hi", "_b", per_bucket.alias("_s"))
     joined = df.join(F.broadcast(hot), on=keys, how="left")
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_nc")
-    chunk = F.when(F.col("_lo").isNull(), F.lit(0)).otherwise(
-        F.least(F.col("_nc") - 1, F.floor((F.col(order_col) - F.col("_lo")) / width)))
-    return Chunked(joined.withColumn(CHUNK, chunk.cast("long")).drop("_lo", "_hi", "_nc"), True)
+    return Chunked(joined.withColumn(CHUNK, _chunk_of(F.col(order_col))).drop(
+        "_lo", "_hi", "_b", "_s"), True)
+
+
+def _chunk_of(order: Column) -> Column:
+    """Chunk of a row of a hot key: its quantile bucket, then a uniform part of that bucket.
+
+    ``_b`` holds the key's sorted quantile boundaries; the bucket is the number
+    of boundaries at or below the value, so a burst of rows in a short span
+    still spreads over several buckets. Each bucket is cut into ``_s`` equal
+    ranges, so chunk numbers grow with the order value.
+    """
+    bucket = F.size(F.filter(F.col("_b"), lambda b: b <= order)).cast("long")
+    last = F.lit(QUANTILES - 1)
+    low = F.when(bucket == 0, F.col("_lo")).otherwise(F.element_at(F.col("_b"), bucket.cast("int")))
+    high = F.when(bucket == last, F.col("_hi")).otherwise(
+        F.element_at(F.col("_b"), (bucket + 1).cast("int")) - 1)
+    width = (high - low + F.lit(1)).cast("double") / F.col("_s")
+    part = F.least(F.col("_s") - 1, F.floor((order - low) / width)).cast("long")
+    return (F.when(F.col("_b").isNull(), F.lit(0).cast("long"))
+            .otherwise(bucket * F.col("_s") + part))
 
 
 def chunk_window(keys: list[str], order_cols: list[str]):

@@ -51,3 +51,20 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     wide = spark.range(10).repartition(cores * 2)
     assert spread(wide).rdd.getNumPartitions() == cores * 2
+
+
+def test_a_burst_inside_a_hot_key_is_spread_over_chunks(spark):
+    from fleetscope.operators.chunks import CHUNK, plan_chunks
+    # One vehicle sends a few events over a day and a burst of 2,000 in one minute.
+    day = [(i, "hot", i * 3_600_000) for i in range(24)]
+    burst = [(100 + i, "hot", 12 * 3_600_000 + i * 30) for i in range(2000)]
+    others = [(10_000 + i, f"v{i}", i) for i in range(50)]
+    df = spark.createDataFrame(day + burst + others, "seq long, vehicle_id string, t long")
+    chunked = plan_chunks(df, ["vehicle_id"], "t", target_rows=200)
+    assert chunked.split
+    sizes = [r["count"] for r in chunked.df.filter("vehicle_id = 'hot'").groupBy(CHUNK).count().collect()]
+    assert sum(sizes) == 2024 and max(sizes) <= 400
+    # Chunks follow the order: the largest time of a chunk is below the smallest of the next.
+    spans = sorted((r[CHUNK], r["lo"], r["hi"]) for r in chunked.df.filter("vehicle_id = 'hot'")
+                   .groupBy(CHUNK).agg(F.min("t").alias("lo"), F.max("t").alias("hi")).collect())
+    assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
