@@ -163,7 +163,9 @@ def plan_global_chunks(df: DataFrame, order_col: str, target_rows: int | None =
     """Split a scan over the whole table (no key) into ranges of ``order_col``.
 
     Used for prefix scans in arrival order across all rows, such as the
-    running maximum event time behind a watermark. The number of chunks is
+    running maximum event time behind a watermark. Borders follow approximate
+    quantiles of ``order_col`` (a few numbers, taken into the plan as
+    literals), each quantile range cut uniformly; the number of chunks is
     bounded by ``max_chunks``, so their summary is small enough for one task.
     """
     target = target_rows_for(df, target_rows)
@@ -176,7 +178,11 @@ def plan_global_chunks(df: DataFrame, order_col: str, target_rows: int | None =
     n_chunks = min(max_chunks, max(1, -(-total // target)))
     if n_chunks <= 1 or lo is None or hi == lo:
         return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), False)
-    width = (hi - lo + 1) / n_chunks
-    chunk = F.least(F.lit(n_chunks - 1),
-                    F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))).cast("long")
-    return Chunked(df.withColumn(CHUNK, chunk), True)
+    grid = [i / QUANTILES for i in range(1, QUANTILES)]
+    bounds = df.agg(F.percentile_approx(order_col, grid, QUANTILE_ACCURACY)).first()[0]
+    per_bucket = max(1, -(-n_chunks // QUANTILES))
+    placed = (df.withColumn("_lo", F.lit(lo)).withColumn("_hi", F.lit(hi))
+              .withColumn("_b", F.array(*[F.lit(b) for b in bounds]))
+              .withColumn("_s", F.lit(per_bucket).cast("long")))
+    return Chunked(placed.withColumn(CHUNK, _chunk_of(F.col(order_col))).drop(
+        "_lo", "_hi", "_b", "_s"), True)
