@@ -68,3 +68,14 @@ def test_a_burst_inside_a_hot_key_is_spread_over_chunks(spark):
     spans = sorted((r[CHUNK], r["lo"], r["hi"]) for r in chunked.df.filter("vehicle_id = 'hot'")
                    .groupBy(CHUNK).agg(F.min("t").alias("lo"), F.max("t").alias("hi")).collect())
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_kafka_sink_sends_unkeyed_records_to_their_topic(spark):
+    from fleetscope.sinks.outputs import KafkaTopicSink
+    records = spark.createDataFrame([("events", None, '{"id":"v"}')],
+                                    "topic string, record_key string, value string")
+    by_record = KafkaTopicSink("broker:9092")._records(records)
+    assert by_record.columns == ["key", "value", "topic"]
+    fixed = KafkaTopicSink("broker:9092", topic="rentals")._records(records)
+    assert fixed.columns == ["key", "value"]
+    assert fixed.first().key is None
