@@ -31,7 +31,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """
     edges = land(spark, links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .filter("a != b").distinct(), "component-links")
-    while True:
+    while not edges.isEmpty():
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("neighbour")).union(
             edges.select(F.col("b").alias("node"), F.col("a").alias("neighbour")))
         least = both.groupBy("node").agg(F.min("neighbour").alias("least"))

@@ -8,9 +8,8 @@ divided by the weight of both together; from 0.8 on they count as copies.
 2. Improved consistent weighted sampling draws samples that two documents share
    with a probability equal to their similarity; bands of samples put likely
    copies into common buckets.
-3. In each bucket, members are compared with a few pivots, not with each other.
-   The similarity is a metric, so most pairs are settled by their distance to a
-   pivot; the rest meets further pivots until no pair is open.
+3. In each bucket, members are compared with a few pivots, not with each other,
+   until all are either connected or compared.
 4. Connected documents form a class, named by its smallest id.
 
 Equal texts are one text throughout. Words are separated by white space and
@@ -38,12 +37,12 @@ from fleetscope.llm.storage import land
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
-# Distance up to which documents are copies, with room for rounding.
-COPY_DISTANCE = 1 - SIMILAR + 1e-9
 
-# 20 bands of 5 samples miss a pair of similarity 0.8 once in 2,800 times.
-BANDS = 20
-BAND_SAMPLES = 5
+# 24 bands of 7 samples miss a pair of similarity 0.8 once in 285 times, one of 0.85
+# once in 10,000 times.
+BANDS = 24
+BAND_SAMPLES = 7
+PIVOT_GROWTH = 8
 
 # Document frequencies: two rows of counters, indexed by either half of a shingle's id.
 COUNTERS = 1 << 16
@@ -237,45 +236,40 @@ def verify(pairs: DataFrame, table: DataFrame, frequencies: Broadcast) -> DataFr
             .select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long, similarity double"))
 
 
-def similar_pairs(spark: SparkSession, members: DataFrame, table: DataFrame, frequencies: Broadcast) -> DataFrame:
-    """Links that connect all similar documents which share a bucket.
+def connect(spark: SparkSession, members: DataFrame, table: DataFrame, frequencies: Broadcast) -> DataFrame:
+    """``id, component`` of all documents that are similar to another one in their buckets.
 
-    ``members`` holds ``bucket, doc_id``. Each round compares the members of a
-    bucket with its first few, its pivots, whose own links are then complete.
-    Copies of one pivot are connected through it, and a member is no copy of
-    another if their distances to a pivot differ by more than a copy's. So a copy
-    of a pivot is settled if all others are copies of it too or far enough off.
-    The number of pivots doubles, so a bucket of ``n`` members takes ``log n``
-    rounds at most.
+    ``members`` holds ``bucket, doc_id``. Each round takes a few pivots from each
+    bucket, of different components, and compares them with all members outside
+    their own component; after that nothing is left to learn about a pivot. A
+    bucket is done when its members are connected, as those of a large group of
+    copies are after the first round. The number of pivots grows with each
+    round, so a bucket takes few rounds however many unrelated members it has.
     """
-    links = None
+    links = table.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    linked = components(spark, links)
     pivots = 1
     while True:
-        order = Window.partitionBy("bucket").orderBy("doc_id")
-        first = (members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= pivots)
-                 .select("bucket", F.col("doc_id").alias("pivot")))
-        met = members.join(first, "bucket").filter("pivot < doc_id")
-        compared = land(spark, verify(
-            met.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), table, frequencies),
-            "compared-documents")
-        found = compared.filter(F.col("similarity") >= SIMILAR).select("a", "b")
-        links = found if links is None else links.union(found)
-        # Distance of every other member to each pivot of its bucket.
-        distances = (
-            met.join(first.select("bucket", F.col("pivot").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-            .join(compared, (F.col("doc_id") == F.col("a")) & (F.col("pivot") == F.col("b")))
-            .select("bucket", "doc_id", "pivot", (1 - F.col("similarity")).alias("distance")))
-        strangers = (distances.filter(F.col("distance") > COPY_DISTANCE).groupBy("bucket", "pivot")
-                     .agg(F.min("distance").alias("stranger")))
-        settled = F.col("stranger").isNull() | (F.col("distance") < F.col("stranger") - COPY_DISTANCE)
-        members = (distances.join(strangers, ["bucket", "pivot"], "left")
-                   .groupBy("bucket", "doc_id").agg(F.max(settled).alias("settled"))
-                   .filter("not settled").select("bucket", "doc_id"))
-        several = members.groupBy("bucket").count().filter("count > 1").select("bucket")
-        members = land(spark, members.join(several, "bucket"), "open-buckets")
-        if members.isEmpty():
-            return links
-        pivots *= 2
+        named = members.join(linked, F.col("doc_id") == F.col("id"), "left").select(
+            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        several = named.groupBy("bucket").agg(
+            F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
+        named = land(spark, named.join(several.select("bucket"), "bucket"), "open-buckets")
+        if named.isEmpty():
+            return linked
+        order = Window.partitionBy("bucket").orderBy("pivot")
+        chosen = (named.groupBy("bucket", F.col("component").alias("pivot_component"))
+                  .agg(F.min("doc_id").alias("pivot"))
+                  .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= pivots).drop("place"))
+        pairs = (named.join(chosen, "bucket").filter("component != pivot_component")
+                 .select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct())
+        found = land(spark, verify(pairs, table, frequencies).filter(F.col("similarity") >= SIMILAR).select("a", "b"),
+                     "similar-documents")
+        links = links.union(found)
+        linked = components(spark, links)
+        members = named.select("bucket", "doc_id").join(
+            chosen.select("bucket", F.col("pivot").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+        pivots *= PIVOT_GROWTH
 
 
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -289,7 +283,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = land(spark, members.join(shared, "bucket"), "document-buckets")
     table = land(spark, shingle_table(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]), "document-shingles")
-    linked = components(spark, similar_pairs(spark, members, table, frequencies))
+    linked = connect(spark, members, table, frequencies)
     classes = (texts.join(linked, F.col("text_id") == F.col("id"), "left")
                .select("text_key", F.coalesce("component", "text_id").alias("class_id")))
     known = (signed.select("doc_id", "text_key").join(classes, "text_key")
