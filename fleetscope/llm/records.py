@@ -148,11 +148,12 @@ class WordEncoder:
 
     A byte-level vocabulary never merges across the boundary between a visible
     character and a space, so texts are cut there and the ids of the pieces
-    are joined. Recent pieces are remembered up to a fixed number.
+    are joined. Pieces are remembered in two generations: when the younger one
+    is full it becomes the older, and only pieces that are still in use move on.
     """
 
     CUT = re.compile(r"(?<=[!-~À-ÿ])(?= )")
-    REMEMBERED = 400_000
+    REMEMBERED = 250_000
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -160,18 +161,27 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def encode(self, piece: str) -> bytes:
+        letters = piece[1:] if piece.startswith(" ") else piece
+        if letters.isascii() and letters.isalpha():
+            # A single word to the vocabulary, which writes a space as "Ġ" and letters as they are.
+            ids = [token.id for token in self.model.tokenize(piece.replace(" ", "Ġ"))]
+        else:
+            ids = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        return np.array(ids, "<u4").tobytes()
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
             pieces = self.CUT.split(text or "")
-            if len(self.known) > self.REMEMBERED:
-                self.known.clear()
-            new = list(set(pieces).difference(self.known))
-            for piece, encoded in zip(
-                    new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[piece] = np.asarray(encoded.ids, dtype="<u4").tobytes()
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype="<u4")
+            if len(self.young) > self.REMEMBERED:
+                self.young, self.old = {}, self.young
+            for piece in set(pieces).difference(self.young):
+                self.young[piece] = self.old.get(piece) or self.encode(piece)
+            yield np.frombuffer(b"".join(map(self.young.__getitem__, pieces)), dtype="<u4")
 
 
 @lru_cache(maxsize=2)
