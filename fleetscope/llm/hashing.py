@@ -19,14 +19,19 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return powers, inverse
 
 
-def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``data[start:end]`` for each pair; equal bytes have equal hashes.
+class Stretches:
+    """Hashes stretches of one text; equal bytes have equal 64-bit hashes.
 
     The bytes times the powers of a base, summed up to each position, give the
     hash of any stretch as one difference.
     """
-    powers, inverse = _powers(max(16, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * powers[:len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * inverse[starts]
-    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+    def __init__(self, data: np.ndarray):
+        powers, self.inverse = _powers(max(16, int(len(data)).bit_length()))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(data * powers[:len(data)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of ``data[start:end]`` for each pair."""
+        hashes = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+        return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -1,7 +1,7 @@
 """Removal of passages that repeat earlier text, found by winnowing over line hashes.
 
 Documents often hold whole paragraphs, and copied passages start in the middle
-of one. So a line here ends at a line break, after punctuation, or after a word
+of one. So a line here ends at a line break, with a sentence, or after a word
 that its own hash selects (one in 16); equal passages are thus cut alike
 wherever they stand.
 
@@ -28,16 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.hashing import stretch_hashes
+from fleetscope.llm.hashing import Stretches
 from fleetscope.llm.storage import land
 
-WINDOW = 4
+WINDOW = 3
 # About 25 words.
 LEAST_BYTES = 150
 CUT_WORDS = 16
 
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
-STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
 def lines(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -48,14 +48,15 @@ def lines(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    selected = stretch_hashes(data, starts, ends) >> np.uint64(40)
+    hashes = Stretches(data)
+    selected = hashes(starts, ends) >> np.uint64(40)
     last = STOPS[data[ends - 1]] | (selected % np.uint64(CUT_WORDS) == 0)
     breaks = np.flatnonzero(data == 10)
     last[np.searchsorted(starts, breaks[breaks > starts[0]]) - 1] = True
     last[-1] = True
     final = np.flatnonzero(last)
     first = np.append(0, final[:-1] + 1)
-    return stretch_hashes(data, starts[first], ends[final]).view(np.int64), starts[first].astype(np.int32)
+    return hashes(starts[first], ends[final]).view(np.int64), starts[first].astype(np.int32)
 
 
 def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

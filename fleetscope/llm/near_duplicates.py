@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.components import components
-from fleetscope.llm.hashing import stretch_hashes
+from fleetscope.llm.hashing import Stretches
 from fleetscope.llm.storage import land
 
 SHINGLE_WORDS = 5
@@ -74,7 +74,7 @@ def shingles(words: bytes) -> np.ndarray:
     ends = np.flatnonzero(data == 32)
     starts = np.append(0, ends[:-1] + 1)
     n = max(1, len(ends) - SHINGLE_WORDS + 1)
-    return np.sort((stretch_hashes(data, starts[:n], ends[-n:]) >> np.uint64(32)).astype(np.uint32))
+    return np.sort((Stretches(data)(starts[:n], ends[-n:]) >> np.uint64(32)).astype(np.uint32))
 
 
 def counters(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
