@@ -115,7 +115,7 @@ def rentals_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetscope.streaming import jobs as streams
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "rentals-feed")
-    streams.run_rentals_feed(vehicle_event_stream(spark, data_dir), out, ckpt)
+    streams.rentals_feed(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
     return streams.read_rentals_feed(spark, out)
 
 

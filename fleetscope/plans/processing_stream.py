@@ -66,7 +66,8 @@ def start_processing_streams(spark: SparkSession, events: DataFrame, sinks: dict
         kind = (F.when(F.col("event_type") == schemas.TRIP_START, F.lit("rentals"))
                 .when(F.col("event_type") == schemas.TRIP_END, F.lit("returns")))
         counted = (events.filter(is_valid() & F.col("provider").isNotNull())
-                   .select("seq", kind.alias("kind"), "provider").filter(F.col("kind").isNotNull()))
+                   .select("seq", kind.alias("kind"), "provider").filter(F.col("kind").isNotNull())
+                   .dropDuplicates(["seq"]))
         out = counted.groupBy("kind", "provider").transformWithStateInPandas(
             RunningCountProcessor(), COUNT_OUTPUT, "Append", "None")
 

@@ -64,8 +64,9 @@ def count_records(counts: DataFrame, label: str) -> DataFrame:
 def point_json(col: str) -> Column:
     return F.when(F.col(col).isNotNull(), F.struct(
         epoch_ms(F.col(f"{col}.time")).alias("date"),
-        F.struct(F.col(f"{col}.location.latitude").alias("latitude"),
-                 F.col(f"{col}.location.longitude").alias("longitude")).alias("location")))
+        F.when(F.col(f"{col}.location").isNotNull(), F.struct(
+            F.col(f"{col}.location.latitude").alias("latitude"),
+            F.col(f"{col}.location.longitude").alias("longitude"))).alias("location")))
 
 
 def trip_records(updates: DataFrame) -> DataFrame:

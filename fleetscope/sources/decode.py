@@ -26,6 +26,9 @@ BAD_EVENT_TIME = "bad_event_time"
 BAD_TYPE = "bad_type"
 BAD_STATE = "bad_state"
 
+# Timestamps count microseconds in 64 bits.
+MAX_EPOCH_MS = (2 ** 63 - 1) // 1000
+
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _WHOLE_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 
@@ -51,9 +54,28 @@ def _string(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def _parsed_payload() -> Column:
+    """The payload as the first element of a JSON array that ends with ``true``.
+
+    The parser stops after the first value of a text. Inside an array, anything
+    that follows the payload breaks the array or adds elements to it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",true]")))
+
+
 def _object_payload() -> Column:
-    """The payload text is a JSON object: it parses, and its first token opens an object."""
-    return F.col("_v").isNotNull() & F.col("payload").rlike(r"^\s*\{")
+    """The payload text is exactly one JSON object."""
+    alone = F.try_variant_get("_v", "$[1]", "boolean") & _field(F.col("_v"), "$[2]").isNull()
+    return F.coalesce(_is_object(F.col("_v"), "$[0]") & alone, F.lit(False))
+
+
+def _fits_timestamp(ms: Column) -> Column:
+    return F.coalesce(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.lit(False))
+
+
+def _timestamp(ms: Column) -> Column:
+    """The time of epoch milliseconds; null if a timestamp cannot hold it."""
+    return F.when(_fits_timestamp(ms), from_epoch_ms(ms))
 
 
 def _typed_fields(parsed: DataFrame, prefix: str, fields: dict[str, str]) -> DataFrame:
@@ -91,18 +113,18 @@ def event_records(messages: DataFrame) -> DataFrame:
     new_state (meaningful when reason is null).
     """
     parsed = spread(messages).select("topic_partition", "record_offset", "record_time", "payload",
-                                     F.try_parse_json(F.col("payload")).alias("_v"))
-    typed = _typed_fields(parsed, "$", EVENT_FIELDS)
+                                     _parsed_payload().alias("_v"))
+    typed = _typed_fields(parsed, "$[0]", EVENT_FIELDS)
     typed = typed.select("*", *[
         c.alias(f"_{a}") for a, c in (
-            ("t_latitude", _json_type(F.col("_v"), "$.location.latitude")),
-            ("x_latitude", F.try_variant_get(F.col("_v"), "$.location.latitude", "double")),
-            ("t_longitude", _json_type(F.col("_v"), "$.location.longitude")),
-            ("x_longitude", F.try_variant_get(F.col("_v"), "$.location.longitude", "double")),
+            ("t_latitude", _json_type(F.col("_v"), "$[0].location.latitude")),
+            ("x_latitude", F.try_variant_get(F.col("_v"), "$[0].location.latitude", "double")),
+            ("t_longitude", _json_type(F.col("_v"), "$[0].location.longitude")),
+            ("x_longitude", F.try_variant_get(F.col("_v"), "$[0].location.longitude", "double")),
             ("is_obj", _object_payload()))])
     typed = evaluate_once(typed.drop("_v"))
     id_ok = (F.col("_t_id") == "STRING") & (F.col("_x_id") != "")
-    time_ok = F.col("_t_eventTime").rlike(_WHOLE_NUMBER_TYPES)
+    time_ok = F.col("_t_eventTime").rlike(_WHOLE_NUMBER_TYPES) & _fits_timestamp(F.col("_x_eventTime"))
     type_ok = (F.col("_t_type") == "STRING") & F.col("_x_type").isin(*schemas.EVENT_TYPES)
     state_ok = (F.col("_t_newState").isNull() | (F.col("_t_newState") == "VOID")
                 | ((F.col("_t_newState") == "STRING")
@@ -117,7 +139,7 @@ def event_records(messages: DataFrame) -> DataFrame:
         "topic_partition", "record_offset", "record_time", "payload",
         reason.alias("reason"),
         F.col("_x_id").alias("vehicle_id"),
-        from_epoch_ms(F.col("_x_eventTime")).alias("event_time"),
+        _timestamp(F.col("_x_eventTime")).alias("event_time"),
         F.col("_x_provider").alias("provider"),
         _location_from("").alias("location"),
         F.col("_x_type").alias("event_type"),
@@ -162,28 +184,28 @@ def decode_parkings(messages: DataFrame) -> DataFrame:
     """
     parsed = evaluate_once(spread(messages).select(
         "topic_partition", "record_offset", "record_time", "payload",
-        F.try_parse_json(F.col("payload")).alias("_v")))
-    records = parsed.filter(_object_payload() & _is_object(F.col("_v"), "$.f1"))
-    typed = _typed_fields(records, "$.f1", PARKING_FIELDS)
+        _parsed_payload().alias("_v")))
+    records = parsed.filter(_object_payload() & _is_object(F.col("_v"), "$[0].f1"))
+    typed = _typed_fields(records, "$[0].f1", PARKING_FIELDS)
     typed = typed.select("*", *[
         c.alias(f"_{a}") for a, c in (
-            ("t_latitude", _json_type(F.col("_v"), "$.f1.location.latitude")),
-            ("x_latitude", F.try_variant_get(F.col("_v"), "$.f1.location.latitude", "double")),
-            ("t_longitude", _json_type(F.col("_v"), "$.f1.location.longitude")),
-            ("x_longitude", F.try_variant_get(F.col("_v"), "$.f1.location.longitude", "double")))])
+            ("t_latitude", _json_type(F.col("_v"), "$[0].f1.location.latitude")),
+            ("x_latitude", F.try_variant_get(F.col("_v"), "$[0].f1.location.latitude", "double")),
+            ("t_longitude", _json_type(F.col("_v"), "$[0].f1.location.longitude")),
+            ("x_longitude", F.try_variant_get(F.col("_v"), "$[0].f1.location.longitude", "double")))])
 
     def number(name: str) -> Column:
         return F.when(_is_number(f"_t_{name}"), F.col(f"_x_{name}"))
 
     return typed.select(
         "topic_partition", "record_offset", "record_time",
-        _string(F.col("_v"), "$.f0").alias("vehicle_id"),
+        _string(F.col("_v"), "$[0].f0").alias("vehicle_id"),
         F.col("_x_provider").alias("provider"),
         _location_from("").alias("location"),
-        from_epoch_ms(number("start")).alias("start_time"),
-        from_epoch_ms(number("end")).alias("end_time"),
+        _timestamp(number("start")).alias("start_time"),
+        _timestamp(number("end")).alias("end_time"),
         (number("resolution") * 1000).cast("long").alias("resolution_ms"),
-        from_epoch_ms(number("scheduledEnd")).alias("scheduled_end"),
+        _timestamp(number("scheduledEnd")).alias("scheduled_end"),
         number("parkingDurationMillis").alias("duration_ms"),
         number("availability").alias("availability"),
     )

@@ -77,9 +77,9 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> Da
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the highest batch id per key: the current value of an updated table."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-            .drop("_rank", BATCH_COLUMN))
+    values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*[c for c in rows.columns if c != BATCH_COLUMN])
 
 
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
@@ -108,9 +108,10 @@ def dead_letter_query(events: DataFrame, path: str, checkpoint: str,
 
 def running_counts(events: DataFrame, out_dir: str, checkpoint: str,
                    trigger: dict | None = None) -> list[StreamingQuery]:
-    """Running rental and return counts per provider, one row per event, in seq order.
+    """Running rental and return counts per provider, one row per event, in arrival order.
 
-    There is no watermark, so late rows are counted as they arrive. Rows
+    There is no watermark, so late rows are counted as they arrive, and every
+    counted seq stays in the state store to tell replays. Rows
     without time or type go to ``<out_dir>/dead_letter``; counts are appended
     to ``<out_dir>/rentals`` and ``<out_dir>/returns`` (read them with
     ``read_running_counts``).
@@ -120,7 +121,8 @@ def running_counts(events: DataFrame, out_dir: str, checkpoint: str,
     ship_library(events.sparkSession)
     use_rocksdb_state(events.sparkSession)
     counted = (events.filter(is_valid() & F.col("provider").isNotNull())
-               .select("seq", kind.alias("kind"), "provider").filter(F.col("kind").isNotNull()))
+               .select("seq", kind.alias("kind"), "provider").filter(F.col("kind").isNotNull())
+               .dropDuplicates(["seq"]))
     out = counted.groupBy("kind", "provider").transformWithStateInPandas(
         RunningCountProcessor(), COUNT_OUTPUT, "Append", "None")
 
@@ -386,74 +388,37 @@ AVAILABILITY_FEED_SCHEMA = ("provider string, availability double, window_start
                             "window_end string")
 
 
-def _count_rows(spark: SparkSession, root: str, schema: str) -> int:
-    return read_batches(spark, root, schema).count()
-
-
-def rentals_feed(events: DataFrame, out_dir: str, checkpoint: str, limit: int = 11,
-                 size: str = "5 minutes", grace: str = "24 hours",
+def rentals_feed(events: DataFrame, out_dir: str, checkpoint: str, size: str = "5 minutes",
                  trigger: dict | None = None) -> StreamingQuery:
-    """Push changes of the rentals table with formatted bounds, up to ``limit`` rows.
+    """Push changes of the rentals table, with formatted window bounds, as rentals arrive.
 
-    Streaming aggregations cannot take a limit, so each micro-batch delivers
-    its changed rows, in window and provider order, only up to what is left of
-    ``limit``, and delivers nothing once it is reached. ``run_rentals_feed``
-    also stops the query then.
+    There is no watermark: a late rental changes its window's row once more.
     """
-    spark = events.sparkSession
-    counted = (events.filter(is_valid()).withWatermark("event_time", grace)
-               .dropDuplicatesWithinWatermark(["seq"])
-               .filter((F.col("event_type") == schemas.TRIP_START) & F.col("provider").isNotNull()))
+    counted = events.filter(
+        is_valid() & (F.col("event_type") == schemas.TRIP_START) & F.col("provider").isNotNull()).dropDuplicates(["seq"])
     changes = (counted.groupBy("provider", F.window("event_time", size).alias("w"))
-               .agg(F.count(F.lit(1)).alias("rentals")))
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        # Every micro-batch is consumed in full, so that the aggregation state
-        # commits, even when nothing of it is delivered.
-        batch.persist()
-        batch.count()
-        left = limit - _count_rows(spark, out_dir, RENTALS_FEED_SCHEMA)
-        if left <= 0:
-            batch.unpersist()
-            return
-        rows = (batch.orderBy(F.col("w.start"), F.col("provider")).limit(left)
-                .select("provider", "rentals",
-                        F.date_format("w.start", FEED_PATTERN).alias("window_start"),
-                        F.date_format("w.end", FEED_PATTERN).alias("window_end")))
-        write_batch(rows, out_dir, batch_id)
-        batch.unpersist()
-
-    return foreach_batch(changes, deliver, checkpoint, "update", trigger)
-
-
-def run_rentals_feed(events: DataFrame, out_dir: str, checkpoint: str, limit: int = 11,
-                     trigger: dict | None = None, poll_seconds: float = 1.0) -> StreamingQuery:
-    """Run the rentals feed until ``limit`` rows were delivered or the input is consumed."""
-    import time
-    spark = events.sparkSession
-    query = rentals_feed(events, out_dir, checkpoint, limit, trigger=trigger)
-    if (trigger or AVAILABLE_NOW).get("availableNow"):
-        query.awaitTermination()
-        return query
-    while query.isActive:
-        if _count_rows(spark, out_dir, RENTALS_FEED_SCHEMA) >= limit:
-            query.stop()
-            break
-        time.sleep(poll_seconds)
-    return query
+               .agg(F.count(F.lit(1)).alias("rentals"))
+               .select("provider", "rentals", F.date_format("w.start", FEED_PATTERN).alias("window_start"),
+                       F.date_format("w.end", FEED_PATTERN).alias("window_end")))
+    return foreach_batch(changes, lambda batch, batch_id: write_batch(batch, out_dir, batch_id),
+                         checkpoint, "update", trigger)
 
 
-def read_rentals_feed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Delivered feed rows in delivery order (batch, then window and provider)."""
-    return read_batches(spark, out_dir, RENTALS_FEED_SCHEMA).orderBy(
-        BATCH_COLUMN, "window_start", "provider").drop(BATCH_COLUMN)
+def read_rentals_feed(spark: SparkSession, out_dir: str, limit: int = 11) -> DataFrame:
+    """The first ``limit`` rows of the rentals table as pushed so far, by window and provider."""
+    table = latest_per_key(read_batches(spark, out_dir, RENTALS_FEED_SCHEMA), ["provider", "window_start"])
+    return table.orderBy("window_start", "provider").limit(limit)
 
 
 def availability_feed(messages: DataFrame, out_dir: str, checkpoint: str,
-                      grace: str = "24 hours", trigger: dict | None = None) -> StreamingQuery:
-    """Push updated hourly availability rows, with formatted bounds, as parking records arrive."""
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Push updated hourly availability rows, with formatted bounds, as parking records arrive.
+
+    There is no watermark: state is one row per provider and hour, and late records count.
+    """
     from fleetscope.operators.parking import availability_from_notes
-    records = (decode_parkings(messages).withWatermark("record_time", grace)
-               .withColumn("duration_ms", F.coalesce("duration_ms", F.lit(0).cast("long"))))
+    records = decode_parkings(messages).withColumn(
+        "duration_ms", F.coalesce("duration_ms", F.lit(0).cast("long")))
     hourly = availability_from_notes(records, "record_time", "duration_ms")
     pushed = hourly.select("provider", "availability",
                            F.date_format("window_start", FEED_PATTERN).alias("window_start"),

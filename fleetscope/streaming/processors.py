@@ -51,30 +51,23 @@ COUNT_OUTPUT = "seq long, kind string, provider string, running_count long"
 
 
 class RunningCountProcessor(StatefulProcessor):
-    """Running count per (kind, provider) in seq order; no watermark, late rows kept.
+    """Running count per (kind, provider) in arrival order; no watermark, late rows kept.
 
-    State: the count so far and the last counted seq. Input arrives in seq
-    order across micro-batches, so a row whose seq is not above the last
-    counted one is a replay and is skipped.
+    State: the count so far. Rows must come without replays. Those of one
+    micro-batch are counted in seq order, after all rows of earlier ones.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("counter", "count long, last_seq long")
+        self.state = handle.getValueState("counter", "count long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         kind, provider = key
-        batch = pd.concat(list(rows), ignore_index=True)
-        count, last_seq = self.state.get() if self.state.exists() else (0, None)
-        seqs = sorted(set(int(s) for s in batch["seq"]))
-        if last_seq is not None:
-            seqs = [s for s in seqs if s > last_seq]
-        if not seqs:
-            return
-        counts = list(range(count + 1, count + 1 + len(seqs)))
-        self.state.update((counts[-1], seqs[-1]))
-        yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "kind": kind,
-                            "provider": provider, "running_count": pd.Series(counts, dtype="int64")})
+        seqs = pd.concat([batch["seq"] for batch in rows], ignore_index=True).sort_values()
+        (count,) = self.state.get() if self.state.exists() else (0,)
+        self.state.update((count + len(seqs),))
+        yield pd.DataFrame({"seq": seqs.to_numpy("int64"), "kind": kind, "provider": provider,
+                            "running_count": range(count + 1, count + 1 + len(seqs))})
 
     def close(self) -> None:
         pass

@@ -10,7 +10,7 @@ from fleetscope.sinks import encode, text
 from fleetscope.sources import decode
 from tests.builders import A, B, at, events
 
-GOOD = '{"id":"v1","eventTime":1704105780000,"provider":"züm","location":{"latitude":50.11,"longitude":8.68},"type":"TRIP_END","newState":"AVAILABLE"}'
+GOOD = '{"id":"v1","eventTime":1704105780000,"provider":"züm","location":{"latitude":47.25,"longitude":11.4},"type":"TRIP_END","newState":"AVAILABLE"}'
 
 
 def _messages(spark, payloads):
@@ -39,7 +39,7 @@ def test_decoder_reasons_in_order(spark):
         None, "null_payload", "not_json", "not_json", "not_json", "missing_id", "missing_id",
         "bad_event_time", "bad_type", "bad_type", "bad_state", None]
     ok = {r.record_offset: r for r in decode.decode_events(_messages(spark, payloads)).collect()}
-    assert ok[0].provider == "züm" and ok[0].location.latitude == 50.11
+    assert ok[0].provider == "züm" and ok[0].location.latitude == 47.25
     assert ok[11].location is None and ok[11].new_state is None
 
 
@@ -97,11 +97,11 @@ def test_text_lines(spark):
                         (2, "v1", None, at(10, 2), schemas.TRIP_END, None, None)])
     lines = {r.seq: r.line for r in text.event_lines(df).collect()}
     assert lines == {1: "Events => At Mon Jan 01 10:01:00 UTC 2024, v1 of züm emits TRIP_START, "
-                        "is now ON_TRIP at (8.6819631,50.1107767)"}
+                        "is now ON_TRIP at (47.25,11.4)"}
     trip_lines = [r.line for r in text.trip_lines(trips.trip_updates(df)).orderBy("seq").collect()]
     assert trip_lines == [
-        "Trips => (v1,Trip of v1 started at Mon Jan 01 10:01:00 UTC 2024 (8.6819631,50.1107767) ongoing)",
-        "Trips => (v1,Trip of v1 started at Mon Jan 01 10:01:00 UTC 2024 (8.6819631,50.1107767) "
+        "Trips => (v1,Trip of v1 started at Mon Jan 01 10:01:00 UTC 2024 (47.25,11.4) ongoing)",
+        "Trips => (v1,Trip of v1 started at Mon Jan 01 10:01:00 UTC 2024 (47.25,11.4) "
         "--> at Mon Jan 01 10:02:00 UTC 2024 null)"]
 
 
@@ -113,9 +113,9 @@ def test_availability_and_parking_lines(spark):
                      "0.11666666666666667")
     lines = sorted(r.line for r in text.parking_lines(parking.parking_updates(df)).collect())
     assert lines == [
-        "Parkings => (v,v of p is parking since Mon Jan 01 10:43:00 UTC 2024 at (8.6819631,50.1107767))",
+        "Parkings => (v,v of p is parking since Mon Jan 01 10:43:00 UTC 2024 at (47.25,11.4))",
         "Parkings => (v,v of p was parked from Mon Jan 01 10:43:00 UTC 2024 until Mon Jan 01 10:50:00 "
-        "UTC 2024, availability = 0.7 at (8.6819631,50.1107767))"]
+        "UTC 2024, availability = 0.7 at (47.25,11.4))"]
 
 
 def test_topic_records_use_lower_case_labels(spark, small_dir):
@@ -136,13 +136,38 @@ def test_text_export_writes_one_line_per_row(spark, tmp_path):
 
 def test_processing_job_writes_labelled_text_without_a_broker(spark, tmp_path):
     from fleetscope.plans.processing_job import file_outputs, run_processing_job
-    from tests.test_counts import pipeline_events
+    from tests.builders import shared_afternoon
     sinks = file_outputs(str(tmp_path / "out"), as_text=True)
-    run_processing_job(spark, pipeline_events(spark), sinks, work_dir=str(tmp_path / "work"))
+    run_processing_job(spark, shared_afternoon(spark), sinks, work_dir=str(tmp_path / "work"))
     rentals = sorted(r.value for r in spark.read.text(sinks["rentals"].path).collect())
-    assert rentals == [f"Rentals => (provider_1,{n})" for n in range(1, 6)]
+    assert rentals == [f"Rentals => (north,{n})" for n in range(1, 5)]
     trip_lines = spark.read.text(sinks["trips"].path).collect()
-    assert len(trip_lines) == 9 and all(r.value.startswith("Trips => (") for r in trip_lines)
+    assert len(trip_lines) == 7 and all(r.value.startswith("Trips => (") for r in trip_lines)
     avail = [r.value for r in spark.read.text(sinks["availability"].path).collect()]
-    assert avail == ["Availability => During 2024-01-01T10:00:00Z and 2024-01-01T11:00:00Z "
-                     "provider_1 provided 0.08333333333333333"]
+    assert avail == ["Availability => During 2024-01-01T14:00:00Z and 2024-01-01T15:00:00Z "
+                     "north provided 0.15"]
+
+
+def test_payloads_must_be_one_object_with_a_possible_time(spark):
+    from fleetscope.sources.decode import decode_parkings, event_records
+
+    good = '{"id": "v", "eventTime": 1704105780000, "type": "LOCATED"}'
+    payloads = [good, f" {good} ", f"{good} xyz", good * 2, f"{good},true", f"{good},{good}", "[1]",
+                good.replace("1704105780000", "9000000000000000000")]
+    schema = "topic_partition int, record_offset long, record_time timestamp, payload string"
+    messages = spark.createDataFrame([(0, i, None, p) for i, p in enumerate(payloads)], schema)
+    reasons = {r.record_offset: r.reason for r in event_records(messages).select("record_offset", "reason").collect()}
+    assert reasons == {0: None, 1: None, 2: "not_json", 3: "not_json", 4: "not_json", 5: "not_json", 6: "not_json",
+                       7: "bad_event_time"}
+    slices = ['{"f0": "v", "f1": {"start": 9000000000000000000}}', '{"f0": "v", "f1": {"start": 0}} x']
+    parkings = spark.createDataFrame([(0, i, None, p) for i, p in enumerate(slices)], schema)
+    assert [(r.vehicle_id, r.start_time) for r in decode_parkings(parkings).collect()] == [("v", None)]
+
+
+def test_a_missing_location_is_null_wherever_a_trip_has_one(spark):
+    from fleetscope.operators import trips
+    from fleetscope.sinks import encode
+
+    df = events(spark, [(1, "v", "p", at(10, 0), schemas.TRIP_START, None), (2, "v", "p", at(10, 1), schemas.LOCATED, None)])
+    last = encode.trip_records(trips.trip_updates(df)).orderBy("seq").collect()[-1].value
+    assert last.count('"location":null') == last.count('"date"') and '"latitude"' not in last

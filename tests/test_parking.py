@@ -13,7 +13,7 @@ HORIZON = ms_of(at(11, 20))
 
 
 @pytest.mark.parametrize("minutes, resolution, expected", [
-    (0, 15, 15), (59, 30, 60), (16, 15, 30), (16, 120, 120)])
+    (20, 20, 40), (41, 6, 42), (7, 10, 10), (299, 180, 360), (-1, 10, 0)])
 def test_next_grid_boundary(spark, minutes, resolution, expected):
     got = spark.range(1).select(next_grid_boundary(F.lit(minutes * MIN), resolution * MIN)).first()[0]
     assert got == expected * MIN
@@ -91,14 +91,14 @@ def test_changelog_has_an_open_and_a_closed_row(spark):
 
 
 def test_end_to_end_parking(spark):
-    from tests.test_counts import pipeline_events
-    df = pipeline_events(spark)
-    horizon = ms_of(at(10, 9))
+    from tests.builders import shared_afternoon
+    df = shared_afternoon(spark)
+    horizon = ms_of(at(14, 20))
     slices = parking.parking_slices(df, horizon_ms=horizon)
-    assert slices.filter(F.col("status") == "closed").count() == 3
-    assert parking.parking_updates(df, horizon_ms=horizon).count() == 6
+    assert slices.filter(F.col("status") == "closed").count() == 2
+    assert parking.parking_updates(df, horizon_ms=horizon).count() == 4
     hourly = parking.hourly_availability(df, horizon_ms=horizon).collect()
-    assert [(r.parked_ms, r.availability) for r in hourly] == [(300000, 300000 / 3600000)]
+    assert [(r.parked_ms, r.availability) for r in hourly] == [(540000, 0.15)]
 
 
 def test_closed_slices_stay_inside_one_cell(spark, odd_dir):

@@ -154,3 +154,31 @@ def test_trip_and_count_streams_on_dirty_tables(spark, odd_dir):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     streams.await_all(streams.running_counts(vehicle_event_stream(spark, odd_dir), out, ckpt))
     _same(streams.read_running_counts(spark, out), counts.running_counts_by_kind(ev, "arrival"))
+
+
+def test_counts_and_feeds_do_not_depend_on_how_input_is_cut(spark, small_dir):
+    """Files with interleaved seqs or partitions give what a single file gives."""
+    from fleetscope.sources.tables import parking_messages
+
+    def stream(table, parts, key):
+        folder = tempfile.mkdtemp(prefix="incoming-")
+        for part in range(parts):
+            table.filter(F.pmod(F.hash(key), F.lit(parts)) == part).coalesce(1).write.mode("append").parquet(folder)
+        return read_stream(spark, folder, table.schema, max_files_per_trigger=1)
+
+    events, messages = vehicle_events(spark, small_dir), parking_messages(spark, small_dir)
+    results = []
+    for parts in (1, 4):
+        out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+        streams.await_all(streams.running_counts(stream(events, parts, "seq"), f"{out}/counts", f"{ckpt}/counts"))
+        streams.rentals_feed(stream(events, parts, "seq"), f"{out}/rentals", f"{ckpt}/rentals").awaitTermination()
+        streams.availability_feed(
+            stream(messages, parts, "record_offset"), f"{out}/hours", f"{ckpt}/hours").awaitTermination()
+        counted = streams.read_running_counts(spark, f"{out}/counts")
+        # The order of arrival differs, so each provider's counts are the same but on other events.
+        results.append((counted.select("seq", "provider"), counted.select("kind", "provider", "running_count"),
+                        streams.read_rentals_feed(spark, f"{out}/rentals"),
+                        streams.read_availability_feed(spark, f"{out}/hours").withColumn(
+                            "availability", F.round("availability", 9))))
+    for one, four in zip(*results, strict=True):
+        _same(one, four)

@@ -3,8 +3,7 @@
 from fleetscope import schemas
 from fleetscope.operators import trips
 from fleetscope.operators.sequence import sequenced_events
-from tests.builders import A, B, C, D, at, events
-from tests.test_counts import pipeline_events
+from tests.builders import A, B, C, D, at, events, shared_afternoon
 
 
 def _trips(df):
@@ -62,11 +61,11 @@ def test_located_while_idle_is_unknown(spark):
 
 
 def test_end_to_end_trips(spark):
-    df = pipeline_events(spark)
-    assert trips.trip_updates(df).count() == 9
+    df = shared_afternoon(spark)
+    assert trips.trip_updates(df).count() == 7
     assert trips.trip_errors(df).count() == 0
     got = trips.trips(df).collect()
-    assert sum(1 for t in got if not t.ongoing) == 3 and sum(1 for t in got if t.ongoing) == 2
+    assert sum(1 for t in got if not t.ongoing) == 2 and sum(1 for t in got if t.ongoing) == 2
 
 
 def test_arrival_order_follows_seq(spark):
