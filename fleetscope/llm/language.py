@@ -111,7 +111,7 @@ def identify(spark: SparkSession, pages: DataFrame, docs: DataFrame) -> DataFram
              .withColumn("suffix", F.substring_index("host", ".", -1)))
     domains = sums(hosts, "domain", "suffix")
     suffixes = sums(domains, "suffix")
-    shares = lambda row: np.array(row or [0.0] * len(languages)) + PRIOR_PAGES / len(languages)
+    shares = lambda row: np.array([n or 0.0 for n in row]) + PRIOR_PAGES / len(languages)
     overall = shares(suffixes.agg(F.array(*[F.sum(F.col("by_text")[i]) for i in each])).first()[0])
     overall = F.array(*[F.lit(float(x)) for x in overall / overall.sum()])
     suffixes = suffixes.select("suffix", smoothed(F.col("by_text"), overall).alias("suffix_prior"))
