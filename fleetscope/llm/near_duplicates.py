@@ -8,8 +8,8 @@ divided by the weight of both together; from 0.8 on they count as copies.
 2. Improved consistent weighted sampling draws samples that two documents share
    with a probability equal to their similarity; bands of samples put likely
    copies into common buckets.
-3. In each bucket, members are compared with a few pivots, not with each other,
-   until all are either connected or compared.
+3. In each bucket, all members are compared with a central one. Those that this
+   leaves unconnected are compared with the others, first by their samples.
 4. Connected documents form a class, named by its smallest id.
 
 Equal texts are one text throughout. Words are separated by white space and
@@ -28,7 +28,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.components import components
@@ -42,7 +42,11 @@ SIMILAR = 0.8
 # once in 10,000 times.
 BANDS = 24
 BAND_SAMPLES = 7
-PIVOT_GROWTH = 8
+
+# Share of equal samples from which two documents are compared exactly. A pair of
+# similarity 0.8 falls below it once in 1,500 times.
+LIKELY = 0.7
+BLOCK = 256
 
 # Document frequencies: two rows of counters, indexed by either half of a shingle's id.
 COUNTERS = 1 << 16
@@ -176,26 +180,35 @@ def band_keys(chosen: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketch(chosen: np.ndarray) -> bytes:
+    """One byte of each sample; the share of equal bytes estimates the similarity of two documents."""
+    return ((chosen * np.uint64(0xE7037ED1A0B428DB)) >> np.uint64(56)).astype(np.uint8).tobytes()
+
+
 def signatures(docs: DataFrame, frequencies: Broadcast) -> DataFrame:
-    """``doc_id, text_key, bands`` of each document with words."""
+    """``doc_id, text_key, bands, sketch`` of each document with words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, bands = [], []
+            keys, bands, sketches = [], [], []
             for text in batch["text"]:
                 words = normalize(text.as_py())
                 keys.append(blake2b(words, digest_size=16).digest() if words else None)
                 if words:
                     elements, counts = np.unique(shingles(words), return_counts=True)
-                    bands.append(band_keys(samples(elements, counts * rarity(elements, frequencies.value))))
+                    chosen = samples(elements, counts * rarity(elements, frequencies.value))
+                    bands.append(band_keys(chosen))
+                    sketches.append(sketch(chosen))
                 else:
                     bands.append(None)
+                    sketches.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "bands"])
+                [batch["doc_id"], pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.binary())], ["doc_id", "text_key", "bands", "sketch"])
 
     return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(sign, "doc_id long, text_key binary, bands array<long>").filter("text_key is not null"))
+            .mapInArrow(sign, "doc_id long, text_key binary, bands array<long>, sketch binary")
+            .filter("text_key is not null"))
 
 
 def shingle_table(docs: DataFrame) -> DataFrame:
@@ -236,40 +249,87 @@ def verify(pairs: DataFrame, table: DataFrame, frequencies: Broadcast) -> DataFr
             .select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long, similarity double"))
 
 
-def connect(spark: SparkSession, members: DataFrame, table: DataFrame, frequencies: Broadcast) -> DataFrame:
+def similar_pairs(spark: SparkSession, pairs: DataFrame, table: DataFrame, frequencies: Broadcast) -> DataFrame:
+    """Those rows of ``a, b`` whose documents are similar."""
+    return land(spark, verify(pairs, table, frequencies).filter(F.col("similarity") >= SIMILAR).select("a", "b"),
+                "similar-documents")
+
+
+def ordered(first: str, second: str) -> list[Column]:
+    return [F.greatest(first, second).alias("a"), F.least(first, second).alias("b")]
+
+
+def blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Members of buckets with several components, in blocks of about ``BLOCK`` documents.
+
+    A component that fills blocks of its own has its id in ``whole``. The hash
+    of a document chooses its block, so no task gathers a large bucket.
+    """
+    counts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = F.col("n") >= BLOCK
+    several = counts.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("components"), F.sum(F.when(~split, F.col("n"))).alias("rest")).filter("components > 1")
+    sizes = counts.join(several, "bucket").select(
+        "bucket", "component", F.when(split, F.col("component")).alias("whole"),
+        F.ceil(F.when(split, F.col("n")).otherwise(F.col("rest")) / BLOCK).alias("parts"))
+    return (members.join(sizes, ["bucket", "component"]).join(sketches, "doc_id")
+            .groupBy("bucket", "whole", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+            .agg(F.collect_list(F.struct("doc_id", "component", "sketch")).alias("members"))
+            .withColumn("block", F.xxhash64("whole", "part")))
+
+
+def likely_pairs(blocks: DataFrame) -> DataFrame:
+    """``a, b``: documents of a bucket in different components whose sketches say that they may be similar."""
+
+    def read(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        values = members.values
+        sketch = np.frombuffer(b"".join(values.field("sketch").to_pylist()), np.uint8)
+        return (values.field("doc_id").to_numpy(), values.field("component").to_numpy(),
+                sketch.reshape(-1, BANDS * BAND_SAMPLES))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mine, theirs in zip(batch["members"], batch["others"], strict=True):
+                (a, component_a, sketch_a), (b, component_b, sketch_b) = read(mine), read(theirs)
+                step = max(1, BLOCK // len(b))
+                for start in range(0, len(a), step):
+                    rows = slice(start, start + step)
+                    agree = np.count_nonzero(sketch_a[rows, None] == sketch_b, axis=2)
+                    x, y = np.nonzero((agree >= LIKELY * sketch_a.shape[1])
+                                      & (component_a[rows, None] != component_b))
+                    if len(x):
+                        yield pa.RecordBatch.from_arrays([pa.array(a[rows][x]), pa.array(b[y])], ["a", "b"])
+
+    others = blocks.select("bucket", F.col("whole").alias("other_whole"), F.col("block").alias("other_block"),
+                           F.col("members").alias("others"))
+    met = blocks.join(others, "bucket").filter(
+        "block <= other_block and (whole is null or other_whole is null or whole != other_whole)")
+    return met.select("members", "others").mapInArrow(compare, "a long, b long").select(*ordered("a", "b")).distinct()
+
+
+def connect(spark: SparkSession, members: DataFrame, signed: DataFrame, table: DataFrame,
+            frequencies: Broadcast) -> DataFrame:
     """``id, component`` of all documents that are similar to another one in their buckets.
 
-    ``members`` holds ``bucket, doc_id``. Each round takes a few pivots from each
-    bucket, of different components, and compares them with all members outside
-    their own component; after that nothing is left to learn about a pivot. A
-    bucket is done when its members are connected, as those of a large group of
-    copies are after the first round. The number of pivots grows with each
-    round, so a bucket takes few rounds however many unrelated members it has.
+    ``members`` holds ``bucket, doc_id, size``, the last being the bucket's. First
+    all members of a bucket are compared with one of them, which connects most
+    of a large group of copies. The one in the largest buckets is chosen: it
+    stands nearest to the middle of its group. What is still in different
+    components is then compared by sketch, and exactly where the sketches agree.
     """
-    links = table.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    reach = members.groupBy("doc_id").agg(F.sum("size").alias("reach"))
+    pivots = members.join(reach, "doc_id").groupBy("bucket").agg(
+        F.max_by("doc_id", F.struct("reach", "doc_id")).alias("pivot"))
+    others = land(spark, members.join(pivots, "bucket").filter("doc_id != pivot"), "bucket-pivots")
+    links = similar_pairs(spark, others.select(*ordered("doc_id", "pivot")).distinct(), table, frequencies)
     linked = components(spark, links)
-    pivots = 1
-    while True:
-        named = members.join(linked, F.col("doc_id") == F.col("id"), "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        several = named.groupBy("bucket").agg(
-            F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
-        named = land(spark, named.join(several.select("bucket"), "bucket"), "open-buckets")
-        if named.isEmpty():
-            return linked
-        order = Window.partitionBy("bucket").orderBy("pivot")
-        chosen = (named.groupBy("bucket", F.col("component").alias("pivot_component"))
-                  .agg(F.min("doc_id").alias("pivot"))
-                  .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= pivots).drop("place"))
-        pairs = (named.join(chosen, "bucket").filter("component != pivot_component")
-                 .select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct())
-        found = land(spark, verify(pairs, table, frequencies).filter(F.col("similarity") >= SIMILAR).select("a", "b"),
-                     "similar-documents")
-        links = links.union(found)
-        linked = components(spark, links)
-        members = named.select("bucket", "doc_id").join(
-            chosen.select("bucket", F.col("pivot").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        pivots *= PIVOT_GROWTH
+    named = others.filter("size > 2").join(linked, F.col("doc_id") == F.col("id"), "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    apart = land(spark, blocks(named, signed.select("doc_id", "sketch").dropDuplicates(["doc_id"])), "bucket-blocks")
+    more = similar_pairs(spark, likely_pairs(apart), table, frequencies)
+    if more.isEmpty():
+        return linked
+    return components(spark, more.union(linked.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -279,11 +339,11 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("text_id"))
     single = signed.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
     members = single.select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = land(spark, members.join(shared, "bucket"), "document-buckets")
     table = land(spark, shingle_table(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]), "document-shingles")
-    linked = connect(spark, members, table, frequencies)
+    linked = connect(spark, members, signed, table, frequencies)
     classes = (texts.join(linked, F.col("text_id") == F.col("id"), "left")
                .select("text_key", F.coalesce("component", "text_id").alias("class_id")))
     known = (signed.select("doc_id", "text_key").join(classes, "text_key")
