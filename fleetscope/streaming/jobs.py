@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetscope import schemas
+from fleetscope.operators.late_records import on_time_records
 from fleetscope.operators.parking import availability_from_notes
 from fleetscope.operators.valid import is_valid
 from fleetscope.session import ship_library, use_rocksdb_state
@@ -350,28 +351,43 @@ HOURLY_SCHEMA = ("provider string, window_start timestamp, window_end timestamp,
 
 
 def sql_hourly_availability(spark: SparkSession, messages: DataFrame, name: str, table_dir: str,
-                            checkpoint: str, grace: str = "24 hours",
+                            checkpoint: str, grace_hours: int = 24,
                             trigger: dict | None = None) -> StreamingQuery:
     """Maintain a named hourly availability table over a stream of parking records.
 
-    The records become the SQL relation ``parking_stream``; the aggregate is
-    the same SQL as the batch script, run in update mode. The named view shows
-    only the latest row per (provider, hour).
+    Each micro-batch becomes the SQL relation ``parking_stream`` and goes through
+    the same SQL as the batch script; its sums are added to the latest row of
+    their (provider, hour). Records that arrive more than ``grace_hours`` after
+    the end of their hour are left out, however the input is cut into batches.
+    The named view shows the latest row per key and follows every batch.
     """
     from fleetscope.plans.sql_jobs import PARKING_VIEW, drop_relation, sql_text
-    drop_relation(spark, name)
-    decode_parkings(messages).withWatermark("record_time", grace).createOrReplaceTempView(
-        PARKING_VIEW)
-    agg = spark.sql(sql_text("hourly_availability"))
+    keys = ["provider", "window_start"]
+    totals, clock = f"{table_dir}/totals", f"{table_dir}/clock"
+
+    def show() -> None:
+        latest_per_key(read_batches(spark, totals, HOURLY_SCHEMA), keys).createOrReplaceTempView(name)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        session = batch.sparkSession
+        earlier = F.col(BATCH_COLUMN) < batch_id
+        latest = read_batches(session, clock, "latest timestamp").filter(earlier).agg(F.max("latest")).first()[0]
+        decode_parkings(on_time_records(batch, latest, grace_hours)).createOrReplaceTempView(PARKING_VIEW)
+        added = session.sql(sql_text("hourly_availability"))
+        known = latest_per_key(read_batches(session, totals, HOURLY_SCHEMA).filter(earlier), keys)
+        changed = added.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
+        summed = (changed.groupBy(*keys, "window_end")
+                  .agg(F.sum("parked_ms").alias("parked_ms"), F.max("new").alias("new")).filter("new")
+                  .select(*keys, "window_end", "parked_ms", (F.col("parked_ms") / 3_600_000).alias("availability")))
+        write_batch(summed, totals, batch_id)
+        write_batch(batch.agg(F.max("record_time").alias("latest")), clock, batch_id)
+        show()
 
-    query = foreach_batch(agg, deliver, checkpoint, "update", trigger)
+    drop_relation(spark, name)
+    show()
+    query = foreach_batch(messages, deliver, checkpoint, "append", trigger)
     if (trigger or AVAILABLE_NOW).get("availableNow"):
         query.awaitTermination()
-        latest_per_key(read_batches(spark, table_dir, HOURLY_SCHEMA),
-                       ["provider", "window_start"]).createOrReplaceTempView(name)
     return query
 
 
