@@ -40,10 +40,11 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
                   .select(F.col("neighbour").alias("a"), F.col("least").alias("b")).distinct())
         edges = land(spark, star(larger.select(F.col("a").alias("node"), F.col("b").alias("neighbour"))),
                      "component-links")
-        # In a star no id that is linked to a smaller one is itself linked to.
-        centres = edges.select(F.col("b").alias("a")).distinct()
-        repeated = edges.groupBy("a").count().filter("count > 1")
-        if edges.join(centres, "a", "left_semi").isEmpty() and repeated.isEmpty():
+        # In a star each id has one link to a smaller one, or is itself linked to.
+        roles = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            edges.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        loose = roles.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1")
+        if loose.count() == 0:
             break
     return (edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
             .union(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()))
