@@ -180,8 +180,10 @@ def trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead-letter table of events rejected by the trip logic."""
-    return trips.trip_errors(vehicle_events(spark, data_dir))
+    """Dead-letter table of events rejected by the trip logic, written apart from the trips."""
+    table_dir = scratch_path(spark, "trip-errors")
+    trips.trip_errors(vehicle_events(spark, data_dir)).write.parquet(table_dir)
+    return spark.read.parquet(table_dir)
 
 
 def trips_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
