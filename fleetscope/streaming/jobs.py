@@ -147,7 +147,8 @@ WINDOW_COUNT_SCHEMA = "provider string, window_start timestamp, window_end times
 
 def window_counts(events: DataFrame, event_type: str, count_col: str, table_dir: str,
                   checkpoint: str, size: str = "5 minutes",
-                  grace: str = "24 hours", trigger: dict | None = None) -> StreamingQuery:
+                  grace: str = "24 hours", trigger: dict | None = None,
+                  after_batch: Callable[[], None] | None = None) -> StreamingQuery:
     """Counts per provider and tumbling window, updated as rows arrive.
 
     The watermark trails the largest event time seen by ``grace``; rows for
@@ -167,6 +168,8 @@ def window_counts(events: DataFrame, event_type: str, count_col: str, table_dir:
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
+        if after_batch:
+            after_batch()
 
     return foreach_batch(agg, deliver, checkpoint, "update", trigger)
 
@@ -182,15 +185,19 @@ def materialize_window_counts(spark: SparkSession, events: DataFrame, name: str,
     """Maintain a named table of windowed counts: drop it, re-create it, keep it current.
 
     The name is a view over ``table_dir`` that exposes only the latest row per
-    (provider, window). A redeploy passes a new ``table_dir`` and checkpoint,
+    (provider, window), and follows every batch. A redeploy passes a new ``table_dir`` and checkpoint,
     so the table starts again from the stream.
     """
     from fleetscope.plans.sql_jobs import drop_relation
+
+    def show() -> None:
+        read_window_counts(spark, table_dir, count_col).createOrReplaceTempView(name)
+
     drop_relation(spark, name)
-    query = window_counts(events, event_type, count_col, table_dir, checkpoint, trigger=trigger)
+    show()
+    query = window_counts(events, event_type, count_col, table_dir, checkpoint, trigger=trigger, after_batch=show)
     if (trigger or AVAILABLE_NOW).get("availableNow"):
         query.awaitTermination()
-    read_window_counts(spark, table_dir, count_col).createOrReplaceTempView(name)
     return query
 
 
