@@ -146,13 +146,24 @@ def read_sequences(index: DataFrame, folder: str) -> DataFrame:
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    A byte-level vocabulary never merges across the boundary between a visible
-    character and a space, so texts are cut there and the ids of the pieces
-    are joined. Pieces are remembered in two generations: when the younger one
-    is full it becomes the older, and only pieces that are still in use move on.
+    A byte-level vocabulary never merges across the end of a word or of a run of
+    punctuation, nor from a visible character to a space. Texts are cut there and
+    the ids of the pieces are joined. Whatever else a text holds (digits, other
+    scripts, contractions, runs of white space) stays whole up to the next space
+    that follows a visible character. Pieces are remembered in two generations:
+    when the younger one is full it becomes the older, and only pieces that are
+    still in use move on.
     """
 
-    CUT = re.compile(r"(?<=[!-~À-ÿ])(?= )")
+    LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+    WORD = re.compile(rf" ?[{LETTERS}]+")
+    PIECE = re.compile(
+        rf"{WORD.pattern}(?=[!-/:-@[-`{{-~\s]|\Z)"       # a word
+        rf"|[!-&(-/:-@[-`{{-~]+(?=[ \n{LETTERS}]|\Z)"    # punctuation
+        rf"|\n(?=[{LETTERS}])"                          # a single line break
+        r"|.+?(?:(?<=[!-~À-ÿ])(?= )|\Z)", re.DOTALL)   # anything else
+    # Byte-level vocabularies write bytes that are no visible Latin-1 character as U+0100 and onwards.
+    BYTE_NAMES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
     REMEMBERED = 250_000
 
     def __init__(self, tokenizer: str):
@@ -166,17 +177,17 @@ class WordEncoder:
         self.old: dict[str, bytes] = {}
 
     def encode(self, piece: str) -> bytes:
-        letters = piece[1:] if piece.startswith(" ") else piece
-        if letters.isascii() and letters.isalpha():
-            # A single word to the vocabulary, which writes a space as "Ġ" and letters as they are.
-            ids = [token.id for token in self.model.tokenize(piece.replace(" ", "Ġ"))]
+        if self.WORD.fullmatch(piece):
+            # A single word to the vocabulary.
+            name = piece.encode().decode("latin-1").translate(self.BYTE_NAMES)
+            ids = [token.id for token in self.model.tokenize(name)]
         else:
             ids = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
         return np.array(ids, "<u4").tobytes()
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
-            pieces = self.CUT.split(text or "")
+            pieces = self.PIECE.findall(text or "")
             if len(self.young) > self.REMEMBERED:
                 self.young, self.old = {}, self.young
             for piece in set(pieces).difference(self.young):
