@@ -35,13 +35,20 @@ WINDOW = 3
 # About 25 words.
 LEAST_BYTES = 150
 CUT_WORDS = 16
+# The lowest byte of a line's hash is its size, up to this.
+LONG_LINE = np.uint64(255)
+DOCUMENTS_AT_ONCE = 256
 
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
 def lines(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each line, and where each starts; white space belongs to the line before it."""
+    """Hash of each line, and where each starts; white space belongs to the line before it.
+
+    A hash ends with the line's size in bytes with one for white space, so that
+    the size of a run is known without its text.
+    """
     data = np.frombuffer(text, np.uint8)
     space = SPACES[data]
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
@@ -56,7 +63,9 @@ def lines(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     last[-1] = True
     final = np.flatnonzero(last)
     first = np.append(0, final[:-1] + 1)
-    return hashes(starts[first], ends[final]).view(np.int64), starts[first].astype(np.int32)
+    starts, ends = starts[first], ends[final]
+    sizes = np.minimum((ends - starts + 1).astype(np.uint64), LONG_LINE)
+    return (hashes(starts, ends) & ~LONG_LINE | sizes).view(np.int64), starts.astype(np.int32)
 
 
 def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,24 +81,31 @@ def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """``doc_id``, line hashes and starts with the text's length at the end, and fingerprints."""
+    """``doc_id`` and ``hashes``, those of all lines, for each document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                text = text.as_py() or b""
-                hashes, starts = lines(text)
-                rows.append((hashes.tobytes(), np.append(starts, len(text)).astype(np.int32).tobytes(),
-                             *fingerprints(hashes)))
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            kinds = (pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, columns, kinds)],
-                ["doc_id", "hashes", "starts", "prints", "places"])
+            hashes = [lines(text.as_py() or b"")[0].tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(hashes, pa.binary())], ["doc_id", "hashes"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        cut, "doc_id long, hashes binary, starts binary, prints array<long>, places array<long>")
+        cut, "doc_id long, hashes binary")
+
+
+def fingerprint_table(table: DataFrame) -> DataFrame:
+    """``doc_id, print, place`` for each fingerprint in a table of lines."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                part = batch.slice(start, DOCUMENTS_AT_ONCE)
+                prints, places = zip(*(fingerprints(np.frombuffer(x.as_py(), np.int64)) for x in part["hashes"]))
+                rows = np.repeat(np.arange(len(places)), [len(x) for x in places])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(prints)),
+                     pa.array(np.concatenate(places))], ["doc_id", "print", "place"])
+
+    return table.mapInArrow(choose, "doc_id long, print long, place long")
 
 
 def common_run(a: np.ndarray, b: np.ndarray) -> int:
@@ -104,9 +120,8 @@ def common_run(a: np.ndarray, b: np.ndarray) -> int:
     return n
 
 
-def repeated_ranges(own: np.ndarray, starts: np.ndarray, other: np.ndarray,
-                    anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Byte ranges of a text that repeat another one, from pairs of matching positions."""
+def repeated_ranges(own: np.ndarray, other: np.ndarray, anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges of lines of a text that repeat another one, from pairs of matching positions."""
     ranges: list[tuple[int, int]] = []
     covered = 0
     for here, there in sorted(anchors):
@@ -114,10 +129,10 @@ def repeated_ranges(own: np.ndarray, starts: np.ndarray, other: np.ndarray,
             continue
         after = common_run(own[here:], other[there:])
         before = common_run(own[:here][::-1], other[:there][::-1])
-        start, end = int(starts[here - before]), int(starts[here + after])
-        if after > 1 and end - start >= LEAST_BYTES:
+        start, end = here - before, here + after
+        if after > 1 and (own[start:end].view(np.uint64) & LONG_LINE).sum() >= LEAST_BYTES:
             ranges.append((start, end))
-            covered = max(covered, here + after)
+            covered = max(covered, end)
     return ranges
 
 
@@ -127,44 +142,45 @@ def extend(matches: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            read = lambda name, kind: (np.frombuffer(x.as_py(), kind) for x in batch[name])
-            for own, starts, other, anchors in zip(
-                    read("hashes", np.int64), read("starts", np.int32), read("first_hashes", np.int64),
-                    batch["anchors"], strict=True):
+            read = lambda name: (np.frombuffer(x.as_py(), np.int64) for x in batch[name])
+            for own, other, anchors in zip(read("hashes"), read("first_hashes"), batch["anchors"], strict=True):
                 pairs = [(x["place"], x["first_place"]) for x in anchors.as_py()]
-                found.append([{"start": a, "end": b} for a, b in repeated_ranges(own, starts, other, pairs)])
+                found.append([{"start": a, "end": b} for a, b in repeated_ranges(own, other, pairs)])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "ranges"])
 
-    return matches.select("doc_id", "hashes", "starts", "first_hashes", "anchors").mapInArrow(
+    return matches.select("doc_id", "hashes", "first_hashes", "anchors").mapInArrow(
         run, "doc_id long, ranges array<struct<start: long, end: long>>")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id, ranges``: byte ranges of each document that repeat earlier text."""
+    """``doc_id, ranges``: ranges of lines of each document that repeat earlier text."""
     table = land(spark, line_table(docs), "document-lines")
-    prints = table.select("doc_id", F.inline(F.arrays_zip("prints", "places"))).withColumnsRenamed(
-        {"prints": "print", "places": "place"})
+    prints = fingerprint_table(table)
     firsts = (prints.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
               .filter("n > 1").select("print", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
     anchors = (prints.join(firsts, "print").filter("doc_id != first_id or place != first_place")
                .groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("place", "first_place")).alias("anchors")))
-    matches = (anchors.join(table.select("doc_id", "hashes", "starts"), "doc_id")
-               .join(table.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes")), "first_id"))
+    # Both sides name their columns anew, so that Spark shuffles the table once for both.
+    own = table.select(F.col("doc_id").alias("own_id"), F.col("hashes").alias("hashes"))
+    first = table.select(F.col("doc_id").alias("other_id"), F.col("hashes").alias("first_hashes"))
+    matches = (anchors.join(own, F.col("doc_id") == F.col("own_id"))
+               .join(first, F.col("first_id") == F.col("other_id")))
     return (extend(matches).filter(F.size("ranges") > 0)
             .groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 
 def without_ranges(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    """Texts without the given byte ranges, and the number of bytes removed."""
+    """Texts without the given ranges of lines, and the number of bytes removed."""
     kept, removed = [], []
     for text, cuts in zip(texts, ranges, strict=True):
-        if cuts is None:
+        if cuts is None or text is None:
             kept.append(None)
             removed.append(0)
             continue
+        starts = np.append(lines(text)[1], len(text))
         parts, at = [], 0
-        for start, end in sorted((x["start"], x["end"]) for x in cuts):
+        for start, end in sorted(starts.take([(x["start"], x["end"]) for x in cuts], mode="clip").tolist()):
             parts.append(text[at:max(at, start)])
             at = max(at, end)
         parts.append(text[at:])
