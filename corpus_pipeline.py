@@ -28,7 +28,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that stand in earlier ones."""
-    return counted(lines.drop_repeats(spark, docs))
+    return counted(lines.drop_repeats(docs))
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,11 +25,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.hashing import Stretches
-from fleetscope.llm.storage import land
 
 WINDOW = 3
 # About 25 words.
@@ -143,26 +142,27 @@ def extend(matches: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             read = lambda name: (np.frombuffer(x.as_py(), np.int64) for x in batch[name])
-            for own, other, anchors in zip(read("hashes"), read("first_hashes"), batch["anchors"], strict=True):
+            for own, other, anchors in zip(read("own_hashes"), read("first_hashes"), batch["anchors"], strict=True):
                 pairs = [(x["place"], x["first_place"]) for x in anchors.as_py()]
                 found.append([{"start": a, "end": b} for a, b in repeated_ranges(own, other, pairs)])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "ranges"])
 
-    return matches.select("doc_id", "hashes", "first_hashes", "anchors").mapInArrow(
+    return matches.select("doc_id", "own_hashes", "first_hashes", "anchors").mapInArrow(
         run, "doc_id long, ranges array<struct<start: long, end: long>>")
 
 
-def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, ranges``: ranges of lines of each document that repeat earlier text."""
-    table = land(spark, line_table(docs), "document-lines")
+    # Cutting lines again for each use takes less than keeping them on disk.
+    table = line_table(docs)
     prints = fingerprint_table(table)
     firsts = (prints.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
               .filter("n > 1").select("print", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
     anchors = (prints.join(firsts, "print").filter("doc_id != first_id or place != first_place")
-               .groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("place", "first_place")).alias("anchors")))
+               .repartition("doc_id").groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("place", "first_place")).alias("anchors")))
     # Both sides name their columns anew, so that Spark shuffles the table once for both.
-    own = table.select(F.col("doc_id").alias("own_id"), F.col("hashes").alias("hashes"))
+    own = table.select(F.col("doc_id").alias("own_id"), F.col("hashes").alias("own_hashes"))
     first = table.select(F.col("doc_id").alias("other_id"), F.col("hashes").alias("first_hashes"))
     matches = (anchors.join(own, F.col("doc_id") == F.col("own_id"))
                .join(first, F.col("first_id") == F.col("other_id")))
@@ -190,9 +190,9 @@ def without_ranges(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"text": kept, "removed": removed})
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """``document``, the row of ``docs`` with later copies of passages deleted, and ``removed`` bytes."""
-    passages = repeated_passages(spark, docs).withColumnRenamed("doc_id", "passage_id")
+    passages = repeated_passages(docs).withColumnRenamed("doc_id", "passage_id")
     document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
     joined = docs.select(document).join(passages, F.col("document.doc_id") == F.col("passage_id"), "left")
     text = F.when(F.col("ranges").isNotNull(), F.col("document.text").cast("binary"))
@@ -201,13 +201,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                     F.col("cut.removed").alias("removed")))
 
 
-def deduplicated_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def deduplicated_texts(docs: DataFrame) -> DataFrame:
     """Each document's text without passages that repeat earlier ones."""
-    return remove_repeats(spark, docs.select("doc_id", "text")).select(
+    return remove_repeats(docs.select("doc_id", "text")).select(
         "document.doc_id", "document.text", F.col("removed").alias("removed_bytes"))
 
 
-def drop_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def drop_repeats(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with shortened texts; those of which nothing is left are dropped."""
-    left = remove_repeats(spark, docs)
+    left = remove_repeats(docs)
     return left.filter("removed = 0 or trim(document.text) != ''").select("document.*")

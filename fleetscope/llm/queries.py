@@ -68,7 +68,7 @@ def copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without passages that stand in earlier text."""
-    return lines.deduplicated_texts(spark, table(spark, data_dir, "documents"))
+    return lines.deduplicated_texts(table(spark, data_dir, "documents"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
