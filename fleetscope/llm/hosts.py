@@ -49,7 +49,7 @@ RULES = (
     Rule("example.org", "/es/", "block"),
     Rule("example.org", "/en/1", "block"),
     Rule("com", "/fr/", "allow"),
-    Rule("com", "/de", "block"),
+    Rule("com", "/de/", "block"),
 )
 
 

@@ -7,14 +7,16 @@ from fleetscope.llm import hosts, language, topk
 
 def test_urls_are_split_and_judged_by_the_longest_rule(spark):
     urls = [None, "no scheme", "http://A.Example.ORG/es/1?q#x", "http://example.org/en/17", "http://example.org/en/2",
-            "https://x.com/fr/", "https://x.com/de", "https://x.com?u=http://y.org/", "http://notorg/", "ftp://u.org"]
+            "https://x.com/fr/", "https://x.com/de", "https://x.com?u=http://y.org/", "http://notorg/", "ftp://u.org",
+            "https://x.com/de/1", "https://x.com/demo"]
     pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
     rows = {r["page_id"]: (r["host"], r["path"], r["rule"]) for r in hosts.judge_pages(spark, pages).collect()}
     assert rows == {
         0: ("", "", None), 1: ("", "", None), 2: ("a.example.org", "/es/1", "example.org/es/"),
         3: ("example.org", "/en/17", "example.org/en/1"), 4: ("example.org", "/en/2", "org/"),
-        5: ("x.com", "/fr/", "com/fr/"), 6: ("x.com", "/de", "com/de"), 7: ("x.com", "", None),
-        8: ("notorg", "/", None), 9: ("u.org", "", None)}
+        5: ("x.com", "/fr/", "com/fr/"), 6: ("x.com", "/de", None), 7: ("x.com", "", None),
+        8: ("notorg", "/", None), 9: ("u.org", "", None),
+        10: ("x.com", "/de/1", "com/de/"), 11: ("x.com", "/demo", None)}
     assert hosts.judge_pages(spark, pages.filter("page_id < 0")).count() == 0
 
 
