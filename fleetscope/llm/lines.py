@@ -1,17 +1,16 @@
-"""Removal of passages that repeat earlier text, found by winnowing over line hashes.
+"""Removal of passages that repeat earlier text.
 
-Documents often hold whole paragraphs, and copied passages start in the middle
-of one. So a line here ends at a line break, with a sentence, or after a word
-that its own hash selects (one in 16); equal passages are thus cut alike
-wherever they stand.
+A passage is a run of whole words of at least ``LEAST_BYTES``. Every word that
+stands in a passage found at an earlier place of the corpus, by document id and
+position, is deleted, whichever documents hold the earlier copies.
 
-1. Every pair of neighbouring lines has a hash. Of any ``WINDOW`` neighbouring
-   hashes the least is a fingerprint, so two texts that share ``WINDOW + 1``
-   lines in a row always share a fingerprint.
-2. Each fingerprint's first place in the corpus, by document id and position, is
-   joined to its later ones.
-3. From there the match is extended both ways over equal lines.
-4. Runs of at least ``LEAST_BYTES`` are deleted from the later place.
+1. Every ``PRINT_WORDS`` neighbouring words have a hash. Of any ``WINDOW``
+   neighbouring hashes the least is a fingerprint, so two texts that share
+   ``PRINT_WORDS + WINDOW - 1`` words in a row always share a fingerprint.
+2. Only around fingerprints that stand in several places, the shortest passage
+   from each word on is hashed.
+3. Of equal passages all but the first are deleted; overlapping ones add up to
+   the whole repeated text, to the word.
 
 The first copy of a passage always stays, be the later ones in other documents
 or in the same one. Null and empty texts stay as they are. Rows that repeat an id
@@ -20,171 +19,139 @@ are taken for the same document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.hashing import Stretches
 
-WINDOW = 3
+PRINT_WORDS = 8
+WINDOW = 24
 # About 25 words.
 LEAST_BYTES = 150
-CUT_WORDS = 16
-# The lowest byte of a line's hash is its size, up to this.
-LONG_LINE = np.uint64(255)
 DOCUMENTS_AT_ONCE = 256
 
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
-STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
-def lines(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each line, and where each starts; white space belongs to the line before it.
+def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts and ends."""
+    spaces = np.ones(len(data) + 2, bool)
+    SPACES.take(data, out=spaces[1:-1], mode="clip")
+    edges = np.flatnonzero(spaces[1:] != spaces[:-1])
+    return edges[::2], edges[1::2]
 
-    A hash ends with the line's size in bytes with one for white space, so that
-    the size of a run is known without its text.
-    """
+
+def sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """``choose``, a minimum or maximum, over each ``size`` neighbouring values."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = choose(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def fingerprints(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's fingerprints, and the word at which each starts."""
     data = np.frombuffer(text, np.uint8)
-    space = SPACES[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
+    starts, ends = words(data)
+    if len(starts) < PRINT_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    hashes = Stretches(data)
-    selected = hashes(starts, ends) >> np.uint64(40)
-    last = STOPS[data[ends - 1]] | (selected % np.uint64(CUT_WORDS) == 0)
-    breaks = np.flatnonzero(data == 10)
-    last[np.searchsorted(starts, breaks[breaks > starts[0]]) - 1] = True
-    last[-1] = True
-    final = np.flatnonzero(last)
-    first = np.append(0, final[:-1] + 1)
-    starts, ends = starts[first], ends[final]
-    sizes = np.minimum((ends - starts + 1).astype(np.uint64), LONG_LINE)
-    return (hashes(starts, ends) & ~LONG_LINE | sizes).view(np.int64), starts.astype(np.int32)
-
-
-def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the window minima over pairs of neighbouring lines."""
-    pairs = hashes[:-1] * np.int64(0x2545F4914F6CDD1D) + hashes[1:]
-    pairs ^= pairs >> np.int64(31)
-    if len(pairs) <= WINDOW:
-        chosen = np.array([pairs.argmin()]) if len(pairs) else np.empty(0, np.int64)
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(pairs, WINDOW)
-        chosen = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    return pairs[chosen], chosen
-
-
-def line_table(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``hashes``, those of all lines, for each document."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [lines(text.as_py() or b"")[0].tobytes() for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(hashes, pa.binary())], ["doc_id", "hashes"])
+    hashes = Stretches(data)(starts[:len(starts) - PRINT_WORDS + 1], ends[PRINT_WORDS - 1:]).view(np.int64)
+    size = min(WINDOW, len(hashes))
+    least = np.full(len(hashes) + size - 1, np.iinfo(np.int64).min)
+    least[size - 1:len(hashes)] = sliding(np.minimum, hashes, size)
+    chosen = np.flatnonzero(hashes == sliding(np.maximum, least, size))
+    return hashes[chosen], chosen.astype(np.int32)
+
+
+def passage_ends(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The last word of the shortest passage from each word on; the number of words where there is none.
+
+    White space after a word counts as one byte of it.
+    """
+    return np.searchsorted(ends, starts + (LEAST_BYTES - 1))
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        cut, "doc_id long, hashes binary")
 
+def covered(n: int, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Which of ``n`` words stand in any of the given ranges."""
+    change = np.bincount(first, minlength=n + 1) - np.bincount(after, minlength=n + 1)
+    return np.cumsum(change[:n]) > 0
 
-def fingerprint_table(table: DataFrame) -> DataFrame:
-    """``doc_id, print, place`` for each fingerprint in a table of lines."""
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passages_near(text: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the passages that may be repeated, given the repeated fingerprints' places."""
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = words(data)
+    n = len(starts)
+    near = covered(n, np.maximum(places - WINDOW + 1, 0), np.minimum(places + PRINT_WORDS + WINDOW - 1, n))
+    first = np.flatnonzero(near)
+    last = passage_ends(starts[first], ends)
+    far = np.append(0, np.cumsum(~near))
+    whole = last < n
+    whole[whole] = far[last[whole] + 1] == far[first[whole]]
+    first, last = first[whole], last[whole]
+    return Stretches(data)(starts[first], ends[last]).view(np.int64), first.astype(np.int32)
+
+
+def hash_table(docs: DataFrame, hashed: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``doc_id, hash, place`` from rows of ``doc_id``, binary ``text`` and what else ``hashed`` takes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch["text"].is_valid())
             for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 part = batch.slice(start, DOCUMENTS_AT_ONCE)
-                prints, places = zip(*(fingerprints(np.frombuffer(x.as_py(), np.int64)) for x in part["hashes"]))
+                lists = [x.to_numpy(zero_copy_only=False) for x in part.columns[1:]]
+                hashes, places = zip(*map(hashed, *lists))
                 rows = np.repeat(np.arange(len(places)), [len(x) for x in places])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(prints)),
-                     pa.array(np.concatenate(places))], ["doc_id", "print", "place"])
-
-    return table.mapInArrow(choose, "doc_id long, print long, place long")
-
-
-def common_run(a: np.ndarray, b: np.ndarray) -> int:
-    """Number of leading elements in which two arrays agree."""
-    size, done = 16, 0
-    n = min(len(a), len(b))
-    while done < n:
-        different = np.flatnonzero(a[done:done + size][:n - done] != b[done:done + size][:n - done])
-        if len(different):
-            return done + int(different[0])
-        done, size = min(n, done + size), size * 2
-    return n
-
-
-def repeated_ranges(own: np.ndarray, other: np.ndarray, anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ranges of lines of a text that repeat another one, from pairs of matching positions."""
-    ranges: list[tuple[int, int]] = []
-    covered = 0
-    for here, there in sorted(anchors):
-        if here + 1 < covered:
-            continue
-        after = common_run(own[here:], other[there:])
-        before = common_run(own[:here][::-1], other[:there][::-1])
-        start, end = here - before, here + after
-        if after > 1 and (own[start:end].view(np.uint64) & LONG_LINE).sum() >= LEAST_BYTES:
-            ranges.append((start, end))
-            covered = max(covered, end)
-    return ranges
-
+                    [part["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(hashes)),
+                     pa.array(np.concatenate(places))], ["doc_id", "hash", "place"])
 
-def extend(matches: DataFrame) -> DataFrame:
-    """Extend the anchors of each pair of documents; returns ``doc_id, ranges``."""
+    return docs.mapInArrow(run, "doc_id long, hash long, place int")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            read = lambda name: (np.frombuffer(x.as_py(), np.int64) for x in batch[name])
-            for own, other, anchors in zip(read("own_hashes"), read("first_hashes"), batch["anchors"], strict=True):
-                pairs = [(x["place"], x["first_place"]) for x in anchors.as_py()]
-                found.append([{"start": a, "end": b} for a, b in repeated_ranges(own, other, pairs)])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "ranges"])
 
-    return matches.select("doc_id", "own_hashes", "first_hashes", "anchors").mapInArrow(
-        run, "doc_id long, ranges array<struct<start: long, end: long>>")
+def places_by_document(rows: DataFrame) -> DataFrame:
+    """``found_id, places`` from rows of ``doc_id, place``."""
+    return (rows.select(F.col("doc_id").alias("found_id"), "place").repartition("found_id")
+            .groupBy("found_id").agg(F.collect_list("place").alias("places")))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id, ranges``: ranges of lines of each document that repeat earlier text."""
-    # Cutting lines again for each use takes less than keeping them on disk.
-    table = line_table(docs)
-    prints = fingerprint_table(table)
-    firsts = (prints.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-              .filter("n > 1").select("print", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
-    anchors = (prints.join(firsts, "print").filter("doc_id != first_id or place != first_place")
-               .repartition("doc_id").groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("place", "first_place")).alias("anchors")))
-    # Both sides name their columns anew, so that Spark shuffles the table once for both.
-    own = table.select(F.col("doc_id").alias("own_id"), F.col("hashes").alias("own_hashes"))
-    first = table.select(F.col("doc_id").alias("other_id"), F.col("hashes").alias("first_hashes"))
-    matches = (anchors.join(own, F.col("doc_id") == F.col("own_id"))
-               .join(first, F.col("first_id") == F.col("other_id")))
-    return (extend(matches).filter(F.size("ranges") > 0)
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
-
-
-def without_ranges(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    """Texts without the given ranges of lines, and the number of bytes removed."""
+    """``found_id, places``: the words of each document at which a passage starts that stands earlier too."""
+    same = Window.partitionBy("hash")
+    prints = hash_table(docs.select("doc_id", F.col("text").cast("binary").alias("text")), fingerprints)
+    near = places_by_document(prints.withColumn("copies", F.count("*").over(same)).filter("copies > 1"))
+    # An outer join, as for the deletion, so that Spark can shuffle the texts once for both.
+    marked = docs.join(near, docs["doc_id"] == near["found_id"], "left").select(
+        docs["doc_id"], F.when(near["places"].isNotNull(), docs["text"].cast("binary")).alias("text"), near["places"])
+    passages = hash_table(marked, passages_near)
+    # Rows with the same id and place have the same rank, so none of them counts as a copy of the other.
+    return places_by_document(
+        passages.withColumn("rank", F.rank().over(same.orderBy("doc_id", "place"))).filter("rank > 1"))
+
+
+def without_passages(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+    """Texts without the passages that start at the given words, and the number of bytes removed."""
     kept, removed = [], []
-    for text, cuts in zip(texts, ranges, strict=True):
-        if cuts is None or text is None:
+    for text, first in zip(texts, places, strict=True):
+        if first is None or text is None:
             kept.append(None)
             removed.append(0)
             continue
-        starts = np.append(lines(text)[1], len(text))
-        parts, at = [], 0
-        for start, end in sorted(starts.take([(x["start"], x["end"]) for x in cuts], mode="clip").tolist()):
-            parts.append(text[at:max(at, start)])
-            at = max(at, end)
-        parts.append(text[at:])
-        short = b"".join(parts)
+        starts, ends = words(np.frombuffer(text, np.uint8))
+        # Rows that repeat an id may differ in length.
+        first = np.asarray(first)[np.asarray(first) < len(starts)]
+        after = np.minimum(passage_ends(starts[first], ends) + 1, len(starts))
+        change = np.flatnonzero(np.diff(covered(len(starts), first, after), prepend=False, append=False))
+        edges = np.append(starts, len(text))[change].tolist()
+        short = b"".join(text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)]))
         kept.append(short.decode())
         removed.append(len(text) - len(short))
     return pd.DataFrame({"text": kept, "removed": removed})
@@ -192,13 +159,14 @@ def without_ranges(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``document``, the row of ``docs`` with later copies of passages deleted, and ``removed`` bytes."""
-    passages = repeated_passages(docs).withColumnRenamed("doc_id", "passage_id")
-    document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
-    joined = docs.select(document).join(passages, F.col("document.doc_id") == F.col("passage_id"), "left")
-    text = F.when(F.col("ranges").isNotNull(), F.col("document.text").cast("binary"))
-    return (joined.withColumn("cut", F.pandas_udf(without_ranges, "text string, removed long")(text, "ranges"))
-            .select(F.col("document").withField("text", F.coalesce("cut.text", "document.text")).alias("document"),
-                    F.col("cut.removed").alias("removed")))
+    found = repeated_passages(docs)
+    text = F.when(found["places"].isNotNull(), docs["text"].cast("binary"))
+    joined = docs.join(found, docs["doc_id"] == found["found_id"], "left").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("document"),
+        F.pandas_udf(without_passages, "text string, removed long")(text, found["places"]).alias("cut"))
+    return joined.select(
+        F.col("document").withField("text", F.coalesce("cut.text", "document.text")).alias("document"),
+        F.col("cut.removed").alias("removed"))
 
 
 def deduplicated_texts(docs: DataFrame) -> DataFrame:
