@@ -7,11 +7,14 @@ position, is deleted, whichever documents hold the earlier copies.
 1. Every ``PRINT_WORDS`` neighbouring words have a hash. Of any ``WINDOW``
    neighbouring hashes the least is a fingerprint, so two texts that share
    ``PRINT_WORDS + WINDOW - 1`` words in a row always share a fingerprint.
-2. Only around fingerprints that stand in several places, the shortest passage
-   from each word on is hashed.
+2. Only around fingerprints that stand in several places, the shortest passages
+   from each word on and up to each word are hashed.
 3. Of equal passages all but the first are deleted; overlapping ones add up to
    the whole repeated text, to the word.
 
+A text that equals an earlier one as a whole is deleted without the second step,
+as each of its passages stands in the earlier one.
+
 The first copy of a passage always stays, be the later ones in other documents
 or in the same one. Null and empty texts stay as they are. Rows that repeat an id
 are taken for the same document.
@@ -34,6 +37,8 @@ WINDOW = 24
 # About 25 words.
 LEAST_BYTES = 150
 DOCUMENTS_AT_ONCE = 256
+# Stands for the whole text where else the place of a word stands.
+WHOLE = -1
 
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
@@ -57,25 +62,34 @@ def sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def fingerprints(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's fingerprints, and the word at which each starts."""
+    """Hashes of a text's fingerprints and of the whole text, and the word at which each starts."""
     data = np.frombuffer(text, np.uint8)
     starts, ends = words(data)
-    if len(starts) < PRINT_WORDS:
+    if not len(starts) or ends[-1] - starts[0] < LEAST_BYTES - 1:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    hashes = Stretches(data)(starts[:len(starts) - PRINT_WORDS + 1], ends[PRINT_WORDS - 1:]).view(np.int64)
+    stretches = Stretches(data)
+    whole = stretches(starts[:1], ends[-1:]).view(np.int64)
+    if len(starts) < PRINT_WORDS:
+        return whole, np.array([WHOLE], np.int32)
+    hashes = stretches(starts[:len(starts) - PRINT_WORDS + 1], ends[PRINT_WORDS - 1:]).view(np.int64)
     size = min(WINDOW, len(hashes))
     least = np.full(len(hashes) + size - 1, np.iinfo(np.int64).min)
     least[size - 1:len(hashes)] = sliding(np.minimum, hashes, size)
     chosen = np.flatnonzero(hashes == sliding(np.maximum, least, size))
-    return hashes[chosen], chosen.astype(np.int32)
+    return np.append(hashes[chosen], whole), np.append(chosen, WHOLE).astype(np.int32)
 
 
-def passage_ends(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def passage_ends(starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The last word of the shortest passage from each word on; the number of words where there is none.
 
     White space after a word counts as one byte of it.
     """
-    return np.searchsorted(ends, starts + (LEAST_BYTES - 1))
+    return np.searchsorted(ends, starts[first] + (LEAST_BYTES - 1))
+
+
+def passage_starts(starts: np.ndarray, ends: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The first word of the shortest passage up to each word, or -1."""
+    return np.searchsorted(starts, ends[last] - (LEAST_BYTES - 1), "right") - 1
 
 
 def covered(n: int, first: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -85,18 +99,28 @@ def covered(n: int, first: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def passages_near(text: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of the passages that may be repeated, given the repeated fingerprints' places."""
+    """Hashes and places of the passages that may be repeated, given the repeated fingerprints' places.
+
+    A place is twice the first word, or twice the last one and 1 for the shortest passage up to it.
+    A whole copy of an earlier text has none, only a row that says so.
+    """
+    if WHOLE in places:
+        return np.zeros(1, np.int64), np.array([WHOLE], np.int32)
     data = np.frombuffer(text, np.uint8)
     starts, ends = words(data)
     n = len(starts)
     near = covered(n, np.maximum(places - WINDOW + 1, 0), np.minimum(places + PRINT_WORDS + WINDOW - 1, n))
-    first = np.flatnonzero(near)
-    last = passage_ends(starts[first], ends)
+    some = np.flatnonzero(near)
+    last, first = passage_ends(starts, ends, some), passage_starts(starts, ends, some)
+    # Most passages are the shortest both from their first word on and up to their last.
+    more = first >= 0
+    more[more] = passage_ends(starts, ends, first[more]) != some[more]
+    places = np.append(2 * some, 2 * some[more] + 1)
+    first, last = np.append(some, first[more]), np.append(last, some[more])
     far = np.append(0, np.cumsum(~near))
     whole = last < n
     whole[whole] = far[last[whole] + 1] == far[first[whole]]
-    first, last = first[whole], last[whole]
-    return Stretches(data)(starts[first], ends[last]).view(np.int64), first.astype(np.int32)
+    return Stretches(data)(starts[first[whole]], ends[last[whole]]).view(np.int64), places[whole].astype(np.int32)
 
 
 def hash_table(docs: DataFrame, hashed: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -124,21 +148,25 @@ def places_by_document(rows: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``found_id, places``: the words of each document at which a passage starts that stands earlier too."""
-    same = Window.partitionBy("hash")
+    """``found_id, places``: places of the passages of each document that stand earlier too, or ``WHOLE``."""
+    # Rows with the same id and place have the same rank, so none of them counts as a copy of the other.
+    order = Window.partitionBy("hash").orderBy("doc_id", "place")
+    whole = F.col("place") == WHOLE
     prints = hash_table(docs.select("doc_id", F.col("text").cast("binary").alias("text")), fingerprints)
-    near = places_by_document(prints.withColumn("copies", F.count("*").over(same)).filter("copies > 1"))
+    copies = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    near = places_by_document(prints.withColumns({"rank": F.rank().over(order), "copies": copies}).filter(
+        F.when(whole, F.col("rank") > 1).otherwise(F.col("copies") > 1)))
     # An outer join, as for the deletion, so that Spark can shuffle the texts once for both.
     marked = docs.join(near, docs["doc_id"] == near["found_id"], "left").select(
         docs["doc_id"], F.when(near["places"].isNotNull(), docs["text"].cast("binary")).alias("text"), near["places"])
-    passages = hash_table(marked, passages_near)
-    # Rows with the same id and place have the same rank, so none of them counts as a copy of the other.
-    return places_by_document(
-        passages.withColumn("rank", F.rank().over(same.orderBy("doc_id", "place"))).filter("rank > 1"))
+    # Whole copies only pass through, so they are spread over all tasks.
+    passages = hash_table(marked, passages_near).withColumn(
+        "hash", F.when(whole, F.xxhash64("doc_id")).otherwise(F.col("hash")))
+    return places_by_document(passages.withColumn("rank", F.rank().over(order)).filter(whole | (F.col("rank") > 1)))
 
 
 def without_passages(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-    """Texts without the passages that start at the given words, and the number of bytes removed."""
+    """Texts without the passages at the given places, and the number of bytes removed."""
     kept, removed = [], []
     for text, first in zip(texts, places, strict=True):
         if first is None or text is None:
@@ -146,10 +174,16 @@ def without_passages(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
             removed.append(0)
             continue
         starts, ends = words(np.frombuffer(text, np.uint8))
-        # Rows that repeat an id may differ in length.
-        first = np.asarray(first)[np.asarray(first) < len(starts)]
-        after = np.minimum(passage_ends(starts[first], ends) + 1, len(starts))
-        change = np.flatnonzero(np.diff(covered(len(starts), first, after), prepend=False, append=False))
+        if WHOLE in first:
+            gone = np.ones(len(starts), bool)
+        else:
+            # Rows that repeat an id may differ in length.
+            at = first[first < 2 * len(starts)]
+            begun, ended = at[at % 2 == 0] // 2, at[at % 2 == 1] // 2
+            gone = covered(
+                len(starts), np.append(begun, np.maximum(passage_starts(starts, ends, ended), 0)),
+                np.append(np.minimum(passage_ends(starts, ends, begun) + 1, len(starts)), ended + 1))
+        change = np.flatnonzero(np.diff(gone, prepend=False, append=False))
         edges = np.append(starts, len(text))[change].tolist()
         short = b"".join(text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)]))
         kept.append(short.decode())
