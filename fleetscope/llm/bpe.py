@@ -16,12 +16,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetscope.functions.columns import evaluate_once
+from fleetscope.llm.slices import SPACE, slices
 
 # How the vocabulary's texts are split into words before merging.
 SPLIT_PATTERN = (
@@ -37,7 +38,7 @@ SAFE_CUT = re.compile(r"[!-~](?= )")
 
 # The split pattern's regex engine overflows its stack on white space of
 # millions of characters; runs this long are handed over as one word.
-LONG_SPACE = re.compile(r"[ \t\n\r]{20000,}")
+LONG_SPACE = re.compile(f"[{SPACE}]{{20000,}}")
 
 
 @lru_cache(maxsize=4)
@@ -73,12 +74,8 @@ def encode_text(encoding, text: str | None) -> bytes:
     ids: list[int] = []
     start = 0
     for run in LONG_SPACE.finditer(text):
-        # White space before a word leaves its last character to that word. A run
-        # next to white space of other kinds stays with the ordinary path.
-        before, after = text[run.start() - 1:run.start()], text[run.end():run.end() + 1]
-        if before.isspace() or after.isspace():
-            continue
-        end = run.end() - 1 if after else run.end()
+        # White space before a word leaves its last character to that word.
+        end = run.end() - 1 if run.end() < len(text) else run.end()
         for part in parts(text[start:run.start()]):
             ids += encoding.encode_ordinary(part)
         ids += encoding._encode_single_piece(text[run.start():end])
@@ -94,38 +91,25 @@ def rank_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(text: Column, ranks: Broadcast) -> Column:
-    """Token ids of ``text`` without special tokens, packed as binary."""
-
-    @F.pandas_udf("binary")
-    def encode_batch(texts: pd.Series) -> pd.Series:
-        encoding = _encoding(ranks.value)
-        return pd.Series([encode_text(encoding, t) for t in texts], dtype=object)
-
-    return encode_batch(text)
-
-
-def decode(ids: Column, ranks: Broadcast) -> Column:
-    """The bytes that packed token ids stand for."""
-
-    @F.pandas_udf("binary")
-    def decode_batch(packed: pd.Series) -> pd.Series:
-        encoding = _encoding(ranks.value)
-        return pd.Series(
-            [encoding.decode_bytes(np.frombuffer(p, dtype="<u4").tolist()) if p else b""
-             for p in packed], dtype=object)
-
-    return decode_batch(ids)
-
-
 def encode_documents(docs: DataFrame, ranks: Broadcast, *others: Column | str) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``decoded`` and any ``others`` for each row of ``docs``.
+    """``doc_id``, any ``others``, ``token_ids`` and ``decoded`` for each row of ``docs``.
 
+    ``token_ids`` are packed as binary, ``decoded`` holds the bytes they stand for.
     Repeated rows are encoded like any other; columns not asked for are left out.
     """
-    encoded = evaluate_once(
-        docs.select("doc_id", encode(F.col("text"), ranks).alias("token_ids"), *others))
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), ranks))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(ranks.value)
+        for part in slices(batches, "text to encode"):
+            packed = [encode_text(encoding, text) for text in part["text to encode"].to_pylist()]
+            decoded = [encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()) for ids in packed]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[1:], pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], names)
+
+    texts = docs.select(F.col("text").alias("text to encode"), "doc_id", *others)
+    schema = StructType(texts.schema.fields[1:]).add("token_ids", "binary").add("decoded", "binary")
+    names = schema.names
+    return texts.mapInArrow(encode, schema)
 
 
 def token_digests(docs: DataFrame, ranks: Broadcast) -> DataFrame:

@@ -9,16 +9,23 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.llm import (
-    bpe, credentials, hosts, language, lines, mixing, near_duplicates, quality, records, topk)
+    alignment, bpe, centroids, credentials, hosts, language, lines, mixing, near_duplicates, pair_tree, quality,
+    records, topk)
 
 VOCABULARY = "byte_bpe_50k"
+PIECE_MODEL = "piece_bpe_32k.model"
 # Ends each document in record files; a special token of the vocabulary would do as well.
 END_ID = 2
 EMBEDDING_SCALE = 256
 NEIGHBOURS = 5
 QUERY_EVERY = 50
+EMBEDDING_SIZE = 64
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
+CLUSTER_SEED = 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -80,3 +87,25 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of each document's token ids and of the text they decode to."""
     return bpe.token_digests(
         table(spark, data_dir, "documents"), bpe.rank_file(spark, tokenizer_file(f"{VOCABULARY}.tiktoken")))
+
+
+def pair_tree_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of each document's token ids, merged by a tree over pair ranks, and of the decoded text."""
+    tokenizer = pair_tree.share_tokenizer(spark, tokenizer_file(f"{VOCABULARY}.json"))
+    return pair_tree.encode_and_decode(table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding and how tight it is."""
+    return centroids.cluster_embeddings(
+        spark, table(spark, data_dir, "embeddings"), EMBEDDING_SIZE, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED, EMBEDDING_SCALE)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document."""
+    tokenizers = alignment.share_tokenizers(
+        spark, tokenizer_file(f"{VOCABULARY}.tiktoken"), tokenizer_file(PIECE_MODEL))
+    return alignment.alignment_digests(spark, table(spark, data_dir, "documents"), tokenizers)

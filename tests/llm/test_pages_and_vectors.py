@@ -1,8 +1,10 @@
 """Operators over web pages and vectors, on rows made up for the tests."""
 
+import hashlib
+
 import numpy as np
 
-from fleetscope.llm import hosts, language, topk
+from fleetscope.llm import centroids, hosts, language, topk
 
 
 def test_urls_are_split_and_judged_by_the_longest_rule(spark):
@@ -57,3 +59,40 @@ def test_search_equals_brute_force(spark, monkeypatch):
         expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)}
     assert {tuple(r) for r in topk.nearest_embeddings(spark, table, 10, 5, 256).collect()} == expected
     assert topk.nearest_embeddings(spark, table.filter("vec_id < 0"), 10, 5, 256).count() == 0
+
+
+def test_clusters_equal_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(centroids, "BLOCK_COLUMNS", 3)
+    monkeypatch.setattr(centroids, "BLOCK_ROWS", 7)
+    random = np.random.default_rng(2)
+    vectors = {i: random.normal(size=8).round(2).tolist() for i in range(200)}
+    vectors |= {i: vectors[0] for i in range(200, 300)}
+    odd = {400: None, 401: [1.0] * 7 + [None], 402: [float("nan")] * 8, 403: [1.0] * 9, 404: []}
+    table = spark.createDataFrame([(i, v, 0) for i, v in (vectors | odd).items()], "vec_id long, embedding array<float>, cluster int")
+    exact = {i: [int(np.floor(float(np.float32(x)) * 256)) for x in v] for i, v in vectors.items()}
+
+    for k in (6, 500):
+        order = sorted(exact, key=lambda i: hashlib.sha256(f"2:{i}".encode()).hexdigest())
+        middle = [exact[i] for i in order[:k]]
+        choose = lambda: {i: min((sum((x - y) ** 2 for x, y in zip(v, c)), n) for n, c in enumerate(middle)) for i, v in exact.items()}
+        for _ in range(5):
+            chosen = choose()
+            for n in range(len(middle)):
+                own = [exact[i] for i, (_, m) in chosen.items() if m == n]
+                middle[n] = [sum(column) // len(own) for column in zip(*own)] or middle[n]
+        expected = {i: (n, d) for i, (d, n) in choose().items()}
+        rows = centroids.cluster_embeddings(spark, table, 8, k, 5, 2, 256).collect()
+        assert {r["vec_id"]: (r["cluster"], r["distance"]) for r in rows} == expected
+        for r in rows:
+            assert r["inertia"] == sum(d for _, d in expected.values())
+            assert r["cluster_inertia"] == sum(d for n, d in expected.values() if n == r["cluster"])
+            assert r["centroid_sha256"] == hashlib.sha256(",".join(map(str, middle[r["cluster"]])).encode()).hexdigest()
+    assert centroids.cluster_embeddings(spark, table.filter("vec_id = 400"), 8, 6, 5, 2, 256).count() == 0
+
+
+def test_distances_beyond_floating_point_are_exact():
+    large = 2 ** 27
+    columns = np.array([[large, -large], [large - 1, 3]], np.int32)
+    middle = np.array([[-large, large], [0, 1]], np.int64)
+    assert centroids.part_of_distances(columns, middle).tolist() == [
+        [sum((int(x) - int(y)) ** 2 for x, y in zip(v, c)) for c in middle] for v in columns]
