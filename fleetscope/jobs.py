@@ -16,7 +16,7 @@ from fleetscope import schemas
 from fleetscope.operators import counts, parking, quality, summaries, trips
 from fleetscope.operators.sequence import ARRIVAL_ORDER, sequenced_events
 from fleetscope.operators.valid import distinct_seq
-from fleetscope.plans import processing_job, sql_jobs, tables
+from fleetscope.plans import processing_job, sql_jobs, tables, topic_job
 from fleetscope.session import scratch_path
 from fleetscope.sinks import encode, text
 from fleetscope.sources import decode
@@ -349,17 +349,14 @@ def vehicle_processing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processing job with some outputs set and the rest discarded.
 
-    Events, rentals, trips and errors go to files; returns, parkings,
-    availability and the dead-letter output are left unset. Returns one row per
+    Events, rentals, trips and errors go to files; returns, parkings, availability
+    and the dead-letter output are left unset and never computed. Returns one row per
     written output with its folder and record count.
     """
-    from fleetscope.sinks.outputs import DiscardSink
     root = scratch_path(spark, "multi-output-job")
     sinks = processing_job.file_outputs(f"{root}/out", ("events", "rentals", "trips", "errors"))
-    for label in ("returns", "parkings", "availability", "dead_letter"):
-        sinks[label] = DiscardSink()
-    processing_job.run_processing_job(spark, vehicle_events(spark, data_dir), sinks,
-                                      work_dir=f"{root}/work")
+    landed = processing_job.land_once(spark, vehicle_events(spark, data_dir), f"{root}/work/events")
+    processing_job.deliver_outputs(spark, landed, sinks, f"{root}/work")
     counted = []
     for label in ("events", "rentals", "trips", "errors"):
         path = sinks[label].path
@@ -372,6 +369,11 @@ def multi_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def event_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processing job fed from the raw event topic; returns what each output received per day."""
+    return topic_job.run_topic_job(spark, event_messages(spark, data_dir), scratch_path(spark, "event-topic-job"))
+
+
 # ---------------------------------------------------------------- streaming jobs
 # Each runs its streaming queries over the landed tables read as streams until
 # they have consumed what is there, then returns what they delivered.

@@ -1,7 +1,7 @@
 """The whole vehicle processing job over a table of events.
 
-One input feeds every output the caller configures; an output without a sink
-is discarded and never computed:
+The input is read once and landed; every output the caller configures is then
+computed from that copy. An output without a sink is never computed:
 
 =============  ==================================================
 events         the input events re-published (skipped when they came from the events topic)
@@ -15,9 +15,10 @@ dead_letter    rows without an event time or type
 =============  ==================================================
 
 Each output is written by its own Spark job into its own folder, committed
-atomically by Spark's file committer. A re-run with the same ``work_dir`` skips
-outputs already complete, so a job stopped half-way resumes without loss and
-ends with the same outputs as an uninterrupted run.
+atomically by Spark's file committer. A re-run with the same ``work_dir`` goes on
+from the events landed there and skips outputs already complete, so a job stopped
+half-way resumes without loss and ends with the same outputs as an uninterrupted
+run. New input needs a new ``work_dir``.
 
 The outputs form three independent chains (the event-level outputs, the trip
 state machine, and parking with availability); their Spark jobs are submitted
@@ -42,6 +43,7 @@ from fleetscope.sinks.outputs import (DiscardSink, JsonLinesTopicSink, LabelledT
 
 OUTPUTS = ("events", "rentals", "returns", "trips", "errors", "parkings", "availability",
            "dead_letter")
+AVAILABILITY_TABLE = "hourly_availability"
 
 
 def file_outputs(root: str, labels=OUTPUTS, as_text: bool = False) -> dict[str, Sink]:
@@ -82,6 +84,14 @@ def _wanted(sinks: dict[str, Sink], label: str) -> bool:
     return sink is not None and not isinstance(sink, DiscardSink) and not sink.done()
 
 
+def land_once(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path`` unless an earlier run has done so, and read them from there."""
+    sink = TableSink(path)
+    if not sink.done():
+        sink.write(rows)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str, Sink],
                        work_dir: str | None = None, events_from_topic: bool = False,
                        resolution_ms: int = schemas.PARKING_RESOLUTION_MS,
@@ -95,10 +105,24 @@ def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str,
     """
     use_utc(spark)
     work_dir = work_dir or scratch_path(spark, "processing-job")
+    landed = land_once(spark, events.select(*schemas.EVENT_COLUMNS), f"{work_dir}/events")
+    deliver_outputs(spark, landed, sinks, work_dir, events_from_topic, resolution_ms, horizon_ms,
+                    keep_availability=True)
+    return spark.read.parquet(f"{work_dir}/{AVAILABILITY_TABLE}").select(
+        "provider", "window_start", "window_end", "parked_ms", F.col("availability").cast("double"))
+
+
+def deliver_outputs(spark: SparkSession, events: DataFrame, sinks: dict[str, Sink], work_dir: str,
+                    events_from_topic: bool = False, resolution_ms: int = schemas.PARKING_RESOLUTION_MS,
+                    horizon_ms: int | None = None, keep_availability: bool = False) -> None:
+    """Compute each output that has a sink, and nothing else.
+
+    ``events`` is read by several outputs, so it should be a landed table.
+    ``keep_availability`` makes the hourly table in ``work_dir`` even without a sink.
+    """
     unknown = set(sinks) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
-    events = events.select(*schemas.EVENT_COLUMNS)
 
     def event_outputs() -> None:
         if _wanted(sinks, "dead_letter"):
@@ -115,37 +139,26 @@ def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str,
         if not (_wanted(sinks, "trips") or _wanted(sinks, "errors")):
             return
         # The state machine feeds two outputs: land it once and read it twice.
-        seq_path = f"{work_dir}/sequenced_events"
-        seq_sink = TableSink(seq_path)
-        if not seq_sink.done():
-            seq_sink.write(sequenced_events(events))
-        seq = spark.read.parquet(seq_path)
+        seq = land_once(spark, sequenced_events(events), f"{work_dir}/sequenced_events")
         if _wanted(sinks, "trips"):
             sinks["trips"].write(render("trips", trips.trip_updates_from(seq), sinks["trips"]))
         if _wanted(sinks, "errors"):
             sinks["errors"].write(render("errors", trips.trip_errors_from(seq), sinks["errors"]))
 
     def parking_outputs() -> None:
+        hourly = keep_availability or _wanted(sinks, "availability")
+        if not (hourly or _wanted(sinks, "parkings")):
+            return
         horizon = horizon_ms if horizon_ms is not None else parking.latest_event_ms(events)
-        slices_path = f"{work_dir}/parking_slices"
-        slices_sink = TableSink(slices_path)
-        if not slices_sink.done():
-            slices_sink.write(parking.parking_slices(events, resolution_ms, horizon))
-        slices = spark.read.parquet(slices_path)
+        slices = land_once(spark, parking.parking_slices(events, resolution_ms, horizon), f"{work_dir}/parking_slices")
         if _wanted(sinks, "parkings"):
             sinks["parkings"].write(render("parkings", parking.updates_from_slices(slices),
                                            sinks["parkings"]))
-        availability_sink = TableSink(availability_path)
-        if not availability_sink.done():
-            availability_sink.write(parking.hourly_availability_from_slices(slices))
-        if _wanted(sinks, "availability"):
-            sinks["availability"].write(render("availability", spark.read.parquet(availability_path),
-                                               sinks["availability"]))
-
-    availability_path = f"{work_dir}/hourly_availability"
+        if hourly:
+            table = land_once(spark, parking.hourly_availability_from_slices(slices), f"{work_dir}/{AVAILABILITY_TABLE}")
+            if _wanted(sinks, "availability"):
+                sinks["availability"].write(render("availability", table, sinks["availability"]))
+
     with ThreadPoolExecutor(max_workers=3) as pool:
         for chain in [pool.submit(f) for f in (event_outputs, trip_outputs, parking_outputs)]:
             chain.result()
-    availability = spark.read.parquet(availability_path)
-    return availability.select("provider", "window_start", "window_end", "parked_ms",
-                               F.col("availability").cast("double"))

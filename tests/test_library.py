@@ -1,6 +1,5 @@
 """Keyed table upserts, the checkpoint root, and plan helpers."""
 
-import re
 
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ def test_each_payload_is_parsed_once(spark):
     for df in (decode.decode_events(messages), decode.quarantine_events(messages),
                decode.decode_parkings(messages)):
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert len(re.findall(r"parseJson\(payload", plan)) == 1
+        assert plan.count("parseJson(") == 1
 
 
 def test_evaluate_once_keeps_rows_and_columns(spark):
