@@ -16,7 +16,7 @@ from fleetscope import schemas
 from fleetscope.operators import counts, parking, quality, summaries, trips
 from fleetscope.operators.sequence import ARRIVAL_ORDER, sequenced_events
 from fleetscope.operators.valid import distinct_seq
-from fleetscope.plans import processing_job, sql_jobs, tables, topic_job
+from fleetscope.plans import event_history, processing_job, sql_jobs, tables, topic_job
 from fleetscope.session import scratch_path
 from fleetscope.sinks import encode, text
 from fleetscope.sources import decode
@@ -150,10 +150,9 @@ def new_state_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trips and states
 
 
-def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Trips per vehicle, upserted by (vehicle_id, trip_no) into a trips table."""
-    table_dir = scratch_path(spark, "trips")
-    return tables.upsert(spark, table_dir, trips.trips(vehicle_events(spark, data_dir)),
+    return tables.upsert(spark, table_dir or scratch_path(spark, "trips"), trips.trips(vehicle_events(spark, data_dir)),
                          ["vehicle_id", "trip_no"])
 
 
@@ -196,10 +195,9 @@ def vehicle_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.vehicle_states(vehicle_events(spark, data_dir))
 
 
-def current_vehicle_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_vehicle_states(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """One row per vehicle with its latest event, state and position, upserted by vehicle."""
-    table_dir = scratch_path(spark, "vehicle-states")
-    return tables.upsert(spark, table_dir,
+    return tables.upsert(spark, table_dir or scratch_path(spark, "vehicle-states"),
                          trips.current_vehicle_states(vehicle_events(spark, data_dir)),
                          ["vehicle_id"])
 
@@ -207,10 +205,9 @@ def current_vehicle_states(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- parking and availability
 
 
-def parking_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def parking_slices(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Parking time cut into 10-minute slices, upserted by slice into a parking table."""
-    table_dir = scratch_path(spark, "parking")
-    return tables.upsert(spark, table_dir, parking.parking_slices(vehicle_events(spark, data_dir)),
+    return tables.upsert(spark, table_dir or scratch_path(spark, "parking"), parking.parking_slices(vehicle_events(spark, data_dir)),
                          ["opened_by_seq", "slice_no"])
 
 
@@ -374,6 +371,12 @@ def event_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_job.run_topic_job(spark, event_messages(spark, data_dir), scratch_path(spark, "event-topic-job"))
 
 
+def event_history_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The history of distinct events, stored by day and updated from the raw event topic."""
+    return event_history.update_history(
+        spark, event_messages(spark, data_dir), table_dir or scratch_path(spark, "event-history"))
+
+
 # ---------------------------------------------------------------- streaming jobs
 # Each runs its streaming queries over the landed tables read as streams until
 # they have consumed what is there, then returns what they delivered.
@@ -418,6 +421,33 @@ def stream_materialized_rentals(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.table("rentals_by_provider")
 
 
+def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table of vehicles on a trip, available and unknown per provider."""
+    from fleetscope.streaming.fleet_status import maintain_fleet_status
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-fleet-status")
+    maintain_fleet_status(spark, vehicle_event_stream(spark, data_dir), "fleet_status", out, ckpt)
+    return spark.table("fleet_status")
+
+
+def stream_trips_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming trip changelog in arrival order, in which late events count too."""
+    from fleetscope.streaming import arrivals
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-trips-arrival")
+    arrivals.trips_as_they_arrive(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return arrivals.read_trip_updates(spark, out)
+
+
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and punctual events per provider and hour, late ones also in an output of their own."""
+    from fleetscope.streaming import arrivals
+    from fleetscope.streaming.sources import vehicle_event_stream
+    out, ckpt = _stream_run(spark, "stream-late-events")
+    arrivals.split_late_events(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return arrivals.lateness_table(spark, out).read()
+
+
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land typed events decoded from the event topic stream; rejects go to quarantine."""
     from fleetscope.streaming import jobs as streams

@@ -11,6 +11,10 @@ upsert skips past, so upserts are safe to retry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
+
+# The folder that Spark gives to rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,3 +56,44 @@ def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[s
     path = f"{table_dir}/v={version}"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+class DayTable:
+    """A table stored by day, in which an update writes only the days it touches.
+
+    Each update is a folder ``v=<n>`` with a subfolder for each of its days; a day is
+    read from the highest complete version that has it. ``schema`` includes a ``day``.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str, schema: StructType):
+        self.spark, self.table_dir, self.schema = spark, table_dir, schema
+
+    def _folders(self) -> dict[str, str]:
+        fs, _ = _fs(self.spark, self.table_dir)
+        found = {}
+        for version, done in _versions(self.spark, self.table_dir):
+            if done:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir}/v={version}")
+                days = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+                found |= {day.removeprefix("day="): f"{self.table_dir}/v={version}/{day}" for day in days}
+        return found
+
+    def read(self, days: list[str] | None = None) -> DataFrame:
+        """The rows of ``days``, or of all."""
+        folders = [path for day, path in self._folders().items() if days is None or day in days]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(StructType([*self.schema.fields, StructField("v", LongType())]))
+                .option("basePath", self.table_dir).parquet(*folders).select(*self.schema.names))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the new contents of their days."""
+        versions = _versions(self.spark, self.table_dir)
+        path = f"{self.table_dir}/v={versions[-1][0] + 1 if versions else 0}"
+        rows.select(*self.schema.names).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+
+    def add(self, rows: DataFrame, keys: list[str]) -> list[str]:
+        """Add the rows whose ``keys`` their days do not hold yet; returns these days."""
+        days = [str(r["day"] or NO_DAY) for r in rows.select("day").distinct().collect()]
+        self.replace(self.read(days).unionByName(rows).dropDuplicates(keys))
+        return days

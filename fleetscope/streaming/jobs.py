@@ -20,15 +20,16 @@ from pyspark.sql.types import StructType
 from fleetscope import schemas
 from fleetscope.operators.late_records import on_time_records
 from fleetscope.operators.parking import availability_from_notes
+from fleetscope.operators.quality import with_prior_max_time
 from fleetscope.operators.valid import is_valid
 from fleetscope.session import ship_library, use_rocksdb_state
 from fleetscope.sources.decode import decode_parkings, event_records
+from fleetscope.streaming.batches import BATCH_COLUMN, KeyedTable, latest_per_key, read_batches, write_batch
 from fleetscope.streaming.processors import (COUNT_OUTPUT, PARKING_OUTPUT, TRIP_OUTPUT,
                                              ParkingProcessor, RunningCountProcessor,
                                              TripProcessor)
 
 AVAILABLE_NOW = {"availableNow": True}
-BATCH_COLUMN = "batch_id"
 STATE_PARTITIONS_CONF = "fleetscope.streaming.statePartitions"
 
 
@@ -55,34 +56,6 @@ def start(writer, spark: SparkSession, trigger: dict | None) -> StreamingQuery:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH_COLUMN}={batch_id}"
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder; a retry overwrites it."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-
-def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """All rows written by ``write_batch`` under ``root``, with their batch id."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    full = StructType(list(schema.fields) + [StructType.fromDDL(f"{BATCH_COLUMN} long").fields[0]])
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
-
-
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest batch id per key: the current value of an updated table."""
-    values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*[c for c in rows.columns if c != BATCH_COLUMN])
-
-
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
     """Start ``df`` with ``fn(batch, batch_id)`` called for every micro-batch.
@@ -143,40 +116,57 @@ def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 WINDOW_COUNT_SCHEMA = "provider string, window_start timestamp, window_end timestamp, {col} long"
+WINDOW_KEYS = ["provider", "window_start"]
 
 
 def window_counts(events: DataFrame, event_type: str, count_col: str, table_dir: str,
-                  checkpoint: str, size: str = "5 minutes",
-                  grace: str = "24 hours", trigger: dict | None = None,
-                  after_batch: Callable[[], None] | None = None) -> StreamingQuery:
+                  checkpoint: str, size: str = "5 minutes", grace_hours: int = 24,
+                  trigger: dict | None = None, after_batch: Callable[[], None] | None = None,
+                  due: str = "window_end") -> StreamingQuery:
     """Counts per provider and tumbling window, updated as rows arrive.
 
-    The watermark trails the largest event time seen by ``grace``; rows for
-    windows that ended before it are not counted, and a window's state is
-    dropped once the watermark passes its end. Every micro-batch appends its
-    updated rows under ``table_dir``; ``read_window_counts`` gives the latest
-    value per key.
+    A row is not counted if it comes more than ``grace_hours`` after ``due`` (the
+    end of its window, or its own ``event_time``), by the latest event time that
+    arrived before it. That holds row by row, however the input is cut into
+    batches. Each batch writes the rows it changed to a table under ``table_dir``;
+    ``read_window_counts`` gives the current ones.
     """
-    counted = (events.filter(is_valid())
-               .withWatermark("event_time", grace)
-               .dropDuplicatesWithinWatermark(["seq"])
-               .filter((F.col("event_type") == event_type) & F.col("provider").isNotNull()))
-    agg = (counted.groupBy("provider", F.window("event_time", size).alias("w"))
-           .agg(F.count(F.lit(1)).alias(count_col))
-           .select("provider", F.col("w.start").alias("window_start"),
-                   F.col("w.end").alias("window_end"), count_col))
+    spark = events.sparkSession
+    table = window_count_table(spark, table_dir, count_col)
+    clock = KeyedTable(spark, f"{table_dir}/clock", "name string, latest_ms long", ["name"])
+    # Replays need telling apart only as long as their row may still count.
+    distinct = (events.filter(is_valid()).select("seq", "event_time", "provider", "event_type")
+                .withWatermark("event_time", f"{grace_hours + 1} hours").dropDuplicatesWithinWatermark(["seq"]))
+    grace_ms = grace_hours * schemas.HOUR_MS
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        batch.persist()
+        earlier = clock.read(before=batch_id).agg(F.max("latest_ms")).first()[0]
+        latest = F.greatest("prior_max_ms", F.lit(earlier).cast("long"))
+        late = latest - F.unix_millis(due) > grace_ms
+        added = (with_prior_max_time(batch)
+                 .filter((F.col("event_type") == event_type) & F.col("provider").isNotNull())
+                 .select("*", F.window("event_time", size).alias("w"))
+                 .select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+                 .filter(~F.coalesce(late, F.lit(False)))
+                 .groupBy(*WINDOW_KEYS, "window_end").agg(F.count("*").alias(count_col)))
+        table.merge(added, batch_id, lambda rows: rows.groupBy(*WINDOW_KEYS, "window_end").agg(
+            F.sum(count_col).alias(count_col)))
+        clock.write(batch.agg(F.greatest(F.max(F.unix_millis("event_time")), F.lit(earlier)).alias("latest_ms"))
+                    .select(F.lit("latest").alias("name"), "latest_ms"), batch_id)
+        batch.unpersist()
         if after_batch:
             after_batch()
 
-    return foreach_batch(agg, deliver, checkpoint, "update", trigger)
+    return foreach_batch(distinct, deliver, checkpoint, "append", trigger)
+
+
+def window_count_table(spark: SparkSession, table_dir: str, count_col: str) -> KeyedTable:
+    return KeyedTable(spark, f"{table_dir}/counts", WINDOW_COUNT_SCHEMA.format(col=count_col), WINDOW_KEYS)
 
 
 def read_window_counts(spark: SparkSession, table_dir: str, count_col: str) -> DataFrame:
-    rows = read_batches(spark, table_dir, WINDOW_COUNT_SCHEMA.format(col=count_col))
-    return latest_per_key(rows, ["provider", "window_start"])
+    return window_count_table(spark, table_dir, count_col).read()
 
 
 def materialize_window_counts(spark: SparkSession, events: DataFrame, name: str, event_type: str,
@@ -185,8 +175,9 @@ def materialize_window_counts(spark: SparkSession, events: DataFrame, name: str,
     """Maintain a named table of windowed counts: drop it, re-create it, keep it current.
 
     The name is a view over ``table_dir`` that exposes only the latest row per
-    (provider, window), and follows every batch. A redeploy passes a new ``table_dir`` and checkpoint,
-    so the table starts again from the stream.
+    (provider, window), and follows every batch. Rows more than 24 hours behind the latest
+    event time are left out. A redeploy passes a new ``table_dir`` and checkpoint, so the
+    table starts again from the stream.
     """
     from fleetscope.plans.sql_jobs import drop_relation
 
@@ -195,7 +186,8 @@ def materialize_window_counts(spark: SparkSession, events: DataFrame, name: str,
 
     drop_relation(spark, name)
     show()
-    query = window_counts(events, event_type, count_col, table_dir, checkpoint, trigger=trigger, after_batch=show)
+    query = window_counts(events, event_type, count_col, table_dir, checkpoint, trigger=trigger, after_batch=show,
+                          due="event_time")
     if (trigger or AVAILABLE_NOW).get("availableNow"):
         query.awaitTermination()
     return query
@@ -369,25 +361,21 @@ def sql_hourly_availability(spark: SparkSession, messages: DataFrame, name: str,
     The named view shows the latest row per key and follows every batch.
     """
     from fleetscope.plans.sql_jobs import PARKING_VIEW, drop_relation, sql_text
-    keys = ["provider", "window_start"]
-    totals, clock = f"{table_dir}/totals", f"{table_dir}/clock"
+    totals = KeyedTable(spark, f"{table_dir}/totals", HOURLY_SCHEMA, WINDOW_KEYS)
+    clock = KeyedTable(spark, f"{table_dir}/clock", "name string, latest timestamp", ["name"])
 
     def show() -> None:
-        latest_per_key(read_batches(spark, totals, HOURLY_SCHEMA), keys).createOrReplaceTempView(name)
+        totals.read().createOrReplaceTempView(name)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        earlier = F.col(BATCH_COLUMN) < batch_id
-        latest = read_batches(session, clock, "latest timestamp").filter(earlier).agg(F.max("latest")).first()[0]
+        latest = clock.read(before=batch_id).agg(F.max("latest")).first()[0]
         decode_parkings(on_time_records(batch, latest, grace_hours)).createOrReplaceTempView(PARKING_VIEW)
-        added = session.sql(sql_text("hourly_availability"))
-        known = latest_per_key(read_batches(session, totals, HOURLY_SCHEMA).filter(earlier), keys)
-        changed = added.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
-        summed = (changed.groupBy(*keys, "window_end")
-                  .agg(F.sum("parked_ms").alias("parked_ms"), F.max("new").alias("new")).filter("new")
-                  .select(*keys, "window_end", "parked_ms", (F.col("parked_ms") / 3_600_000).alias("availability")))
-        write_batch(summed, totals, batch_id)
-        write_batch(batch.agg(F.max("record_time").alias("latest")), clock, batch_id)
+        totals.merge(session.sql(sql_text("hourly_availability")), batch_id, lambda rows: (
+            rows.groupBy(*WINDOW_KEYS, "window_end").agg(F.sum("parked_ms").alias("parked_ms"))
+            .withColumn("availability", F.col("parked_ms") / schemas.HOUR_MS)))
+        clock.write(batch.agg(F.greatest(F.max("record_time"), F.lit(latest).cast("timestamp")).alias("latest"))
+                    .select(F.lit("latest").alias("name"), "latest"), batch_id)
         show()
 
     drop_relation(spark, name)
