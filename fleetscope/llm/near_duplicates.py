@@ -259,7 +259,7 @@ def ordered(first: str, second: str) -> list[Column]:
     return [F.greatest(first, second).alias("a"), F.least(first, second).alias("b")]
 
 
-def blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def blocks(members: DataFrame, signed: DataFrame, table: DataFrame) -> DataFrame:
     """Members of buckets with several components, in blocks of about ``BLOCK`` documents.
 
     A component that fills blocks of its own has its id in ``whole``. The hash
@@ -272,39 +272,78 @@ def blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
     sizes = counts.join(several, "bucket").select(
         "bucket", "component", F.when(split, F.col("component")).alias("whole"),
         F.ceil(F.when(split, F.col("n")).otherwise(F.col("rest")) / BLOCK).alias("parts"))
-    return (members.join(sizes, ["bucket", "component"]).join(sketches, "doc_id")
+    return (members.join(sizes, ["bucket", "component"])
+            .join(signed.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"]), "doc_id").join(table, "doc_id")
             .groupBy("bucket", "whole", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
-            .agg(F.collect_list(F.struct("doc_id", "component", "sketch")).alias("members"))
+            .agg(F.collect_list(F.struct("doc_id", "component", "bands", "sketch", "shingles")).alias("members"))
             .withColumn("block", F.xxhash64("whole", "part")))
 
 
-def likely_pairs(blocks: DataFrame) -> DataFrame:
-    """``a, b``: documents of a bucket in different components whose sketches say that they may be similar."""
+class Block:
+    """Members of one bucket, as arrays."""
 
-    def read(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __init__(self, members: pa.ListScalar):
         values = members.values
-        sketch = np.frombuffer(b"".join(values.field("sketch").to_pylist()), np.uint8)
-        return (values.field("doc_id").to_numpy(), values.field("component").to_numpy(),
-                sketch.reshape(-1, BANDS * BAND_SAMPLES))
+        self.ids = values.field("doc_id").to_numpy()
+        self.components = values.field("component").to_numpy()
+        self.bands = values.field("bands").flatten().to_numpy().reshape(-1, BANDS)
+        self.sketches = np.frombuffer(b"".join(values.field("sketch").to_pylist()), np.uint8).reshape(-1, BANDS * BAND_SAMPLES)
+        self.shingles = values.field("shingles")
+
+    def read(self, i: int) -> np.ndarray:
+        return np.frombuffer(self.shingles[i].as_py(), np.uint32)
+
+
+def likely_pairs(bucket: int, mine: Block, theirs: Block) -> Iterator[tuple[int, int]]:
+    """Places of members whose sketches say that they may be similar, the most alike first.
+
+    Documents that share several buckets meet in that of their first common band.
+    """
+    step = max(1, BLOCK * BLOCK // len(theirs.ids))
+    for start in range(0, len(mine.ids), step):
+        rows = slice(start, start + step)
+        agree = np.count_nonzero(mine.sketches[rows, None] == theirs.sketches, axis=2)
+        x, y = np.nonzero((agree >= LIKELY * mine.sketches.shape[1])
+                          & (mine.components[rows, None] != theirs.components))
+        common = mine.bands[rows][x] == theirs.bands[y]
+        here = mine.bands[rows][x, common.argmax(1)] == bucket
+        x, y = x[here], y[here]
+        for k in np.argsort(-agree[x, y], kind="stable"):
+            yield start + int(x[k]), int(y[k])
+
+
+def new_links(blocks: DataFrame, frequencies: Broadcast) -> DataFrame:
+    """``a, b``: similar documents that connect components of a bucket.
+
+    Blocks are compared two at a time. Once a link has joined two components, no
+    other pair between them is looked at, so there are fewer links than members.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for mine, theirs in zip(batch["members"], batch["others"], strict=True):
-                (a, component_a, sketch_a), (b, component_b, sketch_b) = read(mine), read(theirs)
-                step = max(1, BLOCK // len(b))
-                for start in range(0, len(a), step):
-                    rows = slice(start, start + step)
-                    agree = np.count_nonzero(sketch_a[rows, None] == sketch_b, axis=2)
-                    x, y = np.nonzero((agree >= LIKELY * sketch_a.shape[1])
-                                      & (component_a[rows, None] != component_b))
-                    if len(x):
-                        yield pa.RecordBatch.from_arrays([pa.array(a[rows][x]), pa.array(b[y])], ["a", "b"])
+            for bucket, members, others in zip(batch["bucket"].to_pylist(), batch["members"], batch["others"], strict=True):
+                mine, theirs = Block(members), Block(others)
+                joined: dict[int, int] = {}
+
+                def root(component: int) -> int:
+                    while component in joined:
+                        component = joined[component]
+                    return component
+
+                links = []
+                for x, y in likely_pairs(bucket, mine, theirs):
+                    a, b = root(int(mine.components[x])), root(int(theirs.components[y]))
+                    if a != b and similarity(mine.read(x), theirs.read(y), frequencies.value) >= SIMILAR:
+                        joined[max(a, b)] = min(a, b)
+                        links.append((mine.ids[x], theirs.ids[y]))
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["a", "b"])
 
     others = blocks.select("bucket", F.col("whole").alias("other_whole"), F.col("block").alias("other_block"),
                            F.col("members").alias("others"))
     met = blocks.join(others, "bucket").filter(
         "block <= other_block and (whole is null or other_whole is null or whole != other_whole)")
-    return met.select("members", "others").mapInArrow(compare, "a long, b long").select(*ordered("a", "b")).distinct()
+    return met.select("bucket", "members", "others").mapInArrow(compare, "a long, b long")
 
 
 def connect(spark: SparkSession, members: DataFrame, signed: DataFrame, table: DataFrame,
@@ -325,8 +364,8 @@ def connect(spark: SparkSession, members: DataFrame, signed: DataFrame, table: D
     linked = components(spark, links)
     named = others.filter("size > 2").join(linked, F.col("doc_id") == F.col("id"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    apart = land(spark, blocks(named, signed.select("doc_id", "sketch").dropDuplicates(["doc_id"])), "bucket-blocks")
-    more = similar_pairs(spark, likely_pairs(apart), table, frequencies)
+    apart = land(spark, blocks(named, signed, table), "bucket-blocks")
+    more = land(spark, new_links(apart, frequencies), "bucket-links")
     if more.isEmpty():
         return linked
     return components(spark, more.union(linked.select(F.col("id").alias("a"), F.col("component").alias("b"))))
