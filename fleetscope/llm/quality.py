@@ -75,9 +75,9 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words covered by windows of five words that occur twice or more.
 
-    Windows are compared by a 64-bit hash that gives way to the window's
-    position in its lowest bits. Sorting these numbers puts equal windows side
-    by side, and the positions of repeated windows tell which words they cover.
+    Windows are compared by a 64-bit hash. Sorting hashes with their positions
+    puts equal windows side by side, and the positions of repeated windows tell
+    which words they cover.
     """
     def covered(positions: Column) -> Column:
         # A window adds five words, or those up to the next window if that is nearer.
@@ -86,20 +86,16 @@ def repeated_words(words: Column) -> Column:
             lambda a, p: F.struct((a["n"] + F.least(F.lit(WINDOW), p - a["last"])).alias("n"), p.alias("last")),
             lambda a: a["n"])
 
-    def from_sorted(windows: Column, bits: Column) -> Column:
-        key = lambda x: F.call_function("shiftrightunsigned", x, bits)
+    def from_sorted(windows: Column) -> Column:
         again = lambda x, i: (
-            (i > 0) & (key(F.get(windows, i - 1)) == key(x))
-            | F.coalesce(key(F.get(windows, i + 1)) == key(x), F.lit(False)))
-        position = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
-        return let(F.sort_array(F.transform(F.filter(windows, again), position)), covered)
+            (i > 0) & (F.get(windows, i - 1)["hash"] == x["hash"])
+            | F.coalesce(F.get(windows, i + 1)["hash"] == x["hash"], F.lit(False)))
+        return let(F.sort_array(F.transform(F.filter(windows, again), lambda x: x["place"])), covered)
 
     def from_hashes(hashes: Column) -> Column:
-        bits = F.ceil(F.log2(F.size(hashes) + F.lit(1))).cast("int")
-        tagged = lambda b: F.transform(hashes, lambda h, i: F.call_function(
-            "shiftleft", F.call_function("shiftrightunsigned", h, b), b).bitwiseOR(i.cast("long")))
-        repeats = let(bits, lambda b: let(F.sort_array(tagged(b)), lambda w: from_sorted(w, b)))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(repeats)
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place")))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
+            let(F.sort_array(placed), from_sorted))
 
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
     hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
