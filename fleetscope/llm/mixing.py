@@ -149,22 +149,15 @@ def mixed_words(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .drop("row").orderBy(F.asc_nulls_last("first_position"), "doc_id"))
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The first ``n`` words of a text with the white space between them."""
-    # Cutting before each word leaves its white space with the word before it.
-    pieces = F.split(text, r"(?<=[ \t\n\x0B\f\r])(?=[^ \t\n\x0B\f\r])")
-    blank = F.when(text.rlike(r"^[ \t\n\x0B\f\r]"), 1).otherwise(0)
-    return F.array_join(F.slice(pieces, 1, n.cast("int") + blank), "")
-
-
 def training_order(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in training order, repeated as often as the mix takes them."""
+    """The rows of ``docs`` in training order, repeated as often as the mix takes them.
+
+    The document on which a source's target falls is taken whole if the mix wants
+    half of it or more, else not at all, whichever is nearer to the target.
+    """
     document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
     rows = land(spark, docs.select(F.monotonically_increasing_id().alias("row"), document), "mixed-documents")
     entries = (schedule(measured(
-        rows.select("row", "document.doc_id", "document.source", "document.text"), F.col("row"))).filter("words > 0")
-               .select("row", "size", "words", "position"))
-    text = F.col("document.text")
-    taken = F.when(F.col("words") < F.col("size"), first_words(text, F.col("words"))).otherwise(text)
-    return (rows.join(entries, "row").orderBy("position", "row")
-            .select(F.col("document").withField("text", taken).alias("document")).select("document.*"))
+        rows.select("row", "document.doc_id", "document.source", "document.text"), F.col("row"))).filter("words > 0 and 2 * words >= size")
+               .select("row", "position"))
+    return rows.join(entries, "row").orderBy("position", "row").select("document.*")
