@@ -47,6 +47,7 @@ BAND_SAMPLES = 7
 # similarity 0.8 falls below it once in 1,500 times.
 LIKELY = 0.7
 BLOCK = 256
+ID_SLOTS = 1 << 20
 
 # Document frequencies: two rows of counters, indexed by either half of a shingle's id.
 COUNTERS = 1 << 16
@@ -272,8 +273,14 @@ def blocks(members: DataFrame, signed: DataFrame, table: DataFrame) -> DataFrame
     sizes = counts.join(several, "bucket").select(
         "bucket", "component", F.when(split, F.col("component")).alias("whole"),
         F.ceil(F.when(split, F.col("n")).otherwise(F.col("rest")) / BLOCK).alias("parts"))
-    return (members.join(sizes, ["bucket", "component"])
-            .join(signed.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"]), "doc_id").join(table, "doc_id")
+    wanted = members.join(sizes, ["bucket", "component"])
+    # Most documents are in no such bucket. Leaving them out by a hash of their id, of which
+    # there are at most ID_SLOTS, saves shuffling what is known of them.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
+    slots = wanted.select(slot).distinct()
+    likely = lambda df: df.select("*", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
+    known = likely(signed.select("doc_id", "bands", "sketch")).dropDuplicates(["doc_id"])
+    return (wanted.join(known, "doc_id").join(likely(table), "doc_id")
             .groupBy("bucket", "whole", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
             .agg(F.collect_list(F.struct("doc_id", "component", "bands", "sketch", "shingles")).alias("members"))
             .withColumn("block", F.xxhash64("whole", "part")))
