@@ -256,6 +256,16 @@ def similar_pairs(spark: SparkSession, pairs: DataFrame, table: DataFrame, frequ
                 "similar-documents")
 
 
+def roughly_in(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``doc_id`` stands in ``wanted``, and a few others.
+
+    Ids are compared by a hash of ``ID_SLOTS`` values, few enough to broadcast. That
+    saves shuffling what is known of all other documents for an exact join.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
+    return df.select("*", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
+
+
 def ordered(first: str, second: str) -> list[Column]:
     return [F.greatest(first, second).alias("a"), F.least(first, second).alias("b")]
 
@@ -274,13 +284,8 @@ def blocks(members: DataFrame, signed: DataFrame, table: DataFrame) -> DataFrame
         "bucket", "component", F.when(split, F.col("component")).alias("whole"),
         F.ceil(F.when(split, F.col("n")).otherwise(F.col("rest")) / BLOCK).alias("parts"))
     wanted = members.join(sizes, ["bucket", "component"])
-    # Most documents are in no such bucket. Leaving them out by a hash of their id, of which
-    # there are at most ID_SLOTS, saves shuffling what is known of them.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
-    slots = wanted.select(slot).distinct()
-    likely = lambda df: df.select("*", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
-    known = likely(signed.select("doc_id", "bands", "sketch")).dropDuplicates(["doc_id"])
-    return (wanted.join(known, "doc_id").join(likely(table), "doc_id")
+    known = roughly_in(signed.select("doc_id", "bands", "sketch"), wanted).dropDuplicates(["doc_id"])
+    return (wanted.join(known, "doc_id").join(roughly_in(table, wanted), "doc_id")
             .groupBy("bucket", "whole", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
             .agg(F.collect_list(F.struct("doc_id", "component", "bands", "sketch", "shingles")).alias("members"))
             .withColumn("block", F.xxhash64("whole", "part")))
@@ -387,7 +392,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = single.select("doc_id", F.explode("bands").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = land(spark, members.join(shared, "bucket"), "document-buckets")
-    table = land(spark, shingle_table(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    table = land(spark, roughly_in(shingle_table(docs), members).join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]), "document-shingles")
     linked = connect(spark, members, signed, table, frequencies)
     classes = (texts.join(linked, F.col("text_id") == F.col("id"), "left")
