@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.components import components
 from fleetscope.llm.hashing import Stretches
-from fleetscope.llm.storage import land
+from fleetscope.llm.storage import land, rows_per_batch
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
@@ -47,6 +47,8 @@ BAND_SAMPLES = 7
 # similarity 0.8 falls below it once in 1,500 times.
 LIKELY = 0.7
 BLOCK = 256
+# Pairs of blocks that a worker holds; each block has the shingles of its documents.
+BLOCKS_AT_ONCE = 16
 ID_SLOTS = 1 << 20
 
 # Document frequencies: two rows of counters, indexed by either half of a shingle's id.
@@ -377,7 +379,8 @@ def connect(spark: SparkSession, members: DataFrame, signed: DataFrame, table: D
     named = others.filter("size > 2").join(linked, F.col("doc_id") == F.col("id"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = land(spark, blocks(named, signed, table), "bucket-blocks")
-    more = land(spark, new_links(apart, frequencies), "bucket-links")
+    with rows_per_batch(spark, BLOCKS_AT_ONCE):
+        more = land(spark, new_links(apart, frequencies), "bucket-links")
     if more.isEmpty():
         return linked
     return components(spark, more.union(linked.select(F.col("id").alias("a"), F.col("component").alias("b"))))
