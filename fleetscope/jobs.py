@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
-from fleetscope.operators import counts, parking, quality, summaries, trips
+from fleetscope.operators import counts, delays, distances, parking, quality, stays, summaries, trips, utilization
 from fleetscope.operators.sequence import ARRIVAL_ORDER, sequenced_events
 from fleetscope.operators.valid import distinct_seq
 from fleetscope.plans import event_history, processing_job, sql_jobs, tables, topic_job
@@ -552,3 +552,25 @@ def parking_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_vehicles_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles with at least one event, and their events, per provider and hour."""
     return summaries.active_vehicles_per_hour(vehicle_events(spark, data_dir))
+
+
+def parking_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole parking stays, joined from the published 10-minute slices."""
+    return stays.parking_stays(decode.decode_parkings(parking_messages(spark, data_dir)))
+
+
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of vehicle time on trips rather than parked, per provider and hour."""
+    return utilization.fleet_utilization(vehicle_events(spark, data_dir))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events take to reach the topic, per provider and hour."""
+    counted = scratch_path(spark, "delivery-delays")
+    delays.delay_counts(event_messages(spark, data_dir)).write.parquet(counted)
+    return delays.delays_per_hour(spark.read.parquet(counted))
+
+
+def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance driven on each finished trip, with position jumps kept out."""
+    return distances.trip_distances(vehicle_events(spark, data_dir))

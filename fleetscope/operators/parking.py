@@ -43,12 +43,13 @@ def latest_event_ms(events: DataFrame) -> int | None:
     return valid_events(events).agg(F.max(epoch_ms("event_time"))).first()[0]
 
 
-def parking_starts(events: DataFrame, horizon_ms: int | None = None,
-                   target_rows: int | None = None) -> DataFrame:
-    """Every TRIP_END with the time and type of the vehicle's next start or end.
+def spans_between_controls(events: DataFrame, horizon_ms: int | None = None,
+                           target_rows: int | None = None) -> DataFrame:
+    """Every TRIP_START and TRIP_END with the time and type of the vehicle's next one.
 
     Events after ``horizon_ms`` are ignored. Columns: seq, vehicle_id, provider,
-    location, s_ms, e_ms, next_type (the last two null if there is no next event).
+    location, event_type, s_ms, e_ms, next_type (the last two null if there is
+    no next event).
     """
     ctl = valid_events(events).filter(is_control()).select(
         "seq", "vehicle_id", "provider", "location", "event_type",
@@ -68,11 +69,20 @@ def parking_starts(events: DataFrame, horizon_ms: int | None = None,
                   .withColumn("_next_type", F.when(F.col("_next_t").isNull(), F.col("_follow.event_type"))
                               .otherwise(F.col("_next_type")))
                   .withColumn("_next_t", F.coalesce("_next_t", F.col("_follow.t_ms"))))
-    return linked.filter(is_type(schemas.TRIP_END)).select(
-        "seq", "vehicle_id", "provider", "location", F.col("t_ms").alias("s_ms"),
+    return linked.select(
+        "seq", "vehicle_id", "provider", "location", "event_type", F.col("t_ms").alias("s_ms"),
         F.col("_next_t").alias("e_ms"), F.col("_next_type").alias("next_type"))
 
 
+def parking_starts(events: DataFrame, horizon_ms: int | None = None,
+                   target_rows: int | None = None) -> DataFrame:
+    """Every TRIP_END with the time and type of the vehicle's next start or end.
+
+    Columns: those of ``spans_between_controls`` without event_type.
+    """
+    return spans_between_controls(events, horizon_ms, target_rows).filter(is_type(schemas.TRIP_END)).drop("event_type")
+
+
 def slices_from_starts(starts: DataFrame, horizon_ms: int,
                        resolution_ms: int = R_DEFAULT) -> DataFrame:
     """Cut every parking into grid slices; one row per slice.
