@@ -31,8 +31,10 @@ PATH = r"(?s)^.*?://[^/?#]*([^?#]*)"
 LINK = r"(?i)href\s*=\s*[\"']?(?:https?:)?//([^/?#\"'\s>]+)"
 
 DAMPING = 0.85
-ROUNDS = 12
-# Rounds after which the scores are written and read again, which keeps plans short.
+# Rounds go on until all scores together change by less than this. The change shrinks by the
+# damping factor in every round, so that takes some 40 rounds at most.
+TOLERANCE = 0.001
+# Rounds after which the scores are written, compared with the last ones and read again.
 ROUNDS_AT_ONCE = 4
 # How much a link to the domain above counts against a link in a page.
 FAMILY_WEIGHT = 1.0
@@ -94,18 +96,23 @@ def spread(spark: SparkSession, links: DataFrame, seeds: DataFrame) -> DataFrame
 
     ``links`` holds ``kind, source, target, weight`` and ``seeds`` holds ``kind,
     host, score``; kinds are separate graphs. A host without links passes nothing on.
+    Scores are exact but for a few times ``TOLERANCE``, summed over all hosts.
     """
     out = links.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     parts = land(spark, links.join(out, ["kind", "source"]).select(
         "kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("total")).alias("part")), "host-links")
     start = seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"))
-    scores = seeds
-    for done in range(1, ROUNDS + 1):
-        passed = scores.join(parts, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("score") * F.col("part") * DAMPING).alias("score"))
-        scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if done % ROUNDS_AT_ONCE == 0:
-            scores = land(spark, scores, "host-scores")
+    scores, change = seeds.select("kind", "host", "score"), 1.0
+    while change >= TOLERANCE:
+        last = scores
+        for _ in range(ROUNDS_AT_ONCE):
+            passed = scores.join(parts, ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"), (F.col("score") * F.col("part") * DAMPING).alias("score"))
+            scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = land(spark, scores, "host-scores")
+        differences = scores.union(last.select("kind", "host", -F.col("score"))).groupBy("kind", "host").agg(
+            F.abs(F.sum("score")).alias("difference"))
+        change = differences.agg(F.sum("difference")).first()[0] or 0.0
     return scores
 
 

@@ -30,6 +30,28 @@ def test_hosts_that_link_to_blocked_ones_are_blocked(spark):
     assert verdicts == {0: "block", 1: "block", 2: "allow", 3: "allow"}
 
 
+def test_trust_equals_the_solved_equations(spark):
+    random = np.random.default_rng(3)
+    n = 30
+    weights = random.integers(0, 4, (n, n)) * (random.random((n, n)) < 0.1)
+    weights[range(n - 1), range(1, n)] += 1  # a chain, so that some hosts are far from the seed
+    weights[n - 1] = 0
+    links = spark.createDataFrame([("trust", f"h{i}", f"h{j}", float(weights[i, j])) for i, j in np.argwhere(weights)],
+                                  "kind string, source string, target string, weight double")
+    seeds = spark.createDataFrame([("trust", "h0", 1.0)], "kind string, host string, score double")
+    parts = weights / np.maximum(weights.sum(1, keepdims=True), 1)
+    exact = np.linalg.solve(np.eye(n) - hosts.DAMPING * parts.T, (1 - hosts.DAMPING) * np.eye(n)[0])
+    found = {r["host"]: r["score"] for r in hosts.spread(spark, links, seeds).collect()}
+    assert sum(abs(found.get(f"h{i}", 0) - exact[i]) for i in range(n)) < 3 * hosts.TOLERANCE
+
+
+def test_distrust_reaches_hosts_over_many_links(spark):
+    rows = [(0, "http://h0.com/de/1", "")]
+    rows += [(i, f"http://h{i}.net/", f'<a href="//h{i - 1}.{"net" if i > 1 else "com"}/">x</a>') for i in range(1, 16)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["verdict"] for r in hosts.judge_pages(spark, pages).collect()} == {"block"}
+
+
 def test_hosts_and_markup_decide_where_text_does_not(spark):
     german, english = "der Hund und die Katze sind nicht im Haus ", "the dog and the cat are not in the house "
     docs = spark.createDataFrame([(i, (german, english)[i % 2] * 3, ("de", "en")[i % 2]) for i in range(40)],
