@@ -2,12 +2,13 @@
 
 Patterns find candidate credentials in every text. A value is then judged by
 its spread over the corpus: counted by hash over distinct repositories and
-owners, a value copied by several owners is an example from some manual, while
-one that stays with a single owner looks live.
+owners, a value copied by several owners is an example from some manual, and so
+is one that a single owner has copied into many repositories. One that stays in
+few repositories of a single owner looks live.
 
 Findings of named kinds are always reported. Values of kind ``opaque``, long
 random-looking strings that no named pattern covers, are too common to report
-each, so only those of a single owner are.
+each, so only those that look live are.
 
 Spans count code points, end exclusive. A null text has no findings. A row
 without repository or owner counts as one unnamed repository or owner.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
@@ -41,8 +43,9 @@ OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 # Bits per character from which a string looks random; words stay below.
 RANDOM_BITS = 3.5
-# Owners from which on a value counts as a widely copied example.
+# Owners, or repositories, from which on a value counts as a widely copied example.
 COMMON_OWNERS = 3
+COMMON_REPOSITORIES = 10
 
 FINDINGS = "array<struct<start: int, kind_order: int, kind: string, end: int, value: binary>>"
 
@@ -64,10 +67,11 @@ def find(text: str | None) -> list[tuple]:
             value = match.group(group)
             if len(value) >= least:
                 found.append((match.start(), order, kind, match.end(), value))
-    covered = [(start, end) for start, _, _, end, _ in found]
+    starts, ends = sorted(row[0] for row in found), sorted(row[3] for row in found)
     for match in OPAQUE.finditer(text):
         start, end = match.span()
-        if looks_random(match.group()) and not any(a < end and start < b for a, b in covered):
+        # Nothing overlaps if all findings that start before the end also end before the start.
+        if bisect_left(starts, end) == bisect_right(ends, start) and looks_random(match.group()):
             found.append((start, len(KINDS), "opaque", end, match.group()))
     return [(*row[:4], sha256(row[4].encode()).digest()) for row in sorted(found)]
 
@@ -93,9 +97,13 @@ def scan(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Findings per row of ``doc_id, text, repository, owner``.
 
     ``named`` holds the findings of named kinds, ``opaque`` the opaque values
-    that a single owner holds, ``live`` the number of named findings with a
-    single owner, and ``examples`` that of widely copied ones.
+    that look live, ``live`` the number of named findings that do, ``examples``
+    that of widely copied ones, and ``repositories`` in how many repositories
+    the most copied of the named findings stands.
     """
+    common = (F.col("owners") >= COMMON_OWNERS) | (F.col("repositories") >= COMMON_REPOSITORIES)
+    live = (F.col("owners") == 1) & ~common
+    named = F.col("kind") != "opaque"
     scanned = land(spark, docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner",
         F.pandas_udf(find_all, FINDINGS)("text").alias("findings")), "credential-findings")
@@ -104,16 +112,16 @@ def scan(spark: SparkSession, docs: DataFrame) -> DataFrame:
         values.join(ownership(values), "value")
         .groupBy("row").agg(
             F.array_sort(F.collect_list(F.when(
-                (F.col("kind") == "opaque") & (F.col("owners") == 1),
-                F.struct("start", "kind_order", "kind", "end", "value")))).alias("opaque"),
-            F.count_if((F.col("kind") != "opaque") & (F.col("owners") == 1)).alias("live"),
-            F.count_if((F.col("kind") != "opaque") & (F.col("owners") >= COMMON_OWNERS)).alias("examples")))
+                ~named & live, F.struct("start", "kind_order", "kind", "end", "value")))).alias("opaque"),
+            F.count_if(named & live).alias("live"), F.count_if(named & common).alias("examples"),
+            F.max(F.when(named, F.col("repositories"))).alias("repositories")))
     return scanned.join(judged, "row", "left").select(
         "doc_id", "repository", "owner",
         F.filter("findings", lambda f: f["kind"] != "opaque").alias("named"),
         F.coalesce("opaque", F.array().cast(FINDINGS)).alias("opaque"),
         F.coalesce("live", F.lit(0)).alias("live"),
-        F.coalesce("examples", F.lit(0)).alias("examples"))
+        F.coalesce("examples", F.lit(0)).alias("examples"),
+        F.coalesce("repositories", F.lit(0)).alias("repositories"))
 
 
 def finding_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -126,4 +134,5 @@ def finding_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     return found.select(
         "doc_id", *[number(kind) for kind, *_ in KINDS], F.sha2(spans("named"), 256).alias("base_sha256"),
-        spans(F.array_sort(F.concat("named", "opaque"))).alias("spans"), "live", "examples")
+        spans(F.array_sort(F.concat("named", "opaque"))).alias("spans"),
+        "live", "examples", "repositories")
