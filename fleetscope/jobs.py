@@ -112,11 +112,11 @@ def availability_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rentals_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals table changes pushed from the event stream until 11 rows were delivered."""
-    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming import counting
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "rentals-feed")
-    streams.rentals_feed(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
-    return streams.read_rentals_feed(spark, out)
+    counting.rentals_feed(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return counting.read_rentals_feed(spark, out)
 
 
 # ---------------------------------------------------------------- data quality
@@ -384,11 +384,11 @@ def event_history_job(spark: SparkSession, data_dir: str, table_dir: str | None
 
 def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming running rental and return counts per provider, one row per event."""
-    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming import counting
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "stream-running-counts")
-    streams.await_all(streams.running_counts(vehicle_event_stream(spark, data_dir), out, ckpt))
-    return streams.read_running_counts(spark, out)
+    counting.running_counts(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return counting.read_running_counts(spark, out)
 
 
 def stream_rentals_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,11 +432,11 @@ def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trips_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming trip changelog in arrival order, in which late events count too."""
-    from fleetscope.streaming import arrivals
+    from fleetscope.streaming import arrivals, open_trips
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "stream-trips-arrival")
     arrivals.trips_as_they_arrive(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
-    return arrivals.read_trip_updates(spark, out)
+    return open_trips.read_trip_updates(spark, out)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,40 +470,40 @@ def stream_sql_hourly_availability(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming trip changelog behind a 30-second watermark."""
-    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming import open_trips, settled
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "stream-trips")
-    streams.await_all(streams.trips(vehicle_event_stream(spark, data_dir), out, ckpt))
-    return streams.read_trip_updates(spark, out)
+    settled.trips(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return open_trips.read_trip_updates(spark, out)
 
 
 def stream_trip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error side output of the streaming trip job."""
-    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming import open_trips, settled
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "stream-trip-errors")
-    streams.await_all(streams.trips(vehicle_event_stream(spark, data_dir), out, ckpt))
-    return streams.read_trip_errors(spark, out)
+    settled.trips(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return open_trips.read_trip_errors(spark, out)
 
 
 def stream_parking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming parking changelog with grid timers behind a 30-second watermark."""
-    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming import settled
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "stream-parking")
-    streams.parking_updates(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
-    return spark.read.schema(streams.PARKING_UPDATE_SCHEMA).parquet(out).select(
+    settled.parking_updates(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return settled.read_parking_updates(spark, out).select(
         "opened_by_seq", "slice_no", "row_kind", "record_time", "vehicle_id", "provider",
         "start_time", "end_time", "duration_ms")
 
 
 def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly availability, each hour emitted once the watermark passes it."""
-    from fleetscope.streaming import jobs as streams
+    from fleetscope.streaming import settled
     from fleetscope.streaming.sources import vehicle_event_stream
     out, ckpt = _stream_run(spark, "stream-availability")
-    streams.hourly_availability(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
-    return spark.read.schema(streams.HOURLY_SCHEMA).parquet(out)
+    settled.hourly_availability(vehicle_event_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return settled.read_hourly_availability(spark, out)
 
 
 def stream_processing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,11 @@ def parking_starts(events: DataFrame, horizon_ms: int | None = None,
     return spans_between_controls(events, horizon_ms, target_rows).filter(is_type(schemas.TRIP_END)).drop("event_type")
 
 
-def slices_from_starts(starts: DataFrame, horizon_ms: int,
-                       resolution_ms: int = R_DEFAULT) -> DataFrame:
+def slices_from_starts(starts: DataFrame, horizon_ms: int, resolution_ms: int = R_DEFAULT,
+                       since_ms: int | None = None) -> DataFrame:
     """Cut every parking into grid slices; one row per slice.
 
+    With ``since_ms``, slices that ended by then are left out; no parking may have ended by then.
     Columns: opened_by_seq, slice_no, vehicle_id, provider, location,
     start_time, end_time, scheduled_end, resolution_ms, duration_ms,
     availability, status.
@@ -97,9 +98,11 @@ def slices_from_starts(starts: DataFrame, horizon_ms: int,
     first_cell = grid_index(s, resolution_ms)
     last_cell = grid_index(F.coalesce(e - 1, F.lit(horizon_ms)), resolution_ms)
     n = F.greatest(F.lit(0).cast("long"), last_cell - first_cell)
+    first = F.lit(0).cast("long")
+    if since_ms is not None:
+        first = F.greatest(first, grid_index(F.lit(since_ms).cast("long"), resolution_ms) - first_cell)
     exploded = starts.select(
-        "*", n.alias("_n"), first_cell.alias("_c0"),
-        F.explode(F.sequence(F.lit(0).cast("long"), n)).alias("slice_no"))
+        "*", n.alias("_n"), first_cell.alias("_c0"), F.explode(F.sequence(first, n)).alias("slice_no"))
     start_ms = F.greatest(s, (F.col("_c0") + F.col("slice_no")) * r)
     is_last = F.col("slice_no") == F.col("_n")
     followed_by_start = F.col("next_type") == F.lit(schemas.TRIP_START)

@@ -2,9 +2,10 @@
 
 The same outputs as ``processing_job`` (events, rentals, returns, trips,
 errors, parkings, availability, dead_letter), each delivered by a streaming
-query with its own checkpoint folder under ``checkpoint``. Restarting with the
+query with its own checkpoint folder under ``checkpoint``; trips come with their errors,
+and parkings with the availability they add up to. Restarting with the
 same sinks and checkpoint resumes every output where it stopped: counters,
-open trips and parked vehicles come back from the state store, and each
+open trips and parked vehicles come back from tables under ``checkpoint``, and each
 micro-batch is written to its own folder, so a replayed batch replaces
 itself instead of adding rows twice.
 
@@ -21,88 +22,69 @@ from fleetscope import schemas
 from fleetscope.operators.valid import is_valid
 from fleetscope.plans.processing_job import OUTPUTS, render
 from fleetscope.sinks.outputs import DiscardSink, Sink
-from fleetscope.streaming import jobs as streams
-from fleetscope.streaming.processors import (COUNT_OUTPUT, TRIP_OUTPUT, RunningCountProcessor,
-                                             TripProcessor)
-from fleetscope.session import ship_library, use_rocksdb_state, use_utc
-
-
-def _active(sinks: dict[str, Sink], label: str) -> bool:
-    sink = sinks.get(label)
-    return sink is not None and not isinstance(sink, DiscardSink)
+from fleetscope.session import use_utc
+from fleetscope.streaming import settled
+from fleetscope.streaming.counting import count_batches
+from fleetscope.streaming.jobs import foreach_batch
 
 
 def start_processing_streams(spark: SparkSession, events: DataFrame, sinks: dict[str, Sink],
                              checkpoint: str, events_from_topic: bool = False,
-                             delay: str = "30 seconds", trigger: dict | None = None
+                             delay_ms: int = schemas.WATERMARK_DELAY_MS, trigger: dict | None = None
                              ) -> dict[str, StreamingQuery]:
     """Start one streaming query per configured output and return them by name.
 
     ``events`` is a stream with the fixed vehicle event schema.
     """
     use_utc(spark)
-    ship_library(spark)
-    use_rocksdb_state(spark)
     unknown = set(sinks) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
     events = events.select(*schemas.EVENT_COLUMNS)
     started: dict[str, StreamingQuery] = {}
 
-    def run(name: str, df: DataFrame, deliver, mode: str = "append") -> None:
-        started[name] = streams.foreach_batch(df, deliver, f"{checkpoint}/{name}", mode, trigger)
+    def active(label: str) -> bool:
+        return not isinstance(sinks.get(label) or DiscardSink(), DiscardSink)
+
+    def run(name: str, df: DataFrame, deliver) -> None:
+        started[name] = foreach_batch(df, deliver, f"{checkpoint}/{name}", "append", trigger)
 
     def deliver_to(label: str):
         return lambda batch, batch_id: sinks[label].write_batch(
             render(label, batch, sinks[label]), batch_id)
 
-    if _active(sinks, "dead_letter"):
+    if active("dead_letter"):
         run("dead_letter", events.filter(~is_valid()), deliver_to("dead_letter"))
 
-    if _active(sinks, "events") and not events_from_topic:
+    if active("events") and not events_from_topic:
         run("events", events, deliver_to("events"))
 
-    if _active(sinks, "rentals") or _active(sinks, "returns"):
-        kind = (F.when(F.col("event_type") == schemas.TRIP_START, F.lit("rentals"))
-                .when(F.col("event_type") == schemas.TRIP_END, F.lit("returns")))
-        counted = (events.filter(is_valid() & F.col("provider").isNotNull())
-                   .select("seq", kind.alias("kind"), "provider").filter(F.col("kind").isNotNull())
-                   .dropDuplicates(["seq"]))
-        out = counted.groupBy("kind", "provider").transformWithStateInPandas(
-            RunningCountProcessor(), COUNT_OUTPUT, "Append", "None")
-
-        def deliver_counts(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            for label in ("rentals", "returns"):
-                if _active(sinks, label):
-                    rows = batch.filter(F.col("kind") == label)
-                    sinks[label].write_batch(render(label, rows, sinks[label]), batch_id)
-            batch.unpersist()
-
-        run("counts", out, deliver_counts)
-
-    if _active(sinks, "trips") or _active(sinks, "errors"):
-        out = streams.processor_input(events, delay).groupBy("vehicle_id").transformWithStateInPandas(
-            TripProcessor(), TRIP_OUTPUT, "Append", "EventTime")
-
-        def deliver_trips(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            if _active(sinks, "trips"):
-                updates = streams.trip_updates_from_processor(batch)
-                sinks["trips"].write_batch(render("trips", updates, sinks["trips"]), batch_id)
-            if _active(sinks, "errors"):
-                errors = streams.trip_errors_from_processor(batch)
-                sinks["errors"].write_batch(render("errors", errors, sinks["errors"]), batch_id)
-            batch.unpersist()
-
-        run("trips", out, deliver_trips)
-
-    if _active(sinks, "parkings"):
-        run("parkings", streams.parking_changelog(events, delay), deliver_to("parkings"))
-
-    if _active(sinks, "availability"):
-        from fleetscope.operators.parking import availability_from_notes
-        hourly = availability_from_notes(streams.parking_changelog(events, delay), "record_time",
-                                         "duration_ms")
-        run("availability", hourly, deliver_to("availability"))
+    if active("rentals") or active("returns"):
+        def deliver_counts(rows: DataFrame, batch_id: int) -> None:
+            for label in filter(active, ("rentals", "returns")):
+                deliver_to(label)(rows.filter(F.col("kind") == label), batch_id)
+
+        run("counts", events, count_batches(spark, f"{checkpoint}/counts-state", deliver_counts))
+
+    def run_settled(name: str, advance) -> None:
+        started[name] = settled.release(events, f"{checkpoint}/{name}-state", f"{checkpoint}/{name}", advance, delay_ms, trigger)
+
+    if active("trips") or active("errors"):
+        def deliver_trips(updates: DataFrame, errors: DataFrame, batch_id: int) -> None:
+            for label, rows in (("trips", updates), ("errors", errors)):
+                if active(label):
+                    deliver_to(label)(rows, batch_id)
+
+        run_settled("trips", settled.advance_trips(spark, f"{checkpoint}/trips-state", deliver_trips))
+
+    if active("parkings") or active("availability"):
+        hours = settled.OpenHours(spark, f"{checkpoint}/parkings-state")
+
+        def deliver_parkings(updates: DataFrame, until: int, batch_id: int) -> None:
+            if active("parkings"):
+                deliver_to("parkings")(updates, batch_id)
+            if active("availability"):
+                deliver_to("availability")(hours.finish(updates, until, batch_id), batch_id)
+
+        run_settled("parkings", settled.advance_parking(spark, f"{checkpoint}/parkings-state", deliver_parkings))
     return started

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 # renderings all assume it.
 SESSION_TIME_ZONE = "UTC"
 
-# Streaming state for the stateful processors lives in RocksDB.
+# State of streaming aggregations lives in RocksDB, outside the heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -75,49 +75,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-SHIPPED_CONF = "fleetscope.library.shipped"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for the stateful processors).
-
-    Spark ships a zip of the package to every executor, as ``--py-files``
-    would. A deployment that installs the package on its executors can skip
-    this; calling it twice in one session does nothing.
-    """
-    if spark.conf.get(SHIPPED_CONF, "false") == "true":
-        return
-    import os
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="fleetscope-lib-"), "fleetscope.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc = spark.sparkContext
-    sc.addPyFile(archive)
-    # The driver-side runner that prepares stateful processors reads the
-    # search path from the functions' environment rather than from addPyFile.
-    paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
-    sc.environment["PYTHONPATH"] = os.pathsep.join(paths + [archive])
-    spark.conf.set(SHIPPED_CONF, "true")
-
-
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store, which the stateful processors need for their state.
-
-    The provider is fixed per checkpoint when a query first starts; the jobs
-    here always start from new checkpoints, so switching the session is safe
-    for them.
-    """
-    if spark.conf.get(STATE_STORE_CONF, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)

@@ -17,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope import schemas
 from fleetscope.operators.quality import with_prior_max_time
-from fleetscope.operators.sequence import ARRIVAL_ORDER, sequenced_events
+from fleetscope.operators.sequence import ARRIVAL_ORDER
 from fleetscope.operators.trips import trip_errors_from, trip_updates_from
 from fleetscope.operators.valid import is_valid, valid_events
 from fleetscope.streaming.batches import KeyedTable, read_batches, write_batch
-from fleetscope.streaming.jobs import TRIP_ERROR_SCHEMA, TRIP_UPDATE_SCHEMA, WINDOW_KEYS, foreach_batch
+from fleetscope.streaming.jobs import WINDOW_KEYS, foreach_batch
+from fleetscope.streaming.open_trips import OpenTrips
 
 
 class Marks:
@@ -100,13 +101,6 @@ def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trips
 
-# ``open_events`` are the start and waypoints of the trip a vehicle is on.
-VEHICLE_SCHEMA = (
-    "vehicle_id string, trips long, open_events array<struct<seq:long,event_time:timestamp,"
-    "location:struct<latitude:double,longitude:double>,event_type:string>>")
-EVENT = ["seq", "event_time", "location", "event_type"]
-
-
 def trips_as_they_arrive(events: DataFrame, out_dir: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """The trip changelog in arrival order: every event takes effect, however late it is.
@@ -117,42 +111,18 @@ def trips_as_they_arrive(events: DataFrame, out_dir: str, checkpoint: str,
     replays them before its own and writes only what is new.
     """
     spark = events.sparkSession
-    marks = Marks(spark, out_dir)
-    vehicles = KeyedTable(spark, f"{out_dir}/vehicles", VEHICLE_SCHEMA, ["vehicle_id"])
+    marks, open_trips = Marks(spark, out_dir), OpenTrips(spark, out_dir)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         seq, _ = marks.before(batch_id)
         write_batch(batch.filter(~is_valid()), f"{out_dir}/dead_letter", batch_id)
-        fresh = not_seen(batch, seq).select("vehicle_id", *EVENT)
-        known = vehicles.read(before=batch_id).join(fresh.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
-        carried = known.select("vehicle_id", F.inline("open_events"))
-        # The open trip is counted again when its start is replayed.
-        earlier = known.select("vehicle_id", (F.col("trips") - (F.size("open_events") > 0).cast("long")).alias("earlier"))
-        rows = (sequenced_events(carried.unionByName(fresh), ARRIVAL_ORDER).join(earlier, "vehicle_id", "left")
-                .withColumn("trip_no", F.col("trip_no") + F.coalesce("earlier", F.lit(0))).persist())
+        fresh = not_seen(batch, seq)
+        rows = open_trips.continued(fresh, ARRIVAL_ORDER, batch_id).persist()
         is_new = F.col("seq") > (-1 << 63 if seq is None else seq)
         write_batch(trip_updates_from(rows).filter(is_new), f"{out_dir}/updates", batch_id)
         write_batch(trip_errors_from(rows).filter(is_new), f"{out_dir}/errors", batch_id)
-        vehicles.write(vehicle_states(rows), batch_id)
+        open_trips.write(rows, batch_id)
         marks.write(fresh, batch_id)
         rows.unpersist()
 
     return foreach_batch(events, deliver, checkpoint, "append", trigger)
-
-
-def vehicle_states(rows: DataFrame) -> DataFrame:
-    """For each vehicle, how many trips it has opened and the events of the one that is open."""
-    last = rows.groupBy("vehicle_id").agg(F.max("trip_no").alias("trips"), F.max_by("state", "seq").alias("state"))
-    on_trip = last.filter(F.col("state") == schemas.ON_TRIP).select("vehicle_id", F.col("trips").alias("trip_no"))
-    open_events = (rows.filter("accepted").join(on_trip, ["vehicle_id", "trip_no"], "left_semi")
-                   .groupBy("vehicle_id").agg(F.collect_list(F.struct(*EVENT)).alias("open_events")))
-    return last.join(open_events, "vehicle_id", "left").select(
-        "vehicle_id", "trips", F.coalesce("open_events", F.array()).alias("open_events"))
-
-
-def read_trip_updates(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/updates", TRIP_UPDATE_SCHEMA).drop("batch_id")
-
-
-def read_trip_errors(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/errors", TRIP_ERROR_SCHEMA).drop("batch_id")

@@ -81,6 +81,10 @@ class KeyedTable:
         changes = [b for b in in_time(self.changes) if not whole or b > whole[0]]
         return latest_per_key(self._read(self.whole, whole).unionByName(self._read(self.changes, changes)), self.keys)
 
+    def changed(self, batch_id: int) -> DataFrame:
+        """The rows that a batch wrote."""
+        return self._read(self.changes, [batch_id]).drop(BATCH_COLUMN)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys in ``rows``."""
         write_batch(rows, self.changes, batch_id)
@@ -97,3 +101,19 @@ class KeyedTable:
             same = same & F.col(f"known.{key}").eqNullSafe(F.col(f"changed.{key}"))
         known = known.join(added.select(*self.keys).distinct().alias("changed"), same, "left_semi")
         self.write(combine(known.select(*added.columns).unionByName(added)).select(*columns), batch_id)
+
+
+class LastBatch:
+    """Rows that each batch of a stream leaves for the next one."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        self.spark, self.root, self.schema = spark, root, schema
+
+    def read(self, before: int) -> DataFrame:
+        done = [b for b in finished_batches(self.spark, self.root) if b < before]
+        if not done:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(batch_folder(self.root, done[-1]))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, self.root, batch_id)

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from fleetscope import schemas
-from fleetscope.streaming import arrivals, batches, fleet_status
+from fleetscope.streaming import arrivals, batches, fleet_status, open_trips
 from fleetscope.streaming import jobs as streams
 from fleetscope.streaming.sources import read_stream
 from tests.builders import at, events
@@ -96,11 +96,11 @@ def test_trips_in_arrival_order_equal_a_plain_loop(spark, tmp_path, cuts):
         arrivals.trips_as_they_arrive(stream_of(spark, str(tmp_path / "in"), rows, cuts), out, str(tmp_path / "c")).awaitTermination()
     finally:
         spark.conf.unset("fleetscope.chunk.targetRows")
-    found = arrivals.read_trip_updates(spark, out).collect()
+    found = open_trips.read_trip_updates(spark, out).collect()
     assert len(found) == len(expected)
     assert {r["seq"]: (r["vehicle_id"], r["trip_no"], r["start_point"]["time"], r["end_point"] and r["end_point"]["time"],
                        r["ongoing"], [w["time"] for w in r["waypoints"]]) for r in found} == expected
-    assert {r["seq"]: r["error_code"] for r in arrivals.read_trip_errors(spark, out).collect()} == errors
+    assert {r["seq"]: r["error_code"] for r in open_trips.read_trip_errors(spark, out).collect()} == errors
     assert spark.read.parquet(f"{out}/dead_letter").count() == sum(not (r[3] and r[4]) for r in rows)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetscope import schemas
 from fleetscope.operators import counts, parking, trips
 from fleetscope.sources.tables import vehicle_events
+from fleetscope.streaming import counting, open_trips, settled
 from fleetscope.streaming import jobs as streams
 from fleetscope.streaming.sources import read_stream
 
@@ -59,11 +60,11 @@ def test_trip_stream_over_batches_equals_batch(spark, landed):
     folder, add = _stage(files, len(files))
     add(len(files))
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    streams.await_all(streams.trips(_stream(spark, folder), out, ckpt))
+    settled.trips(_stream(spark, folder), out, ckpt).awaitTermination()
     watermark = ev.agg(F.max(F.unix_millis("event_time"))).first()[0] - 30000
     released = ev.filter(F.unix_millis("event_time") <= watermark)
-    _same(streams.read_trip_updates(spark, out), trips.trip_updates(released))
-    _same(streams.read_trip_errors(spark, out), trips.trip_errors(released))
+    _same(open_trips.read_trip_updates(spark, out), trips.trip_updates(released))
+    _same(open_trips.read_trip_errors(spark, out), trips.trip_errors(released))
 
 
 def test_trip_stream_resumes_after_a_stop(spark, landed):
@@ -71,14 +72,14 @@ def test_trip_stream_resumes_after_a_stop(spark, landed):
     folder, add = _stage(files, len(files))
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     add(1)
-    streams.await_all(streams.trips(_stream(spark, folder), out, ckpt))
-    first = streams.read_trip_updates(spark, out).count()
+    settled.trips(_stream(spark, folder), out, ckpt).awaitTermination()
+    first = open_trips.read_trip_updates(spark, out).count()
     add(len(files))
-    streams.await_all(streams.trips(_stream(spark, folder), out, ckpt))
+    settled.trips(_stream(spark, folder), out, ckpt).awaitTermination()
     watermark = ev.agg(F.max(F.unix_millis("event_time"))).first()[0] - 30000
     released = ev.filter(F.unix_millis("event_time") <= watermark)
     assert 0 < first < released.count()
-    _same(streams.read_trip_updates(spark, out), trips.trip_updates(released))
+    _same(open_trips.read_trip_updates(spark, out), trips.trip_updates(released))
 
 
 def test_parking_stream_and_hourly_availability(spark, landed):
@@ -87,13 +88,13 @@ def test_parking_stream_and_hourly_availability(spark, landed):
     add(len(files))
     watermark = ev.agg(F.max(F.unix_millis("event_time"))).first()[0] - 30000
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    streams.parking_updates(_stream(spark, folder), out, ckpt).awaitTermination()
-    got = spark.read.schema(streams.PARKING_UPDATE_SCHEMA).parquet(out)
+    settled.parking_updates(_stream(spark, folder), out, ckpt).awaitTermination()
+    got = settled.read_parking_updates(spark, out)
     want = parking.parking_updates(ev, horizon_ms=watermark).select(*got.columns)
     _same(got, want)
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    streams.hourly_availability(_stream(spark, folder), out, ckpt).awaitTermination()
-    got = spark.read.schema(streams.HOURLY_SCHEMA).parquet(out)
+    settled.hourly_availability(_stream(spark, folder), out, ckpt).awaitTermination()
+    got = settled.read_hourly_availability(spark, out)
     want = parking.hourly_availability(ev, horizon_ms=watermark).filter(
         F.unix_millis("window_end") <= watermark)
     _same(got, want)
@@ -102,8 +103,8 @@ def test_parking_stream_and_hourly_availability(spark, landed):
 def test_running_count_stream_equals_arrival_order_batch(spark, small_dir):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     from fleetscope.streaming.sources import vehicle_event_stream
-    streams.await_all(streams.running_counts(vehicle_event_stream(spark, small_dir), out, ckpt))
-    got = streams.read_running_counts(spark, out)
+    counting.running_counts(vehicle_event_stream(spark, small_dir), out, ckpt).awaitTermination()
+    got = counting.read_running_counts(spark, out)
     _same(got, counts.running_counts_by_kind(vehicle_events(spark, small_dir), "arrival"))
 
 
@@ -148,12 +149,12 @@ def test_trip_and_count_streams_on_dirty_tables(spark, odd_dir):
     watermark = ev.agg(F.max(F.unix_millis("event_time"))).first()[0] - 30000
     released = ev.filter(F.unix_millis("event_time") <= watermark)
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    streams.await_all(streams.trips(vehicle_event_stream(spark, odd_dir), out, ckpt))
-    _same(streams.read_trip_updates(spark, out), trips.trip_updates(released))
-    _same(streams.read_trip_errors(spark, out), trips.trip_errors(released))
+    settled.trips(vehicle_event_stream(spark, odd_dir), out, ckpt).awaitTermination()
+    _same(open_trips.read_trip_updates(spark, out), trips.trip_updates(released))
+    _same(open_trips.read_trip_errors(spark, out), trips.trip_errors(released))
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    streams.await_all(streams.running_counts(vehicle_event_stream(spark, odd_dir), out, ckpt))
-    _same(streams.read_running_counts(spark, out), counts.running_counts_by_kind(ev, "arrival"))
+    counting.running_counts(vehicle_event_stream(spark, odd_dir), out, ckpt).awaitTermination()
+    _same(counting.read_running_counts(spark, out), counts.running_counts_by_kind(ev, "arrival"))
 
 
 def test_counts_and_feeds_do_not_depend_on_how_input_is_cut(spark, small_dir):
@@ -170,14 +171,14 @@ def test_counts_and_feeds_do_not_depend_on_how_input_is_cut(spark, small_dir):
     results = []
     for parts in (1, 4):
         out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-        streams.await_all(streams.running_counts(stream(events, parts, "seq"), f"{out}/counts", f"{ckpt}/counts"))
-        streams.rentals_feed(stream(events, parts, "seq"), f"{out}/rentals", f"{ckpt}/rentals").awaitTermination()
+        counting.running_counts(stream(events, parts, "seq"), f"{out}/counts", f"{ckpt}/counts").awaitTermination()
+        counting.rentals_feed(stream(events, parts, "seq"), f"{out}/rentals", f"{ckpt}/rentals").awaitTermination()
         streams.availability_feed(
             stream(messages, parts, "record_offset"), f"{out}/hours", f"{ckpt}/hours").awaitTermination()
-        counted = streams.read_running_counts(spark, f"{out}/counts")
+        counted = counting.read_running_counts(spark, f"{out}/counts")
         # The order of arrival differs, so each provider's counts are the same but on other events.
         results.append((counted.select("seq", "provider"), counted.select("kind", "provider", "running_count"),
-                        streams.read_rentals_feed(spark, f"{out}/rentals"),
+                        counting.read_rentals_feed(spark, f"{out}/rentals"),
                         streams.read_availability_feed(spark, f"{out}/hours").withColumn(
                             "availability", F.round("availability", 9))))
     for one, four in zip(*results, strict=True):
