@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
-from fleetscope.operators import counts, delays, distances, parking, quality, stays, summaries, trips, utilization
+from fleetscope.operators import counts, delays, distances, flows, parking, quality, stays, summaries, trips, utilization
 from fleetscope.operators.sequence import ARRIVAL_ORDER, sequenced_events
 from fleetscope.operators.valid import distinct_seq
 from fleetscope.plans import event_history, processing_job, sql_jobs, tables, topic_job
@@ -574,3 +574,13 @@ def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance driven on each finished trip, with position jumps kept out."""
     return distances.trip_distances(vehicle_events(spark, data_dir))
+
+
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished trips between areas of the city."""
+    return flows.trip_flows(vehicle_events(spark, data_dir))
+
+
+def peak_parked_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most vehicles each provider had parked at the same moment of each day."""
+    return flows.peak_parked_vehicles(vehicle_events(spark, data_dir))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from fleetscope import schemas
-from fleetscope.operators import delays, distances, stays, utilization
+from fleetscope.operators import delays, distances, flows, stays, utilization
 from fleetscope.operators.sequence import sequenced_events
 from fleetscope.sources.decode import decode_parkings
 from fleetscope.sources.tables import event_messages, parking_messages, vehicle_events
@@ -87,3 +87,11 @@ def test_distances_are_the_same_in_small_chunks(spark, odd_dir):
 def test_utilization_is_the_same_in_small_chunks(spark, odd_dir):
     rows = vehicle_events(spark, odd_dir)
     assert spark_rows(utilization.fleet_utilization(rows, target_rows=7)) == spark_rows(utilization.fleet_utilization(rows))
+
+
+def test_parked_vehicles_are_counted_over_quiet_days_and_changes_at_one_moment(spark):
+    rows = [(1, "van", "x", at(8, 0), END, A), (2, "bike", "x", at(9, 0), END, A), (3, "van", "x", at(9, 0), START, A),
+            (4, "car", "x", at(10, 0, day=4), END, A), (5, "car", None, at(12, 0, day=4), LOCATED, A)]
+    got = flows.peak_parked_vehicles(events(spark, rows)).orderBy("day").collect()
+    assert [(r.day.day, r.peak, r.peak_from) for r in got] == [
+        (1, 1, at(8, 0)), (2, 1, at(0, 0, day=2)), (3, 1, at(0, 0, day=3)), (4, 2, at(10, 0, day=4))]
