@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetscope.sinks.text import LINE_FILES
+
 
 class Sink:
     """Base class: write a batch DataFrame, or start a streaming query.
@@ -69,7 +71,7 @@ class DiscardSink(Sink):
 
 @dataclass
 class JsonLinesTopicSink(Sink):
-    """Topic records as JSON-lines files, one folder per topic, one line per record.
+    """Topic records as gzipped JSON-lines files, one folder per topic, one line per record.
 
     Used where there is no broker; the file commit protocol makes every write
     exactly once. ``path`` is the topic's folder.
@@ -78,13 +80,13 @@ class JsonLinesTopicSink(Sink):
     path: str
 
     def write(self, df: DataFrame) -> None:
-        df.select("value").write.mode("overwrite").text(self.path)
+        df.select("value").write.mode("overwrite").options(**LINE_FILES).text(self.path)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.select("value").write.mode("overwrite").text(f"{self.path}/batch_id={batch_id}")
+        df.select("value").write.mode("overwrite").options(**LINE_FILES).text(f"{self.path}/batch_id={batch_id}")
 
     def start(self, df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-        return _writer(df.select("value"), trigger, checkpoint).format("text").option(
+        return _writer(df.select("value"), trigger, checkpoint).format("text").options(**LINE_FILES).option(
             "path", self.path).outputMode("append").start()
 
     def done(self) -> bool:
@@ -124,19 +126,19 @@ class KafkaTopicSink(Sink):
 
 @dataclass
 class LabelledTextSink(Sink):
-    """Labelled text lines (``<Label> => <text>``) as text files, for places without a broker."""
+    """Labelled text lines (``<Label> => <text>``) as gzipped text files, for places without a broker."""
 
     path: str
     renders = "lines"
 
     def write(self, df: DataFrame) -> None:
-        df.select("line").write.mode("overwrite").text(self.path)
+        df.select("line").write.mode("overwrite").options(**LINE_FILES).text(self.path)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.select("line").write.mode("overwrite").text(f"{self.path}/batch_id={batch_id}")
+        df.select("line").write.mode("overwrite").options(**LINE_FILES).text(f"{self.path}/batch_id={batch_id}")
 
     def start(self, df: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-        return _writer(df.select("line"), trigger, checkpoint).format("text").option(
+        return _writer(df.select("line"), trigger, checkpoint).format("text").options(**LINE_FILES).option(
             "path", self.path).outputMode("append").start()
 
     def done(self) -> bool:

@@ -14,6 +14,10 @@ DATE_PATTERN = "EEE MMM dd HH:mm:ss zzz yyyy"
 INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 NULL_TEXT = "null"
 
+# Lines of a changelog repeat each other, so they are stored compressed. A compressed file
+# is read by one task, hence the bound on its lines.
+LINE_FILES = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "2000000"}
+
 
 def _text(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit(NULL_TEXT))
@@ -89,8 +93,8 @@ def availability_lines(availability: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the ``line`` column as text files, one line per row, from the executors."""
-    lines.select("line").write.mode(mode).text(path)
+    """Write the ``line`` column as gzipped text files, one line per row, from the executors."""
+    lines.select("line").write.mode(mode).options(**LINE_FILES).text(path)
 
 
 def count_lines(counts: DataFrame, label: str) -> DataFrame:
