@@ -25,3 +25,12 @@ def test_published_parking_changelog_is_stored_small(spark, long_parkings):
     published = spark.read.text(str(job / "topics" / "parkings"))
     assert updates.count() == published.count() == 2 * (28 * 144 + 1)
     assert stored_bytes(job) < 20 * updates.count()
+
+
+def test_exported_parking_lines_are_stored_small(spark, long_parkings):
+    data_dir, job = long_parkings
+    lines = jobs.parking_text_lines(spark, data_dir)
+    written = spark.read.text(str(job / "text"))
+    assert written.exceptAll(lines.select("line")).count() == 0
+    assert written.count() == lines.count() == 2 * (28 * 144 + 1)
+    assert stored_bytes(job) < 20 * lines.count()
