@@ -34,3 +34,12 @@ def test_exported_parking_lines_are_stored_small(spark, long_parkings):
     assert written.exceptAll(lines.select("line")).count() == 0
     assert written.count() == lines.count() == 2 * (28 * 144 + 1)
     assert stored_bytes(job) < 20 * lines.count()
+
+
+def test_processing_streams_store_parkings_small(spark, long_parkings):
+    data_dir, job = long_parkings
+    hours = jobs.stream_processing_job(spark, data_dir)
+    assert hours.count() == 28 * 24
+    changes = spark.read.text(str(job / "out" / "topics" / "parkings")).count()
+    assert changes > 2 * 28 * 144 - 2
+    assert stored_bytes(job) < 20 * changes
