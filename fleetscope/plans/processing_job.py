@@ -150,7 +150,9 @@ def deliver_outputs(spark: SparkSession, events: DataFrame, sinks: dict[str, Sin
         if not (hourly or _wanted(sinks, "parkings")):
             return
         horizon = horizon_ms if horizon_ms is not None else parking.latest_event_ms(events)
-        slices = land_once(spark, parking.parking_slices(events, resolution_ms, horizon), f"{work_dir}/parking_slices")
+        # Whole parkings are few; both outputs cut them into slices as they are written.
+        parkings = land_once(spark, parking.parking_starts(events, horizon_ms), f"{work_dir}/whole_parkings")
+        slices = parking.slices_from_starts(parkings, horizon or 0, resolution_ms)
         if _wanted(sinks, "parkings"):
             sinks["parkings"].write(render("parkings", parking.updates_from_slices(slices),
                                            sinks["parkings"]))

@@ -36,6 +36,15 @@ def test_exported_parking_lines_are_stored_small(spark, long_parkings):
     assert stored_bytes(job) < 20 * lines.count()
 
 
+def test_processing_job_stores_parkings_small(spark, long_parkings):
+    data_dir, job = long_parkings
+    hours = jobs.vehicle_processing_job(spark, data_dir)
+    assert hours.agg({"parked_ms": "sum"}).first()[0] == (28 * 24 * 60 + 5) * 60_000
+    changes = spark.read.text(str(job / "out" / "topics" / "parkings")).count()
+    assert changes == 2 * (28 * 144 + 1)
+    assert stored_bytes(job) < 20 * changes
+
+
 def test_processing_streams_store_parkings_small(spark, long_parkings):
     data_dir, job = long_parkings
     hours = jobs.stream_processing_job(spark, data_dir)
