@@ -1,5 +1,7 @@
 """A single event replayed many times must not change results nor land in one task."""
 
+from pyspark.sql import functions as F
+
 from fleetscope import schemas
 from fleetscope.operators import counts, parking, quality
 from fleetscope.operators.chunks import plan_chunks, plan_global_chunks
@@ -34,3 +36,12 @@ def test_results_do_not_change_with_a_replay_flood(spark):
         a, b = fn(clean), fn(flooded)
         assert a.count() == b.count()
         assert a.subtract(b).count() == 0
+
+
+def test_small_keys_need_no_estimate_of_their_replays(spark, monkeypatch):
+    def estimate(*_):
+        raise AssertionError("an estimate takes kilobytes for each of the keys")
+
+    monkeypatch.setattr(F, "approx_count_distinct", estimate)
+    rows = spark.range(100).selectExpr("id AS seq", "id % 50 AS trip_no")
+    assert not plan_chunks(rows, ["trip_no"], "seq", target_rows=10).split
