@@ -52,3 +52,24 @@ def test_processing_streams_store_parkings_small(spark, long_parkings):
     changes = spark.read.text(str(job / "out" / "topics" / "parkings")).count()
     assert changes > 2 * 28 * 144 - 2
     assert stored_bytes(job) < 20 * changes
+
+
+@pytest.fixture
+def long_trip(spark, tmp_path, monkeypatch):
+    """The folder of an event table with a trip of 300 waypoints, and the job's own folder."""
+    trip = [(n, "van-1", "north", at(8 + n // 60, n % 60), "LOCATED", A) for n in range(1, 301)]
+    events(spark, [(0, "van-1", "north", at(8, 0), "TRIP_START", A), *trip]).write.parquet(
+        str(tmp_path / "vehicle_events.parquet"))
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, name: str(tmp_path / "job"))
+    return str(tmp_path), tmp_path / "job"
+
+
+def published_bytes(spark, folder) -> int:
+    return spark.read.text(str(folder)).selectExpr("sum(length(value))").first()[0]
+
+
+def test_several_outputs_are_stored_small(spark, long_trip):
+    data_dir, job = long_trip
+    assert {r["output"]: r["records"] for r in jobs.multi_output_job(spark, data_dir).collect()} == {
+        "events": 301, "rentals": 1, "trips": 301, "errors": 0}
+    assert stored_bytes(job) < published_bytes(spark, job / "out" / "topics" / "trips") / 10
