@@ -73,3 +73,9 @@ def test_several_outputs_are_stored_small(spark, long_trip):
     assert {r["output"]: r["records"] for r in jobs.multi_output_job(spark, data_dir).collect()} == {
         "events": 301, "rentals": 1, "trips": 301, "errors": 0}
     assert stored_bytes(job) < published_bytes(spark, job / "out" / "topics" / "trips") / 10
+
+
+def test_published_trip_changelog_is_stored_small(spark, long_trip):
+    data_dir, job = long_trip
+    assert jobs.trip_updates(spark, data_dir).count() == 301
+    assert stored_bytes(job) < published_bytes(spark, job / "topics" / "trips") / 10
