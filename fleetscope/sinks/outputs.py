@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.sinks.text import LINE_FILES
@@ -45,7 +45,9 @@ def _writer(df: DataFrame, trigger: dict | None, checkpoint: str):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _has_success_marker(df_path: str, spark) -> bool:
+def _has_success_marker(df_path: str) -> bool:
+    # A thread that submits jobs beside others has no active session of its own, so the running one is taken.
+    spark = SparkSession.builder.getOrCreate()
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{df_path}/_SUCCESS")
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -90,9 +92,7 @@ class JsonLinesTopicSink(Sink):
             "path", self.path).outputMode("append").start()
 
     def done(self) -> bool:
-        from pyspark.sql import SparkSession
-        spark = SparkSession.getActiveSession()
-        return spark is not None and _has_success_marker(self.path, spark)
+        return _has_success_marker(self.path)
 
 
 @dataclass
@@ -142,9 +142,7 @@ class LabelledTextSink(Sink):
             "path", self.path).outputMode("append").start()
 
     def done(self) -> bool:
-        from pyspark.sql import SparkSession
-        spark = SparkSession.getActiveSession()
-        return spark is not None and _has_success_marker(self.path, spark)
+        return _has_success_marker(self.path)
 
 
 @dataclass
@@ -166,6 +164,4 @@ class TableSink(Sink):
             "path", self.path).outputMode("append").start()
 
     def done(self) -> bool:
-        from pyspark.sql import SparkSession
-        spark = SparkSession.getActiveSession()
-        return spark is not None and _has_success_marker(self.path, spark)
+        return _has_success_marker(self.path)

@@ -68,3 +68,14 @@ def test_events_are_read_once_and_unset_outputs_compute_nothing(spark, small_dir
     assert sorted(os.listdir(work)) == ["events", "sequenced_events"]
     assert sorted(os.listdir(tmp_path / "out" / "topics")) == ["rentals"]
     assert landed.schema == schemas.VEHICLE_EVENT
+
+
+def test_resumed_job_leaves_complete_outputs_alone(spark, small_dir, tmp_path):
+    events = vehicle_events(spark, small_dir).filter("seq % 10 = 0")
+
+    def written_files():
+        processing_job.run_processing_job(
+            spark, events, processing_job.file_outputs(f"{tmp_path}/out"), work_dir=f"{tmp_path}/work")
+        return {f: f.stat().st_mtime_ns for f in tmp_path.rglob("part-*")}
+
+    assert written_files() == written_files()
