@@ -35,6 +35,9 @@ PLACE = (1 << PLACE_BITS) - 1
 LAST_LETTER = 0x40000
 SURROGATES = range(0xD800, 0xE000)
 
+# Children of a node. The least of a few keys is found faster at once than pair by pair.
+FANOUT = 32
+
 # Words of so many bytes are kept in arrays while they are merged.
 LONG_WORD = 10_000
 
@@ -89,49 +92,43 @@ def merge_word(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -
     """Apply ``merges`` (pair to rank and merged id) to ``ids``, the leftmost of lowest rank first."""
     n = len(ids)
     rank = merges.get
-    keys = ((merge[0] << PLACE_BITS | i if (merge := rank(pair)) else NO_MERGE)
-            for i, pair in enumerate(zip(ids, ids[1:])))
-    # Node k has the children 2k and 2k + 1; leaves start at ``size``.
-    size = 1 << (n - 1).bit_length()
+    keys = (merge[0] << PLACE_BITS | i if merge else NO_MERGE for i, merge in enumerate(map(rank, zip(ids, ids[1:]))))
     if n < LONG_WORD:
-        tree = [NO_MERGE] * size + list(keys)
-        tree += [NO_MERGE] * (2 * size - len(tree))
+        keys = list(keys)
         ids, left, right = list(ids), list(range(-1, n - 1)), list(range(1, n + 1))
     else:
         # Arrays take a fifth of the memory.
-        tree = array("q", [NO_MERGE]) * (2 * size)
-        for leaf, key in enumerate(keys, size):
-            tree[leaf] = key
+        keys = array("q", keys)
         ids, left, right = array("i", ids), array("i", range(-1, n - 1)), array("i", range(1, n + 1))
-    for node in range(size - 1, 0, -1):
-        key, other = tree[2 * node], tree[2 * node + 1]
-        tree[node] = key if key < other else other
-    while (least := tree[1]) != NO_MERGE:
+    keys.append(NO_MERGE)
+    # Node k of a level is the least of the nodes from k * FANOUT on in the level below.
+    levels, top = [], keys
+    while len(top) > FANOUT:
+        below, top = top, [min(top[i:i + FANOUT]) for i in range(0, len(top), FANOUT)]
+        levels.append((below, top))
+    while (least := min(top)) != NO_MERGE:
         place = least & PLACE
         gone = right[place]
         token = rank((ids[place], ids[gone]))[1]
         ids[place], ids[gone] = token, -1
         before, after = left[place], right[gone]
         right[place] = after
-        here = there = None
+        keys[gone] = keys[place] = NO_MERGE
         if after < n:
             left[after] = place
-            here = rank((token, ids[after]))
+            if merge := rank((token, ids[after])):
+                keys[place] = merge[0] << PLACE_BITS | place
         if before >= 0:
-            there = rank((ids[before], token))
-        for leaf, key in ((gone, NO_MERGE), (place, here[0] << PLACE_BITS | place if here else NO_MERGE),
-                          (before, there[0] << PLACE_BITS | before if there else NO_MERGE)):
-            if leaf < 0:
-                break
-            node = size + leaf
-            tree[node] = key
-            while node := node >> 1:
-                key, other = tree[2 * node], tree[2 * node + 1]
-                if other < key:
-                    key = other
-                if tree[node] == key:
-                    break
-                tree[node] = key
+            merge = rank((ids[before], token))
+            keys[before] = merge[0] << PLACE_BITS | before if merge else NO_MERGE
+        if levels:
+            for node in (gone, place, max(before, 0)):
+                for below, above in levels:
+                    node //= FANOUT
+                    key = min(below[node * FANOUT:(node + 1) * FANOUT])
+                    if above[node] == key:
+                        break
+                    above[node] = key
     return [i for i in ids if i >= 0]
 
 
@@ -167,7 +164,7 @@ class PairTreeTokenizer:
         new = set(words).difference(self.young)
         for word in new:
             self.young[word] = self.old.get(word) or array("i", merge_word(
-                [self.byte_ids[b] for b in word.encode()], self.merges)).tobytes()
+                list(map(self.byte_ids.__getitem__, word.encode())), self.merges)).tobytes()
         packed = b"".join(map(self.young.__getitem__, words))
         for word in new:
             if len(word) > REMEMBERED_CHARS:

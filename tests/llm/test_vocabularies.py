@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -129,3 +130,24 @@ def test_alignment_equals_a_plain_one(spark, docs, monkeypatch, common_pairs):
             sum(held[p] == best[p[0]] for p in links), sum(held[p] for p in links), groups), TEXTS[row["doc_id"]]
     assert plain[12][2] == [] and plain[11][2]
     assert alignment.alignment_digests(spark, docs.filter("doc_id < 0"), tokenizers).count() == 0
+
+
+def test_a_merge_in_a_short_word_takes_few_steps():
+    steps = 0
+
+    def count(frame, event, arg):
+        nonlocal steps
+        steps += event == "line"
+        return count
+
+    # 32 equal bytes become one token in 31 merges.
+    merges = {(i, i): (i, i + 1) for i in range(5)}
+    tracer = sys.gettrace()
+    sys.settrace(count)
+    try:
+        ids = pair_tree.merge_word([0] * 32, merges)
+    finally:
+        sys.settrace(tracer)
+    assert ids == [5]
+    # The first keys are made one by one.
+    assert steps < 31 * 20 + 64
