@@ -18,18 +18,22 @@ so a vehicle with a huge share of all events is still spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
 from fleetscope.functions.time import epoch_ms
 from fleetscope.operators.chunks import (CHUNK, across_chunks, before, chunk_window,
-                                         plan_chunks, upto)
+                                         plan_chunks, target_rows_for, upto)
 from fleetscope.operators.valid import drop_adjacent_replays, is_control, is_type, valid_events
 
 TIME_ORDER = "time"
 ARRIVAL_ORDER = "arrival"
 ORDER = "_o"
+# A task sorts whole events here, so a vehicle is split from fewer rows on than in scans of a few columns.
+VEHICLE_ROWS = 1_000_000
 
 
 def _order_column(order: str) -> Column:
@@ -53,37 +57,67 @@ def sequenced_events(events: DataFrame, order: str = TIME_ORDER,
       error_code  DUPLICATE_START, ORPHAN_END or null
       state       vehicle state after the event: ON_TRIP, AVAILABLE or UNKNOWN
     """
-    rows = valid_events(events).withColumn("t_ms", epoch_ms("event_time")).withColumn(
-        ORDER, _order_column(order))
-    chunked = plan_chunks(rows, ["vehicle_id"], ORDER, target_rows)
+    return reduce(DataFrame.unionByName, sequenced_parts(events, order, target_rows))
+
+
+def sequenced_parts(events: DataFrame, order: str = TIME_ORDER,
+                    target_rows: int | None = None) -> list[DataFrame]:
+    """``sequenced_events`` in parts that have no vehicle in common.
+
+    Vehicles that are split into chunks are a part of their own. The others stay
+    partitioned by vehicle, so a window over their trips needs no further shuffle.
+    """
+    rows = valid_events(events).withColumn(ORDER, _order_column(order))
+    chunked = plan_chunks(rows, ["vehicle_id"], ORDER, target_rows_for(rows, target_rows, VEHICLE_ROWS))
+    if not chunked.split:
+        return [_sequenced(chunked.df)]
+    large = F.broadcast(chunked.chunks.filter(F.col(CHUNK) == 0).select("vehicle_id"))
+    others = chunked.df.join(large, "vehicle_id", "left_anti").withColumn(CHUNK, F.lit(0).cast("long"))
+    in_chunks = chunked.df.join(large, "vehicle_id", "left_semi")
+    return [_sequenced(others), _sequenced(in_chunks, _carried(in_chunks, chunked.chunks))]
+
+
+def _carried(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """What each chunk takes over from the vehicle's earlier ones; only starts and ends are read for it.
+
+    Columns: vehicle_id, chunk, _carry (type of the last start or end before the chunk),
+    _first_ctl (type of the first one in it), _off (trips opened before it).
+    """
+    start_lit = F.lit(schemas.TRIP_START)
+    previous = F.lag("event_type").over(chunk_window(["vehicle_id"], [ORDER, "seq"]))
+    opens = is_type(schemas.TRIP_START) & (previous.isNull() | (previous != start_lit))
+    position = F.struct(F.col(ORDER), F.col("seq"))
+    controls = (rows.filter(is_control()).select("vehicle_id", CHUNK, ORDER, "seq", "event_type")
+                .withColumn("_opens", opens.cast("long"))
+                .groupBy("vehicle_id", CHUNK).agg(
+                    F.max_by("event_type", position).alias("_last_ctl"),
+                    F.min_by("event_type", position).alias("_first_ctl"),
+                    F.sum("_opens").alias("_nacc")))
+    ws = across_chunks(["vehicle_id"])
+    overcount = ((F.col("_first_ctl") == start_lit) & (F.col("_carry") == start_lit)).cast("long")
+    return (chunks.join(controls, ["vehicle_id", CHUNK], "left")
+            .withColumn("_carry", F.last("_last_ctl", ignorenulls=True).over(before(ws)))
+            .withColumn("_adj", F.coalesce("_nacc", F.lit(0)) - F.coalesce(overcount, F.lit(0)))
+            .withColumn("_off", F.coalesce(F.sum("_adj").over(before(ws)), F.lit(0)))
+            .select("vehicle_id", CHUNK, "_carry", "_first_ctl", "_off"))
+
+
+def _sequenced(rows: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """Scan every chunk of ``rows`` and correct it with the state ``carried`` into it."""
     wc = chunk_window(["vehicle_id"], [ORDER, "seq"])
     start_lit = F.lit(schemas.TRIP_START)
     ctl_type = F.when(is_control(), F.col("event_type"))
     start = is_type(schemas.TRIP_START)
 
-    local = (drop_adjacent_replays(chunked.df, wc)
+    local = (drop_adjacent_replays(rows, wc)
              .withColumn("_lprev", F.last(ctl_type, ignorenulls=True).over(before(wc))))
     locally_opens = start & (F.col("_lprev").isNull() | (F.col("_lprev") != start_lit))
     local = (local
              .withColumn("_lacc", F.sum(locally_opens.cast("long")).over(upto(wc)))
              .withColumn("_seen_ctl", F.max(is_control().cast("int")).over(upto(wc))))
 
-    if chunked.split:
-        ctl_order = F.when(is_control(), F.struct(F.col(ORDER), F.col("seq")))
-        summary = local.groupBy("vehicle_id", CHUNK).agg(
-            F.max_by(ctl_type, ctl_order).alias("_last_ctl"),
-            F.min_by(ctl_type, ctl_order).alias("_first_ctl"),
-            F.max("_lacc").alias("_nacc"),
-        )
-        ws = across_chunks(["vehicle_id"])
-        summary = summary.withColumn(
-            "_carry", F.last("_last_ctl", ignorenulls=True).over(before(ws)))
-        overcount = ((F.col("_first_ctl") == start_lit) & (F.col("_carry") == start_lit)).cast("long")
-        summary = (summary
-                   .withColumn("_adj", F.col("_nacc") - F.coalesce(overcount, F.lit(0)))
-                   .withColumn("_off", F.coalesce(F.sum("_adj").over(before(ws)), F.lit(0)))
-                   .select("vehicle_id", CHUNK, "_carry", "_first_ctl", "_off"))
-        local = local.join(summary, on=["vehicle_id", CHUNK])
+    if carried is not None:
+        local = local.join(carried, on=["vehicle_id", CHUNK])
     else:
         local = (local.withColumn("_carry", F.lit(None).cast("string"))
                  .withColumn("_first_ctl", F.lit(None).cast("string"))
@@ -96,6 +130,7 @@ def sequenced_events(events: DataFrame, order: str = TIME_ORDER,
     end = is_type(schemas.TRIP_END)
     located = is_type(schemas.LOCATED)
     out = (local
+           .withColumn("t_ms", epoch_ms("event_time"))
            .withColumn("prev_ctl", prev_ctl)
            .withColumn("in_trip", in_trip)
            .withColumn("trip_no", (F.col("_off") + F.col("_lacc") - correction).cast("long")))

@@ -7,12 +7,14 @@ functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
 from fleetscope.operators.chunks import ordered_position
-from fleetscope.operators.sequence import ORDER, TIME_ORDER, sequenced_events
+from fleetscope.operators.sequence import ORDER, TIME_ORDER, sequenced_events, sequenced_parts
 from fleetscope.operators.valid import is_type
 
 
@@ -128,7 +130,7 @@ def trips(events: DataFrame, order: str = TIME_ORDER) -> DataFrame:
 
 
 def trip_updates(events: DataFrame) -> DataFrame:
-    return trip_updates_from(sequenced_events(events))
+    return reduce(DataFrame.unionByName, [trip_updates_from(part) for part in sequenced_parts(events)])
 
 
 def trip_waypoints(events: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fleetscope import schemas
 from fleetscope.operators import trips
-from fleetscope.operators.sequence import sequenced_events
+from fleetscope.operators.sequence import sequenced_events, sequenced_parts
 from tests.builders import A, B, C, D, at, events, shared_afternoon
 
 
@@ -100,3 +100,15 @@ def test_chunked_state_machine_equals_plain(spark, odd_dir):
         plain = sequenced_events(ev, order).select(*cols)
         split = sequenced_events(ev, order, target_rows=53).select(*cols)
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_a_large_vehicle_costs_the_others_no_further_shuffle(spark):
+    rows = [(n, "van-1", "north", at(8 + n // 60, n % 60), ("TRIP_START", "LOCATED", "TRIP_END")[n % 3], A) for n in range(300)]
+    rows += [(1000 + n, f"bike-{n // 3}", "north", at(9, n % 3), ("TRIP_START", "LOCATED", "TRIP_END")[n % 3], A) for n in range(30)]
+    others, large = sequenced_parts(events(spark, rows), target_rows=100)
+    assert [r["vehicle_id"] for r in large.select("vehicle_id").distinct().collect()] == ["van-1"]
+    updates = trips.trip_updates_from(others)
+    assert updates.count() == 30
+    plan = updates._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert trips.trip_updates_from(large).filter("not ongoing").count() == 100
