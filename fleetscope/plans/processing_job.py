@@ -33,8 +33,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
+from fleetscope.functions.time import epoch_ms
 from fleetscope.operators import counts, parking, trips
-from fleetscope.operators.sequence import sequenced_events
+from fleetscope.operators.sequence import ORDER, sequenced_events
 from fleetscope.operators.valid import distinct_seq, is_valid
 from fleetscope.session import scratch_path, use_utc
 from fleetscope.sinks import encode, text
@@ -86,12 +87,15 @@ def _wanted(sinks: dict[str, Sink], label: str) -> bool:
 
 def land_once(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to ``path`` unless an earlier run has done so, and read them from there."""
-    sink = TableSink(path)
-    if not sink.done():
-        sink.write(rows)
+    if not TableSink(path).done():
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+# What the outputs need of a sequenced event; its times and states follow from these.
+SEQUENCED_COLUMNS = [*schemas.EVENT_COLUMNS, "trip_no", "accepted", "error_code"]
+
+
 def run_processing_job(spark: SparkSession, events: DataFrame, sinks: dict[str, Sink],
                        work_dir: str | None = None, events_from_topic: bool = False,
                        resolution_ms: int = schemas.PARKING_RESOLUTION_MS,
@@ -124,22 +128,32 @@ def deliver_outputs(spark: SparkSession, events: DataFrame, sinks: dict[str, Sin
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
 
+    def land_sequenced() -> DataFrame:
+        """The state machine's rows, landed once: trips, errors and the distinct events are read from them."""
+        rows = land_once(spark, sequenced_events(events).select(SEQUENCED_COLUMNS), f"{work_dir}/sequenced_events")
+        return rows.withColumn(ORDER, epoch_ms("event_time"))
+
+    def distinct_events() -> DataFrame:
+        if sequenced is None:
+            return distinct_seq(events)
+        # The state machine has dropped the replays of valid events already.
+        return sequenced.result().select(schemas.EVENT_COLUMNS).unionByName(distinct_seq(events.filter(~is_valid())))
+
     def event_outputs() -> None:
         if _wanted(sinks, "dead_letter"):
             sinks["dead_letter"].write(render("dead_letter", events.filter(~is_valid()),
                                               sinks["dead_letter"]))
-        if _wanted(sinks, "events") and not events_from_topic:
-            sinks["events"].write(render("events", distinct_seq(events), sinks["events"]))
         for label, event_type in (("rentals", schemas.TRIP_START), ("returns", schemas.TRIP_END)):
             if _wanted(sinks, label):
                 sinks[label].write(render(label, counts.running_counts(events, event_type),
                                           sinks[label]))
+        if _wanted(sinks, "events") and not events_from_topic:
+            sinks["events"].write(render("events", distinct_events(), sinks["events"]))
 
     def trip_outputs() -> None:
-        if not (_wanted(sinks, "trips") or _wanted(sinks, "errors")):
+        if sequenced is None:
             return
-        # The state machine feeds two outputs: land it once and read it twice.
-        seq = land_once(spark, sequenced_events(events), f"{work_dir}/sequenced_events")
+        seq = sequenced.result()
         if _wanted(sinks, "trips"):
             sinks["trips"].write(render("trips", trips.trip_updates_from(seq), sinks["trips"]))
         if _wanted(sinks, "errors"):
@@ -161,6 +175,8 @@ def deliver_outputs(spark: SparkSession, events: DataFrame, sinks: dict[str, Sin
             if _wanted(sinks, "availability"):
                 sinks["availability"].write(render("availability", table, sinks["availability"]))
 
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        any_trips = _wanted(sinks, "trips") or _wanted(sinks, "errors")
+        sequenced = pool.submit(land_sequenced) if any_trips else None
         for chain in [pool.submit(f) for f in (event_outputs, trip_outputs, parking_outputs)]:
             chain.result()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetscope import jobs
+from fleetscope import jobs, schemas
 from tests.builders import A, at, events
 
 
@@ -79,3 +79,12 @@ def test_published_trip_changelog_is_stored_small(spark, long_trip):
     data_dir, job = long_trip
     assert jobs.trip_updates(spark, data_dir).count() == 301
     assert stored_bytes(job) < published_bytes(spark, job / "topics" / "trips") / 10
+
+
+def test_events_are_published_from_the_rows_landed_for_trips(spark, long_trip):
+    data_dir, job = long_trip
+    jobs.multi_output_job(spark, data_dir)
+    landed = spark.read.parquet(str(job / "work" / "sequenced_events"))
+    # Times and states that follow from other columns would only make the table larger.
+    assert landed.columns == [*schemas.EVENT_COLUMNS, "trip_no", "accepted", "error_code"]
+    assert spark.read.text(str(job / "out" / "topics" / "events")).count() == landed.count() == 301
