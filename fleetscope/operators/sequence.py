@@ -73,8 +73,7 @@ def sequenced_parts(events: DataFrame, order: str = TIME_ORDER,
         return [_sequenced(chunked.df)]
     large = F.broadcast(chunked.chunks.filter(F.col(CHUNK) == 0).select("vehicle_id"))
     others = chunked.df.join(large, "vehicle_id", "left_anti").withColumn(CHUNK, F.lit(0).cast("long"))
-    in_chunks = chunked.df.join(large, "vehicle_id", "left_semi")
-    return [_sequenced(others), _sequenced(in_chunks, _carried(in_chunks, chunked.chunks))]
+    return [_sequenced(others), _sequenced(chunked.large, _carried(chunked.large, chunked.chunks))]
 
 
 def _carried(rows: DataFrame, chunks: DataFrame) -> DataFrame:
