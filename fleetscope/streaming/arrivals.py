@@ -18,11 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetscope import schemas
 from fleetscope.operators.quality import with_prior_max_time
 from fleetscope.operators.sequence import ARRIVAL_ORDER
-from fleetscope.operators.trips import trip_errors_from, trip_updates_from
 from fleetscope.operators.valid import is_valid, valid_events
 from fleetscope.streaming.batches import KeyedTable, read_batches, write_batch
 from fleetscope.streaming.jobs import WINDOW_KEYS, foreach_batch
-from fleetscope.streaming.open_trips import OpenTrips
+from fleetscope.streaming.open_trips import OpenTrips, trip_changes, write_trip_updates
 
 
 class Marks:
@@ -117,12 +116,12 @@ def trips_as_they_arrive(events: DataFrame, out_dir: str, checkpoint: str,
         seq, _ = marks.before(batch_id)
         write_batch(batch.filter(~is_valid()), f"{out_dir}/dead_letter", batch_id)
         fresh = not_seen(batch, seq)
-        rows = open_trips.continued(fresh, ARRIVAL_ORDER, batch_id).persist()
+        parts = open_trips.continued(fresh, ARRIVAL_ORDER, batch_id)
+        updates, errors = trip_changes(parts)
         is_new = F.col("seq") > (-1 << 63 if seq is None else seq)
-        write_batch(trip_updates_from(rows).filter(is_new), f"{out_dir}/updates", batch_id)
-        write_batch(trip_errors_from(rows).filter(is_new), f"{out_dir}/errors", batch_id)
-        open_trips.write(rows, batch_id)
+        write_trip_updates(updates.filter(is_new), out_dir, batch_id)
+        write_batch(errors.filter(is_new), f"{out_dir}/errors", batch_id)
+        open_trips.write(parts, batch_id)
         marks.write(fresh, batch_id)
-        rows.unpersist()
 
     return foreach_batch(events, deliver, checkpoint, "append", trigger)

@@ -48,6 +48,23 @@ def test_settled_streams_equal_the_batch_operators(spark, tmp_path, cuts, chunk_
     assert spark_rows(settled.read_hourly_availability(spark, str(tmp_path / "hourly_availability"))) == spark_rows(hours)
 
 
+def test_a_large_vehicle_costs_the_others_no_shuffle_by_trip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetscope.operators.sequence.VEHICLE_ROWS", 100)
+    rows = [(n, "van-1", "north", at(8 + n // 60, n % 60), (START, LOCATED, END)[n % 3], A) for n in range(299)]
+    rows += [(1000 + n, f"bike-{n // 3}", "north", at(9, n % 3), (START, LOCATED, END)[n % 3], A) for n in range(29)]
+    vehicles = open_trips.OpenTrips(spark, str(tmp_path))
+    parts = vehicles.continued(events(spark, rows), "time", 0)
+    others, large = parts
+    assert {r["vehicle_id"] for r in large.select("vehicle_id").distinct().collect()} == {"van-1"}
+    updates = trips.trip_updates_from(others)
+    assert len(updates.collect()) == 29  # The plan is final once it has run.
+    plan = updates._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
+    vehicles.write(parts, 0)
+    kept = {r["vehicle_id"]: (r["trips"], sorted(e["seq"] for e in r["open_events"])) for r in vehicles.vehicles.read().collect()}
+    assert kept == {"van-1": (100, [297, 298]), "bike-9": (1, [1027, 1028])} | {f"bike-{n}": (1, []) for n in range(9)}
+
+
 def test_late_events_are_left_out_and_silent_vehicles_keep_their_slices(spark, tmp_path):
     rows = [(1, "van", "x", at(8, 5), END, A), (2, "bike", "x", at(8, 31), LOCATED, A),
             (3, "van", "x", at(8, 20), START, A), (4, "bike", "x", at(8, 52), LOCATED, A)]
