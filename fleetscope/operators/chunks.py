stream_late_events: sort events in ranges of bounded size, one per task

Symptom: one task sorted every event of a batch with up to 4 million rows to find out which are late; it spilled to disk, and its work grew with the batch.
Evidence: on 3.1 million events (0.06 GB) that task held 453 MB and spilled 131 MB; the query shuffled 235 MB and took 433 CPU seconds a GB.
Fix: the scan in arrival order cuts seq into ranges of at most about a million rows, each with a task of its own. The hourly counts are computed once instead of twice, and columns that no output needs are not cached.
Effect: at 1 GB of input CPU 874 -> 571 s, shuffle 3.06 -> 1.82 GB, spill 0.18 -> 0.00 GB, read 15.73 -> 5.84 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 4755 -> 2142 s, shuffle 18.49 -> 11.10 GB, spill 29.11 -> 5.45 GB, read 94.57 -> 35.24 GB, longest task 115 -> 15 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 884 -> 554 s, shuffle 3.04 -> 1.80 GB, spill 0.17 -> 0.00 GB, read 15.50 -> 5.66 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -56,12 +56,14 @@ class Chunked:
     """A DataFrame with a ``chunk`` column, and whether any key was split.
 
     If so, ``chunks`` lists the chunks of the split keys, and ``large`` holds only their rows.
+    A scan over the whole table has no keys; ``count`` is the number of its chunks.
     """
 
     df: DataFrame
     split: bool
     chunks: DataFrame | None = None
     large: DataFrame | None = None
+    count: int = 1
 
 
 def target_rows_for(df: DataFrame, target_rows: int | None = None, default: int = DEFAULT_TARGET_ROWS) -> int:
@@ -204,12 +206,16 @@ def plan_global_chunks(df: DataFrame, order_col: str, target_rows: int | None =
     n_chunks = min(max_chunks, max(1, -(-total // target)))
     if n_chunks <= 1 or lo is None or hi == lo:
         return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), False)
-    grid = [i / QUANTILES for i in range(1, QUANTILES)]
+    buckets = min(n_chunks, QUANTILES)
+    grid = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(order_col, grid, QUANTILE_ACCURACY)).first()[0]
-    per_bucket = max(1, -(-n_chunks // QUANTILES))
+    per_bucket = -(-n_chunks // buckets)
+    # All rows have the same few borders, so plain comparisons do what _bucket_of does with an array for each key.
+    bucket = sum((F.when(F.col(order_col) >= b, 1).otherwise(0) for b in bounds), F.lit(0).cast("long"))
+    if per_bucket == 1:
+        return Chunked(df.withColumn(CHUNK, bucket), True, count=buckets)
     placed = (df.withColumn("_lo", F.lit(lo)).withColumn("_hi", F.lit(hi))
               .withColumn("_b", F.array(*[F.lit(b) for b in bounds]))
               .withColumn("_s", F.lit(per_bucket).cast("long")))
-    return Chunked(placed.withColumn("_k", _bucket_of(F.col(order_col))).withColumn(
-        CHUNK, _chunk_of(F.col(order_col))).drop("_k", 
-        "_lo", "_hi", "_b", "_s"), True)
+    return Chunked(placed.withColumn("_k", bucket).withColumn(CHUNK, _chunk_of(F.col(order_col))).drop(
+        "_k", "_lo", "_hi", "_b", "_s"), True, count=per_bucket * buckets)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from fleetscope import schemas
 from fleetscope.functions.time import epoch_ms, from_epoch_ms
-from fleetscope.operators.chunks import CHUNK, before, plan_global_chunks
+from fleetscope.operators.chunks import CHUNK, before, plan_global_chunks, target_rows_for
 from fleetscope.operators.valid import distinct_seq, drop_adjacent_replays, valid_events
 
 PAYLOAD = ["vehicle_id", "event_time", "provider", "location", "event_type", "new_state"]
+# A task sorts whole events here, so a range of seq holds fewer rows than in scans of a few columns.
+RANGE_ROWS = 1_000_000
 
 
 def duplicate_deliveries(events: DataFrame) -> DataFrame:
@@ -78,17 +80,19 @@ def with_prior_max_time(events: DataFrame, target_rows: int | None = None) -> Da
 
     Arrival order is seq order over the whole table; the running maximum is
     computed per seq range and carried across ranges from a per-range summary.
+    Each range has a task of its own, so what a task sorts does not grow with the input.
     Adds ``t_ms`` and ``prior_max_ms`` (null for the first event).
     """
     rows = valid_events(events).withColumn("t_ms", epoch_ms("event_time"))
-    chunked = plan_global_chunks(rows, "seq", target_rows)
+    chunked = plan_global_chunks(rows, "seq", target_rows_for(rows, target_rows, RANGE_ROWS))
+    ranges = chunked.df.withColumn(CHUNK, F.col(CHUNK).cast("int"))
     wc = Window.partitionBy(CHUNK).orderBy("seq")
-    local = (drop_adjacent_replays(chunked.df, wc)
+    local = (drop_adjacent_replays(ranges.repartitionById(chunked.count, CHUNK), wc)
              .withColumn("_lmax", F.max("t_ms").over(before(wc))))
     if not chunked.split:
         return local.withColumn("prior_max_ms", F.col("_lmax")).drop("_lmax", CHUNK)
-    # At most MAX_GLOBAL_CHUNKS chunk rows: small enough for one ordered window.
-    summary = local.groupBy(CHUNK).agg(F.max("t_ms").alias("_cmax"))
+    # At most MAX_GLOBAL_CHUNKS chunk rows: small enough for one ordered window. Replays do not change a maximum.
+    summary = ranges.groupBy(CHUNK).agg(F.max("t_ms").alias("_cmax"))
     carry = summary.withColumn(
         "_carry", F.max("_cmax").over(before(Window.orderBy(CHUNK)))).drop("_cmax")
     return (local.join(F.broadcast(carry), on=CHUNK)

@@ -72,7 +72,7 @@ def split_late_events(events: DataFrame, out_dir: str, checkpoint: str,
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         seq, t_ms = marks.before(batch_id)
-        fresh = not_seen(batch, seq).persist()
+        fresh = not_seen(batch, seq).select(*LATE_COLUMNS[:-1]).persist()
         latest = F.greatest("prior_max_ms", F.lit(t_ms).cast("long"))
         rows = with_prior_max_time(fresh).withColumn(
             "lateness_ms", F.greatest(F.coalesce(latest - delay_ms - F.col("t_ms"), F.lit(0)), F.lit(0)))
@@ -81,11 +81,12 @@ def split_late_events(events: DataFrame, out_dir: str, checkpoint: str,
         added = (rows.filter("provider is not null").groupBy("provider", F.window("event_time", "1 hour").alias("w"))
                  .agg(F.sum(1 - is_late).alias("on_time"), F.sum(is_late).alias("late"),
                       F.max("lateness_ms").alias("max_lateness_ms"))
-                 .select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")))
+                 .select("*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))).persist()
         hours.merge(added, batch_id, lambda both: both.groupBy(*WINDOW_KEYS, "window_end").agg(
             F.sum("on_time").alias("on_time"), F.sum("late").alias("late"),
             F.max("max_lateness_ms").alias("max_lateness_ms")))
         marks.write(fresh, batch_id)
+        added.unpersist()
         fresh.unpersist()
 
     return foreach_batch(events, deliver, checkpoint, "append", trigger)

@@ -6,12 +6,15 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetscope import schemas
+from fleetscope.operators.quality import with_prior_max_time
 from fleetscope.streaming import arrivals, batches, fleet_status, open_trips
 from fleetscope.streaming import jobs as streams
 from fleetscope.streaming.sources import read_stream
 from tests.builders import at, events
+from tests.compare import spark_rows
 
 GRACE = dt.timedelta(hours=24)
 HOUR = dt.timedelta(hours=1)
@@ -156,3 +159,12 @@ def test_keyed_tables_keep_their_rows_when_they_are_written_whole(spark, tmp_pat
     assert {tuple(r) for r in table.read().collect()} == {(None, 8), ("k0", 4), ("k1", 4)}
     assert {tuple(r) for r in table.read(before=2).collect()} == {(None, 2), ("k0", 1), ("k1", 1)}
     assert len(batches.finished_batches(spark, table.whole)) == 2
+
+
+def test_scan_in_arrival_order_gives_each_task_one_range(spark):
+    rows = [(seq, "a", "x", at(0, 0) + dt.timedelta(minutes=seq * 7 % 31), schemas.LOCATED, None) for seq in range(1000)]
+    rows += rows[:20]
+    scanned = with_prior_max_time(events(spark, rows), target_rows=100)
+    sizes = [r["count"] for r in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 150
+    assert spark_rows(scanned) == spark_rows(with_prior_max_time(events(spark, rows)))
