@@ -36,7 +36,7 @@ from fleetscope import schemas
 from fleetscope.functions.time import epoch_ms
 from fleetscope.operators import counts, parking, trips
 from fleetscope.operators.sequence import ORDER, sequenced_events
-from fleetscope.operators.valid import distinct_seq, is_valid
+from fleetscope.operators.valid import distinct_seq, is_control, is_valid
 from fleetscope.session import scratch_path, use_utc
 from fleetscope.sinks import encode, text
 from fleetscope.sinks.outputs import (DiscardSink, JsonLinesTopicSink, LabelledTextSink, Sink,
@@ -133,19 +133,30 @@ def deliver_outputs(spark: SparkSession, events: DataFrame, sinks: dict[str, Sin
         rows = land_once(spark, sequenced_events(events).select(SEQUENCED_COLUMNS), f"{work_dir}/sequenced_events")
         return rows.withColumn(ORDER, epoch_ms("event_time"))
 
+    def land_without_waypoints() -> DataFrame:
+        """Starts, ends and invalid rows: all that most outputs need of the events, of which most are waypoints.
+
+        They are landed once if more than one output reads them.
+        """
+        readers = [label for label in OUTPUTS if label not in ("trips", "errors") and _wanted(sinks, label)]
+        if len(readers) < 2:
+            return events
+        return land_once(spark, events.filter(is_control() | ~is_valid()), f"{work_dir}/without_waypoints")
+
     def distinct_events() -> DataFrame:
         if sequenced is None:
             return distinct_seq(events)
         # The state machine has dropped the replays of valid events already.
-        return sequenced.result().select(schemas.EVENT_COLUMNS).unionByName(distinct_seq(events.filter(~is_valid())))
+        return sequenced.result().select(schemas.EVENT_COLUMNS).unionByName(
+            distinct_seq(without_waypoints.result().filter(~is_valid())))
 
     def event_outputs() -> None:
         if _wanted(sinks, "dead_letter"):
-            sinks["dead_letter"].write(render("dead_letter", events.filter(~is_valid()),
+            sinks["dead_letter"].write(render("dead_letter", without_waypoints.result().filter(~is_valid()),
                                               sinks["dead_letter"]))
         for label, event_type in (("rentals", schemas.TRIP_START), ("returns", schemas.TRIP_END)):
             if _wanted(sinks, label):
-                sinks[label].write(render(label, counts.running_counts(events, event_type),
+                sinks[label].write(render(label, counts.running_counts(without_waypoints.result(), event_type),
                                           sinks[label]))
         if _wanted(sinks, "events") and not events_from_topic:
             sinks["events"].write(render("events", distinct_events(), sinks["events"]))
@@ -165,7 +176,8 @@ def deliver_outputs(spark: SparkSession, events: DataFrame, sinks: dict[str, Sin
             return
         horizon = horizon_ms if horizon_ms is not None else parking.latest_event_ms(events)
         # Whole parkings are few; both outputs cut them into slices as they are written.
-        parkings = land_once(spark, parking.parking_starts(events, horizon_ms), f"{work_dir}/whole_parkings")
+        parkings = land_once(spark, parking.parking_starts(without_waypoints.result(), horizon_ms),
+                             f"{work_dir}/whole_parkings")
         slices = parking.slices_from_starts(parkings, horizon or 0, resolution_ms)
         if _wanted(sinks, "parkings"):
             sinks["parkings"].write(render("parkings", parking.updates_from_slices(slices),
@@ -178,5 +190,6 @@ def deliver_outputs(spark: SparkSession, events: DataFrame, sinks: dict[str, Sin
     with ThreadPoolExecutor(max_workers=4) as pool:
         any_trips = _wanted(sinks, "trips") or _wanted(sinks, "errors")
         sequenced = pool.submit(land_sequenced) if any_trips else None
+        without_waypoints = pool.submit(land_without_waypoints)
         for chain in [pool.submit(f) for f in (event_outputs, trip_outputs, parking_outputs)]:
             chain.result()

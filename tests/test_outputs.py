@@ -7,9 +7,11 @@ import duckdb
 from pyspark.sql import functions as F
 
 from fleetscope import expected_sql, schemas
+from fleetscope.operators import counts, parking
 from fleetscope.plans import processing_job, topic_job
-from fleetscope.sinks.outputs import DiscardSink
+from fleetscope.sinks.outputs import DiscardSink, TableSink
 from fleetscope.sources.tables import event_messages, vehicle_events
+from tests.compare import spark_rows
 
 STATEMENTS = {
     "rentals": "running_rentals_per_provider", "returns": "running_returns_per_provider", "trips": "trip_changelog",
@@ -70,6 +72,21 @@ def test_events_are_read_once_and_unset_outputs_compute_nothing(spark, small_dir
     assert landed.schema == schemas.VEHICLE_EVENT
 
 
+def test_waypoints_are_read_only_by_outputs_that_need_them(spark, odd_dir, tmp_path):
+    plain = vehicle_events(spark, odd_dir)
+    events, read = counted(spark, plain)
+    sinks = {label: TableSink(f"{tmp_path}/{label}") for label in ("dead_letter", "rentals", "returns", "availability")}
+    processing_job.deliver_outputs(spark, events, sinks, str(tmp_path / "work"))
+    # Once to set them apart, and once for the latest event time, up to which vehicles are parked.
+    assert read.value == 2 * plain.count()
+    expected = {"dead_letter": plain.filter("event_time is null or event_type is null"),
+                "rentals": counts.running_counts(plain, schemas.TRIP_START),
+                "returns": counts.running_counts(plain, schemas.TRIP_END),
+                "availability": parking.hourly_availability(plain)}
+    for label, rows in expected.items():
+        assert spark_rows(spark.read.parquet(sinks[label].path)) == spark_rows(rows), label
+
+
 def test_resumed_job_leaves_complete_outputs_alone(spark, small_dir, tmp_path):
     events = vehicle_events(spark, small_dir).filter("seq % 10 = 0")
 
