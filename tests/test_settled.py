@@ -11,6 +11,7 @@ from fleetscope.streaming import counting, open_trips, settled
 from tests.builders import A, at, events, ms_of
 from tests.compare import spark_rows
 from tests.test_arrivals import made_up_rows, stream_of
+from tests.test_outputs import counted
 
 START, END, LOCATED = schemas.TRIP_START, schemas.TRIP_END, schemas.LOCATED
 DELAY_MS = 3_600_000
@@ -48,6 +49,16 @@ def test_settled_streams_equal_the_batch_operators(spark, tmp_path, cuts, chunk_
     assert spark_rows(settled.read_hourly_availability(spark, str(tmp_path / "hourly_availability"))) == spark_rows(hours)
 
 
+def test_trips_and_dead_letter_read_each_batch_once(spark, tmp_path):
+    rows = made_up_rows(6)
+    stream, read = counted(spark, stream_of(spark, str(tmp_path / "in"), rows, [50]))
+    settled.trips(stream, str(tmp_path / "out"), str(tmp_path / "c"), DELAY_MS).awaitTermination()
+    assert read.value == len(rows)
+    rejected = [r for r in rows if not (r[3] and r[4])]
+    dead_letter = spark.read.parquet(str(tmp_path / "out" / "dead_letter"))
+    assert sorted(r["seq"] for r in dead_letter.collect()) == sorted(r[0] for r in rejected)
+
+
 def test_a_large_vehicle_costs_the_others_no_shuffle_by_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("fleetscope.operators.sequence.VEHICLE_ROWS", 100)
     rows = [(n, "van-1", "north", at(8 + n // 60, n % 60), (START, LOCATED, END)[n % 3], A) for n in range(299)]
